@@ -164,3 +164,11 @@ def disk_hours_3d(spark, data_dir):
 
 def fleet_power_on_quantiles(spark, data_dir):
     return P.fleet_power_on_quantiles(_events(spark, data_dir))
+
+
+# Every named batch query, by name.
+QUERIES = {
+    name: fn for name, fn in globals().items()
+    if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == __name__
+    and name not in ("use_utc",)
+}

@@ -96,13 +96,3 @@ def to_json_array(rows: DataFrame) -> Column:
     cells = _cells(rows)
     n = R.leading_cells(cells)
     return F.to_json(F.slice(F.array(*cells), 1, n))
-
-
-def _read_sql(name: str) -> str:
-    from pathlib import Path
-    return (Path(__file__).with_name(name)).read_text()
-
-
-# DuckDB reference SQL: a CTE named ``accepted`` over ``drive_day_rows``.
-ACCEPTED_EVENTS_CTE = _read_sql("accepted_events.sql")
-ACCEPTED_EVENTS_SQL = f"WITH {ACCEPTED_EVENTS_CTE} SELECT * FROM accepted"
