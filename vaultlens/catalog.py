@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from vaultlens.functions.windows import WHOLE_SPAN_DAYS, WHOLE_SPAN_OFFSET_DAYS
 from vaultlens.plans import failures as FL
 from vaultlens.plans import health as H
+from vaultlens.plans import metrics as MT
 from vaultlens.plans import power_on as P
 from vaultlens.plans import temperature as TP
 from vaultlens.session import use_utc
 from vaultlens.sources import drive_rows as D
+from vaultlens.sources import replay as RP
+from vaultlens.sources import results as RS
 from vaultlens.sources import telemetry as TM
 
 
@@ -166,6 +169,29 @@ def fleet_power_on_quantiles(spark, data_dir):
     return P.fleet_power_on_quantiles(_events(spark, data_dir))
 
 
+
+# --- replay, result topics and metrics ------------------------------------
+
+def replay_csv_to_topic(spark, data_dir):
+    use_utc(spark)
+    return RP.replay_csv_to_topic(spark, data_dir)
+
+
+def export_result_topics(spark, data_dir):
+    use_utc(spark)
+    return RS.export_result_topics(spark, data_dir)
+
+
+def emission_metrics(spark, data_dir):
+    use_utc(spark)
+    return MT.emission_metrics(spark, data_dir)
+
+
+def daily_temperature_rollup(spark, data_dir):
+    use_utc(spark)
+    return TP.daily_temperature_rollup(spark, data_dir)
+
+
 # Every named batch query, by name.
 QUERIES = {
     name: fn for name, fn in globals().items()

@@ -76,3 +76,61 @@ def roll_up_daily(daily: DataFrame, days: int, keys: tuple[str, ...] = ("vault_i
     """
     parts = daily.withColumn("window_start", window_start("first_ts", days, offset_days))
     return pool_moments(parts, ["window_start", *keys])
+
+
+# Variant type names of JSON numbers, and of whole JSON numbers.
+_NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+_INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+
+
+def daily_results(messages: DataFrame, topic: str = "q1_1") -> DataFrame:
+    """Stored daily temperature results as ``(run, first_ts, vault_id, n, mean, variance)``.
+
+    Keeps objects on ``topic`` with numeric ``count``, ``mean_s194`` and
+    ``stddev_s194`` (which holds a population variance), a whole-number
+    ``vault_id`` and a ``yyyy-MM-ddTHH:mm:ss.ffffff`` timestamp. A value
+    repeated under the same run counts once.
+    """
+    from vaultlens.functions.records import parse_event_time
+
+    v = F.try_parse_json(F.col("value"))
+
+    def member(name: str):
+        return F.try_variant_get(v, f"$['{name}']", "variant")
+
+    def typed(name: str, pattern: str):
+        return F.coalesce(F.schema_of_variant(member(name)).rlike(pattern), F.lit(False))
+
+    valid = (F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+             & typed("count", _NUMERIC_TYPE) & typed("mean_s194", _NUMERIC_TYPE)
+             & typed("stddev_s194", _NUMERIC_TYPE) & typed("vault_id", _INTEGER_TYPE)
+             & parse_event_time(F.try_variant_get(v, "$.timestamp", "string")).isNotNull())
+    unique = (messages.where(F.col("topic") == topic)
+              .select("key", "value").dropDuplicates(["key", "value"]))
+    return unique.where(valid).select(
+        F.col("key").alias("run"),
+        parse_event_time(F.try_variant_get(v, "$.timestamp", "string")).alias("first_ts"),
+        F.try_variant_get(v, "$.vault_id", "int").alias("vault_id"),
+        F.try_variant_get(v, "$.count", "double").alias("n"),
+        F.try_variant_get(v, "$.mean_s194", "double").alias("mean"),
+        F.try_variant_get(v, "$.stddev_s194", "double").alias("variance"))
+
+
+def rollup_daily_results(daily: DataFrame, horizons=(3, 23)) -> DataFrame:
+    """Pool daily (n, mean, variance) rows into each longer horizon's windows."""
+    tagged = daily.select(
+        "*", F.explode(F.array(*[F.struct(F.lit(h).alias("h"),
+                                          window_start("first_ts", h).alias("ws"))
+                                 for h in horizons])).alias("_w"))
+    parts = tagged.select("run", F.col("_w.h").cast("int").alias("horizon_days"),
+                          F.col("_w.ws").alias("window_start"), "vault_id", "first_ts",
+                          "n", "mean", "variance")
+    pooled = pool_moments(parts, ["run", "horizon_days", "window_start", "vault_id"])
+    return pooled.select("run", "horizon_days", "window_start", "vault_id", "first_ts",
+                         F.col("n").cast("long").alias("n"), "mean", "variance")
+
+
+def daily_temperature_rollup(spark, data_dir: str) -> DataFrame:
+    """Stored daily results (topic q1_1) rolled up to 3- and 23-day windows."""
+    from vaultlens.sources.results import read_result_messages
+    return rollup_daily_results(daily_results(read_result_messages(spark, data_dir)))
