@@ -17,9 +17,10 @@ from vaultlens.functions.windows import WHOLE_SPAN_DAYS, WHOLE_SPAN_OFFSET_DAYS
 from vaultlens.plans import failures as FL
 from vaultlens.plans import health as H
 from vaultlens.plans import metrics as MT
+from vaultlens.plans import reports as RJ
 from vaultlens.plans import power_on as P
 from vaultlens.plans import temperature as TP
-from vaultlens.session import use_utc
+from vaultlens.session import shared_dir, use_utc
 from vaultlens.sources import drive_rows as D
 from vaultlens.sources import replay as RP
 from vaultlens.sources import results as RS
@@ -192,9 +193,40 @@ def daily_temperature_rollup(spark, data_dir):
     return TP.daily_temperature_rollup(spark, data_dir)
 
 
+
+# --- batch report jobs and publishing ------------------------------------
+
+def _rows_path(data_dir: str) -> str:
+    return f"{data_dir}/{D.DRIVE_ROWS_TABLE}.parquet"
+
+
+def temperature_report_job(spark, data_dir):
+    """Writes q1_1, q1_3 and q1_all under a fresh shared folder; returns all rows."""
+    use_utc(spark)
+    return RJ.temperature_report(spark, _rows_path(data_dir), shared_dir(spark, "q1-report"))
+
+
+def failure_report_job(spark, data_dir):
+    """Writes q2_1, q2_3 and q2_all under a fresh shared folder; returns all rows."""
+    use_utc(spark)
+    return RJ.failure_report(spark, _rows_path(data_dir), shared_dir(spark, "q2-report"))
+
+
+def power_on_report_job(spark, data_dir):
+    """Writes q3_1, q3_3 and q3_all under a fresh shared folder; returns all rows."""
+    use_utc(spark)
+    return RJ.power_on_report(spark, _rows_path(data_dir), shared_dir(spark, "q3-report"))
+
+
+def publish_result_topics(spark, data_dir):
+    """Result messages of every question and horizon, as (topic, value)."""
+    use_utc(spark)
+    return RJ.publish_results(spark, _rows_path(data_dir))
+
+
 # Every named batch query, by name.
 QUERIES = {
     name: fn for name, fn in globals().items()
     if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == __name__
-    and name not in ("use_utc",)
+    and name not in ("use_utc", "shared_dir")
 }

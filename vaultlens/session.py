@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,15 +51,16 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
-    The location comes from ``spark.checkpoint.dir`` (set by the cluster, or
-    by a test when unset); every call gets its own sub-folder, so reruns never
-    collide and nothing machine-local is used.
+    The location comes from the session's ``spark.checkpoint.dir``, which a
+    cluster points at shared storage. Only when it is unset (a local run) is
+    a fresh temporary folder chosen and recorded in the session. Every call
+    gets its own sub-folder, so reruns never collide.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
+        base = tempfile.mkdtemp(prefix="vaultlens-")
+        spark.conf.set("spark.checkpoint.dir", base)
     spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
