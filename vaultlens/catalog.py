@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultlens.functions.windows import WHOLE_SPAN_DAYS, WHOLE_SPAN_OFFSET_DAYS
+from vaultlens.operators import lateness as LT
 from vaultlens.plans import failures as FL
 from vaultlens.plans import health as H
 from vaultlens.plans import metrics as MT
@@ -224,6 +225,14 @@ def publish_result_topics(spark, data_dir):
     return RJ.publish_results(spark, _rows_path(data_dir))
 
 
+
+def late_message_report(spark, data_dir):
+    """Accepted telemetry messages a 1-day window job drops as late."""
+    use_utc(spark)
+    decoded = TM.decode_messages(TM.read_messages(spark, data_dir))
+    return LT.late_messages(decoded.where(F.col("reason").isNull()), 1)
+
+
 # Every named batch query, by name.
 QUERIES = {
     name: fn for name, fn in globals().items()

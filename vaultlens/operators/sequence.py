@@ -71,26 +71,33 @@ def _chunk_of(key: Column, bounds: list[int]) -> Column:
     return build(0, len(bounds))
 
 
-def running_max_before(df: DataFrame, value: str, order: list[str], chunk_key: str,
-                       name: str, chunks: int = RUNNING_CHUNKS) -> DataFrame:
-    """Add ``name``: max of ``value`` over rows strictly earlier in ``order``.
+def running_max_before(df: DataFrame, values: dict[str, Column], order: list[str],
+                       chunk_key: str, chunks: int = RUNNING_CHUNKS) -> DataFrame:
+    """Add, for each ``name -> value``, the max of ``value`` over rows strictly
+    earlier in ``order`` (null when there are none; null values are skipped).
 
     ``order`` is a total order whose first column is the integer
-    ``chunk_key``; null for the first row. Chunk bounds are approximate
-    quantiles of ``chunk_key`` (a few hundred numbers), so chunks are balanced
+    ``chunk_key``. Chunk bounds are approximate quantiles of ``chunk_key`` (a
+    few hundred numbers collected to the driver), so chunks are balanced
     whatever the distribution; rows with equal ``chunk_key`` share a chunk,
-    which keeps the order consistent across chunks.
+    which keeps the order consistent across chunks. The per-chunk table has
+    one row per chunk and is broadcast.
     """
     qs = [i / chunks for i in range(1, chunks)]
     row = df.select(F.percentile_approx(chunk_key, qs, 10_000).alias("b")).first()
-    bounds = sorted(set(int(b) for b in (row["b"] or [])))
+    bounds = sorted(set(int(b) for b in ((row["b"] if row else None) or [])))
     chunked = df.withColumn("_chunk", _chunk_of(F.col(chunk_key), bounds) if bounds else F.lit(0))
-    per_chunk = chunked.groupBy("_chunk").agg(F.max(value).alias("_chunk_max"))
+    names = list(values)
+    with_values = chunked.select("*", *[values[n].alias(f"_v_{n}") for n in names])
+    per_chunk = with_values.groupBy("_chunk").agg(
+        *[F.max(f"_v_{n}").alias(f"_m_{n}") for n in names])
     earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_chunk.select("_chunk", F.max("_chunk_max").over(earlier).alias("_carried"))
+    carried = per_chunk.select("_chunk", *[F.max(f"_m_{n}").over(earlier).alias(f"_c_{n}")
+                                           for n in names])
     inside = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
-    local = chunked.withColumn("_local", F.max(value).over(inside))
+    local = with_values.select("*", *[F.max(f"_v_{n}").over(inside).alias(f"_l_{n}")
+                                      for n in names])
     out = _small_join(local, carried, ["_chunk"], rows=len(bounds) + 1)
-    return out.withColumn(name, F.greatest("_local", "_carried")).drop(
-        "_chunk", "_local", "_carried")
+    out = out.select("*", *[F.greatest(f"_l_{n}", f"_c_{n}").alias(n) for n in names])
+    return out.drop("_chunk", *[f"_{p}_{n}" for p in "vlc" for n in names])
