@@ -71,6 +71,21 @@ def _chunk_of(key: Column, bounds: list[int]) -> Column:
     return build(0, len(bounds))
 
 
+def with_quantile_chunks(df: DataFrame, key: str, chunks: int = RUNNING_CHUNKS,
+                         name: str = "_chunk") -> tuple[DataFrame, int]:
+    """Add ``name``: index of the approximate-quantile range of integer ``key``.
+
+    The bounds (at most ``chunks - 1`` numbers) are collected to the driver;
+    the index is a balanced comparison tree, so it stays in generated code.
+    Returns the frame and the number of chunks.
+    """
+    qs = [i / chunks for i in range(1, chunks)]
+    row = df.select(F.percentile_approx(key, qs, 10_000).alias("b")).first()
+    bounds = sorted(set(int(b) for b in ((row["b"] if row else None) or [])))
+    chunk = _chunk_of(F.col(key), bounds) if bounds else F.lit(0)
+    return df.withColumn(name, chunk), len(bounds) + 1
+
+
 def running_max_before(df: DataFrame, values: dict[str, Column], order: list[str],
                        chunk_key: str, chunks: int = RUNNING_CHUNKS) -> DataFrame:
     """Add, for each ``name -> value``, the max of ``value`` over rows strictly
@@ -83,10 +98,7 @@ def running_max_before(df: DataFrame, values: dict[str, Column], order: list[str
     which keeps the order consistent across chunks. The per-chunk table has
     one row per chunk and is broadcast.
     """
-    qs = [i / chunks for i in range(1, chunks)]
-    row = df.select(F.percentile_approx(chunk_key, qs, 10_000).alias("b")).first()
-    bounds = sorted(set(int(b) for b in ((row["b"] if row else None) or [])))
-    chunked = df.withColumn("_chunk", _chunk_of(F.col(chunk_key), bounds) if bounds else F.lit(0))
+    chunked, n_chunks = with_quantile_chunks(df, chunk_key, chunks)
     names = list(values)
     with_values = chunked.select("*", *[values[n].alias(f"_v_{n}") for n in names])
     per_chunk = with_values.groupBy("_chunk").agg(
@@ -98,6 +110,6 @@ def running_max_before(df: DataFrame, values: dict[str, Column], order: list[str
         Window.unboundedPreceding, -1)
     local = with_values.select("*", *[F.max(f"_v_{n}").over(inside).alias(f"_l_{n}")
                                       for n in names])
-    out = _small_join(local, carried, ["_chunk"], rows=len(bounds) + 1)
+    out = _small_join(local, carried, ["_chunk"], rows=n_chunks)
     out = out.select("*", *[F.greatest(f"_l_{n}", f"_c_{n}").alias(n) for n in names])
     return out.drop("_chunk", *[f"_{p}_{n}" for p in "vlc" for n in names])

@@ -42,7 +42,11 @@ def has_reference_sql(name: str) -> bool:
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
-    body = _find(name).read_text()
+    return with_shared_views(_find(name).read_text())
+
+
+def with_shared_views(body: str) -> str:
+    """``body`` with the shared ``accepted``/``decoded`` views it reads prepended."""
     ctes = []
     for view, file in _SHARED.items():
         if f"FROM {view}" in body or f"JOIN {view}" in body:
