@@ -66,8 +66,13 @@ def accepted_events(rows: DataFrame) -> DataFrame:
     cells = _cells(rows)
     long_enough = R.leading_cells(cells[:R.MIN_CELLS]) >= R.MIN_CELLS
     reason = R.validation_reason(lambda i: cells[i], F.lit(True), long_enough)
-    kept = rows.where(R.has_date_prefix(F.col("date")) & reason.isNull())
-    typed = kept.select(*R.typed_fields(lambda i: cells[i]))
+    # The first 26 cells must be present; stated as plain conjuncts so the
+    # Parquet reader gets IsNotNull filters and can skip row groups.
+    present = [c.isNotNull() for c in cells[:R.MIN_CELLS]]
+    keep = R.has_date_prefix(F.col("date")) & reason.isNull()
+    for cond in present:
+        keep = cond & keep
+    typed = rows.where(keep).select(*R.typed_fields(lambda i: cells[i]))
     return typed.withColumn("day", day_of("ts"))
 
 
@@ -86,6 +91,32 @@ def row_status(rows: DataFrame) -> DataFrame:
     return classified.select(status.alias("status"))
 
 
+EVENTS_SCHEMA = T.StructType([
+    T.StructField("ts", T.TimestampType()), T.StructField("serial_number", T.StringType()),
+    T.StructField("model", T.StringType()), T.StructField("failure", T.IntegerType()),
+    T.StructField("vault_id", T.IntegerType()), T.StructField("power_on_hours", T.DoubleType()),
+    T.StructField("temperature", T.DoubleType()), T.StructField("day", T.DateType()),
+])
+
+
+def ingest_drive_rows(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Write the typed events (partitioned by day) and the rejects, then read them.
+
+    Both tables are overwritten, so rerunning on the same input leaves them
+    unchanged. Rows are not shuffled by day: each task writes the days it
+    holds, and queries prune days through the partition folders.
+    """
+    spark = rows.sparkSession
+    accepted_events(rows).write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/events")
+    rejected_rows(rows).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    return read_events(spark, f"{out_dir}/events")
+
+
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """A stored events table written by :func:`ingest_drive_rows`."""
+    return spark.read.schema(EVENTS_SCHEMA).parquet(path).select(*EVENTS_SCHEMA.names)
+
+
 def drive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted events of the stored CSV rows under ``data_dir``."""
     return accepted_events(read_drive_rows(spark, data_dir))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vaultlens.functions import records as R
 from vaultlens.functions.json_text import json_string_array
-from vaultlens.operators.sequence import positions
+from vaultlens.operators.sequence import join_small, positions
 from vaultlens.sources.drive_rows import DRIVE_ROWS_TABLE
 from vaultlens.sources.telemetry import TELEMETRY_TOPIC
 
@@ -56,7 +56,7 @@ def telemetry_messages_from_rows(rows: DataFrame) -> DataFrame:
     file_offsets = file_counts.select(
         "_file", F.coalesce(F.sum("_rows").over(
             _earlier_files()), F.lit(0)).alias("_before"))
-    numbered = per_file.join(F.broadcast(file_offsets), "_file").select(
+    numbered = join_small(per_file, file_offsets, ["_file"]).select(
         (F.col("_before") + F.col("_pos")).cast("long").alias("seq"), "value")
     total = file_counts.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_n"))
     marker = total.select(

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultlens.functions.json_text import raw_number, raw_number_tokens
+from vaultlens.operators.sequence import join_small
 
 RESULTS_TABLE = "result_messages"
 METRIC_PREFIX = "m_"
@@ -78,11 +79,12 @@ def object_line(value: Column, header: Column) -> Column:
 def export_lines(messages: DataFrame) -> DataFrame:
     """``(topic, partition, offset, line)``: the CSV line each object becomes.
 
-    Headers come from a per-topic table (one row per topic, broadcast).
+    Headers come from a per-topic table (one row per topic), broadcast when
+    the number of topics is small.
     """
     objects = json_objects(messages)
     headers = topic_headers(objects)
-    return (objects.join(F.broadcast(headers), "topic")
+    return (join_small(objects, headers, ["topic"])
             .select("topic", "partition", "offset",
                     object_line(F.col("value"), F.col("header")).alias("line")))
 
