@@ -97,3 +97,30 @@ def test_replay_matches_json_dumps(spark, data_root):
         expected.append(json.dumps(cells[:k]))
     expected.append(json.dumps(END_OF_STREAM_RECORD))
     assert got == expected
+
+
+def test_streaming_export_resumes_without_loss_or_repeat(spark, data_root, scratch_dir):
+    from vaultlens.sources.results import exported_lines, start_export
+    from vaultlens.sources.telemetry import MESSAGE_SCHEMA
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    stored = spark.read.parquet(os.path.join(data_dir, "result_messages.parquet"))
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "export")
+    ckpt = os.path.join(scratch_dir, "ckpt")
+    halves = stored.randomSplit([0.5, 0.5], seed=5)
+    ordered = [h.orderBy("offset") for h in halves]
+    first = ordered[0].where("offset < 700").unionByName(ordered[1].where("offset < 700"))
+    rest = stored.subtract(first)
+    first.coalesce(1).write.parquet(os.path.join(landing, "a"))
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
+    start_export(stream.parquet(landing), out, ckpt).awaitTermination()
+    rest.coalesce(1).write.parquet(os.path.join(landing, "b"))
+    start_export(stream.parquet(landing), out, ckpt).awaitTermination()
+    lines = exported_lines(spark, out)
+    expected = _expected_lines(os.path.join(data_dir, "result_messages.parquet"))
+    got = [r.line for r in lines.collect()]
+    headers = {r.topic: r.line for r in lines.where("line LIKE 'timestamp,%' OR line LIKE 'ts,%' "
+                                                     "OR line LIKE 'throughput,%'").collect()}
+    assert len(got) == len(expected) + len(headers)
+    assert sorted(l for l in got if l not in headers.values()) == sorted(expected.values())

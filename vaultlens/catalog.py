@@ -22,6 +22,7 @@ from vaultlens.plans import reports as RJ
 from vaultlens.plans import power_on as P
 from vaultlens.plans import temperature as TP
 from vaultlens.session import shared_dir, use_utc
+from vaultlens.sinks import published as PB
 from vaultlens.sources import drive_rows as D
 from vaultlens.sources import replay as RP
 from vaultlens.sources import results as RS
@@ -113,6 +114,21 @@ def failure_ranking_whole_span(spark, data_dir):
                               WHOLE_SPAN_OFFSET_DAYS)
 
 
+def failure_ranking_wide_1d(spark, data_dir):
+    """The daily ranking in the published wide layout: one row per window."""
+    return PB.q2_wide(FL.failure_ranking(_events(spark, data_dir), 1))
+
+
+def failure_ranking_wide_3d(spark, data_dir):
+    """The 3-day ranking in the published wide layout: one row per window."""
+    return PB.q2_wide(FL.failure_ranking(_events(spark, data_dir), 3))
+
+
+def failure_ranking_wide_23d(spark, data_dir):
+    """The 23-day ranking in the published wide layout: one row per window."""
+    return PB.q2_wide(FL.failure_ranking(_events(spark, data_dir), 23))
+
+
 def daily_vault_failures(spark, data_dir):
     return FL.daily_vault_failures(_events(spark, data_dir))
 

@@ -125,3 +125,70 @@ def count_skipped(messages: DataFrame) -> DataFrame:
     """Per topic, how many messages were skipped as not JSON objects."""
     skipped = messages.where(~is_json_object(F.col("value")))
     return skipped.groupBy("topic").agg(F.count(F.lit(1)).alias("skipped"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def export_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Export one micro-batch of result messages (idempotent by batch id).
+
+    Topics seen for the first time get their header from this batch's first
+    object and a header line; known topics reuse the stored header. Lines go
+    to ``<out_dir>/<topic>/batch=<id>``, header first, then by offset; the
+    batch's ``progress`` row is written last, so a restart resumes after the
+    last finished batch.
+    """
+    spark = batch.sparkSession
+    done = f"{out_dir}/_progress/batch={batch_id}"
+    if _exists(spark, f"{done}/_SUCCESS"):
+        return
+    skipped = count_skipped(batch)
+    for row in skipped.collect():
+        log.warning("skipped %d messages of topic %s that are not JSON objects",
+                    row["skipped"], row["topic"])
+    objects = json_objects(batch)
+    seen = f"{out_dir}/_headers"
+    known = (spark.read.parquet(seen).where(F.col("batch") < batch_id)
+             .select("topic", "header") if _exists(spark, seen) else None)
+    fresh = topic_headers(objects)
+    if known is not None:
+        fresh = fresh.join(known.select("topic"), "topic", "left_anti")
+    fresh.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
+    headers = spark.read.parquet(seen).where(F.col("batch") <= batch_id).select("topic", "header")
+    lines = (join_small(objects, headers, ["topic"])
+             .select("topic", F.lit(1).alias("_kind"), "partition", "offset",
+                     object_line(F.col("value"), F.col("header")).alias("line")))
+    head = spark.read.parquet(f"{seen}/batch={batch_id}").select(
+        "topic", F.lit(0).alias("_kind"), F.lit(-1).alias("partition"),
+        F.lit(-1).cast("long").alias("offset"), csv_line(F.col("header")).alias("line"))
+    both = lines.unionByName(head)
+    parts = spark.sparkContext.defaultParallelism
+    (both.repartitionByRange(parts, "topic", "_kind", "partition", "offset")
+     .sortWithinPartitions("topic", "_kind", "partition", "offset")
+     .select(F.col("topic").alias("_topic"), "line")
+     .write.mode("overwrite").partitionBy("_topic").text(f"{out_dir}/_lines/batch={batch_id}"))
+    spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(done)
+
+
+def start_export(messages: DataFrame, out_dir: str, checkpoint: str,
+                 available_now: bool = True):
+    """Export a stream of result messages (Kafka or files) to CSV lines per topic.
+
+    Read a topic's file as ``_lines/batch=*/_topic=<topic>/part-*`` in batch
+    and part order: the header line comes once, then every line by offset.
+    """
+    writer = (messages.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: export_batch(df, bid, out_dir)))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def exported_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every exported line with its topic and batch (header lines included)."""
+    text = spark.read.text(f"{out_dir}/_lines")
+    return text.select(F.col("_topic").alias("topic"), "batch", F.col("value").alias("line"))
