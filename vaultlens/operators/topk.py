@@ -47,24 +47,24 @@ def rank_order() -> list[Column]:
     return [F.col("failures").desc(), F.col("day").asc(), F.col("vault_id").asc()]
 
 
-def top_k_per_window(entries: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Keep the k best entries of each ``window_start``, numbered from 1.
+def top_k_per_window(entries: DataFrame, k: int = TOP_K,
+                     window: tuple[str, ...] = ("window_start",)) -> DataFrame:
+    """Keep the k best entries of each window, numbered from 1.
 
     ``first_ts`` becomes the earliest failure of the whole window, taken
-    before the cut. The entries table has at most one row per vault and day,
-    so each window partition is bounded by vaults x days, not by data size;
-    the ``rank <= k`` filter lets Spark apply the limit before the shuffle.
+    before the cut: it is evaluated in the same window operator as the rank,
+    so the entries are computed and shuffled once. A window holds at most one
+    entry per (day, vault), so its partition is bounded by days x vaults,
+    never by the number of events.
     """
+    spec = Window.partitionBy(*window)
     ranked = (entries
-              .withColumn("rank", F.row_number().over(
-                  Window.partitionBy("window_start").orderBy(*rank_order())))
+              .withColumn("rank", F.row_number().over(spec.orderBy(*rank_order())))
+              .withColumn("window_first_ts", F.min("first_ts").over(spec))
               .where(F.col("rank") <= k))
-    window_first = entries.groupBy("window_start").agg(
-        F.min("first_ts").alias("window_first_ts"))
-    return (ranked.join(window_first, "window_start")
-            .select("window_start", F.col("rank").cast("int").alias("rank"), "day",
-                    "vault_id", "failures", "detail",
-                    F.col("window_first_ts").alias("first_ts")))
+    return ranked.select(*window, F.col("rank").cast("int").alias("rank"), "day",
+                         "vault_id", "failures", "detail",
+                         F.col("window_first_ts").alias("first_ts"))
 
 
 def wide_ranking(ranked: DataFrame, k: int = TOP_K,

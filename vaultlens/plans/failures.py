@@ -8,7 +8,7 @@ hold several ranks of one window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultlens.functions.windows import day_of, day_start, window_start
@@ -48,16 +48,7 @@ def failure_ranking_horizons(events: DataFrame, horizons=(1, 3, 23),
                                  for h in horizons])).alias("_w"))
     tagged = (tagged.withColumn("horizon_days", F.col("_w.horizon_days"))
               .withColumn("window_start", F.col("_w.ws")).drop("_w"))
-    ordered = Window.partitionBy("horizon_days", "window_start").orderBy(
-        F.col("failures").desc(), "day", "vault_id")
-    ranked = (tagged.withColumn("rank", F.row_number().over(ordered))
-              .where(F.col("rank") <= k))
-    firsts = tagged.groupBy("horizon_days", "window_start").agg(
-        F.min("first_ts").alias("window_first_ts"))
-    return (ranked.join(firsts, ["horizon_days", "window_start"])
-            .select("horizon_days", "window_start", F.col("rank").cast("int").alias("rank"),
-                    "day", "vault_id", "failures", "detail",
-                    F.col("window_first_ts").alias("first_ts")))
+    return top_k_per_window(tagged, k, window=("horizon_days", "window_start"))
 
 
 def failure_ranking_wide(ranked: DataFrame, k: int = TOP_K,
@@ -72,27 +63,25 @@ def failed_disk_records(events: DataFrame) -> DataFrame:
     fail_ts is the disk's earliest failure; vault and model come from that
     event (smallest vault, then model, on ties). fail_hours and
     fail_temperature are the largest readings the disk reported that day;
-    days_seen counts its distinct days. Three aggregations over the events,
-    joined on serial number.
+    days_seen counts its distinct days. One pass over the events: a
+    (disk, day) aggregate, then a per-disk aggregate that picks the day of
+    the first failure with ``min_by``.
     """
-    failed = (events.where(F.col("failure") == 1)
-              .groupBy("serial_number")
-              .agg(F.min(F.struct("ts", "vault_id", "model")).alias("_first")))
-    failed = failed.select("serial_number",
-                           F.col("_first.ts").alias("fail_ts"),
-                           F.col("_first.vault_id").alias("vault_id"),
-                           F.col("_first.model").alias("model"))
-    failed = failed.withColumn("fail_day", day_of("fail_ts"))
-    seen = (events.join(failed.select("serial_number"), "serial_number", "left_semi")
-            .groupBy("serial_number", "day")
-            .agg(F.max("power_on_hours").alias("fail_hours"),
-                 F.max("temperature").alias("fail_temperature")))
-    days_seen = seen.groupBy("serial_number").agg(F.count(F.lit(1)).alias("days_seen"))
-    on_fail_day = seen.withColumnRenamed("day", "fail_day")
-    return (failed.join(on_fail_day, ["serial_number", "fail_day"], "left")
-            .join(days_seen, "serial_number")
-            .select("serial_number", "fail_ts", "fail_day", "vault_id", "model",
-                    "fail_hours", "fail_temperature", "days_seen"))
+    first_failure = F.min(F.when(F.col("failure") == 1,
+                                 F.struct("ts", "vault_id", "model")))
+    per_day = events.groupBy("serial_number", "day").agg(
+        F.max("power_on_hours").alias("hours"), F.max("temperature").alias("temp"),
+        first_failure.alias("first_failure"))
+    per_disk = per_day.groupBy("serial_number").agg(
+        F.count(F.lit(1)).alias("days_seen"),
+        F.min("first_failure").alias("first"),
+        F.min_by(F.struct("hours", "temp"), F.col("first_failure")).alias("readings"))
+    return (per_disk.where(F.col("first").isNotNull())
+            .select("serial_number", F.col("first.ts").alias("fail_ts"),
+                    day_of("first.ts").alias("fail_day"), F.col("first.vault_id").alias("vault_id"),
+                    F.col("first.model").alias("model"),
+                    F.col("readings.hours").alias("fail_hours"),
+                    F.col("readings.temp").alias("fail_temperature"), "days_seen"))
 
 
 def model_failure_counts(events: DataFrame) -> DataFrame:

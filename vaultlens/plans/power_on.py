@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vaultlens.functions.windows import window_start
 from vaultlens.operators import quantiles as Q
+from vaultlens.session import materialize
 
 POWER_ON_VAULTS = (1090, 1120)
 
@@ -64,6 +65,9 @@ def summarise_disks(disks: DataFrame, keys: list[str], quantiles: str = "approx"
         return _extent(disks, keys)
     if quantiles != "midrank":
         raise ValueError(f"quantiles must be 'approx' or 'midrank', not {quantiles!r}")
+    # The exact quantiles branch several times over the disk values; compute
+    # them once (one row per disk and window, far fewer than the events).
+    disks = materialize(disks.select(*keys, "first_ts", "max_hours"))
     extent = disks.groupBy(*keys).agg(
         F.min("first_ts").alias("first_ts"), F.count(F.lit(1)).alias("n"),
         F.min("max_hours").alias("min_hours"), F.max("max_hours").alias("max_hours"))

@@ -20,6 +20,7 @@ from vaultlens.functions.windows import HORIZON_SUFFIX, HORIZONS
 from vaultlens.plans import failures as FL
 from vaultlens.plans import power_on as P
 from vaultlens.plans import temperature as TP
+from vaultlens.session import materialize
 from vaultlens.sinks import published as PB
 from vaultlens.sources import drive_rows as D
 
@@ -108,7 +109,9 @@ def publish_results(spark: SparkSession, rows_path: str, target: str | None = No
     folder per topic under ``target``) followed by the ``m_<topic>`` twins.
     """
     started = time.time()
-    messages = result_messages(D.accepted_events(spark.read.parquet(rows_path)))
+    # Three questions branch over the same events: type the rows once.
+    events = materialize(D.accepted_events(spark.read.parquet(rows_path)))
+    messages = result_messages(events)
     if target is None and kafka_servers is None:
         return messages.select("topic", "value")
     staged = f"{target}/_messages" if target else None

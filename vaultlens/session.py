@@ -56,6 +56,16 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     a fresh temporary folder chosen and recorded in the session. Every call
     gets its own sub-folder, so reruns never collide.
     """
+    base = checkpoint_root(spark)
+    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, also set for ``checkpoint()``.
+
+    Taken from ``spark.checkpoint.dir``; only a local run without it gets a
+    fresh temporary folder, recorded in the session.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
@@ -63,4 +73,16 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
         base = tempfile.mkdtemp(prefix="vaultlens-")
         spark.conf.set("spark.checkpoint.dir", base)
     spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return base
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a plan branches several times over an intermediate result that
+    is much smaller than its input (one value per disk and window, typed
+    events): the branches then read the checkpoint instead of recomputing it
+    from the raw rows, and a lost executor recomputes nothing upstream.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
