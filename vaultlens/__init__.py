@@ -12,4 +12,4 @@ The same DataFrame functions run on tables and on Structured Streaming
 sources; results can be published as JSON messages or CSV files.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming"]
+__all__ = ["functions", "sources", "operators", "plans", "sinks", "streaming", "catalog"]

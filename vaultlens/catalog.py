@@ -2,10 +2,10 @@
 
 ``data_dir`` holds the stored tables (``drive_day_rows``,
 ``telemetry_messages``, ``result_messages``) as Parquet. Every job reads the
-whole tables and returns a DataFrame; jobs that also write files take an
-output folder in their own modules (``plans.reports``, ``plans.export``,
-``streaming.jobs``) and are wrapped here with a fresh folder under the
-session's checkpoint directory.
+whole tables and returns a DataFrame. Jobs that also write files take an
+output folder in their own modules (``sources.drive_rows``,
+``plans.reports``, ``sources.results``, ``streaming``); here they get a fresh
+folder under the session's shared checkpoint directory.
 """
 
 from __future__ import annotations
