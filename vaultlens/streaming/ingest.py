@@ -10,8 +10,8 @@ stamped with two event-time clocks as of its arrival:
   record only (the failure ranking's clock).
 
 Inside a batch the clocks are chunked running maxima in arrival order; the
-maxima of earlier batches are carried in from ``progress/`` (one row per
-batch). Downstream window queries drop a row exactly when its clock already
+maxima of earlier batches are carried in from ``progress/`` (one cumulative
+row per batch; only the latest one is read). Downstream window queries drop a row exactly when its clock already
 passed its window's end, whatever the micro-batch boundaries were.
 
 A batch writes ``events`` and ``rejects`` for its id with overwrite, then
@@ -65,24 +65,45 @@ def event_stream(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.readStream.schema(EVENT_SCHEMA).parquet(f"{out_dir}/events")
 
 
-def _committed(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/progress/batch={batch_id}/_SUCCESS")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _committed(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
+    path, fs = _fs(spark, f"{out_dir}/progress/batch={batch_id}/_SUCCESS")
     return bool(fs.exists(path))
 
 
-def _carried(spark: SparkSession, out_dir: str, batch_id: int) -> dict[str, object]:
-    """Largest clocks of the batches before ``batch_id`` (one row per batch)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/progress")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def latest_progress(spark: SparkSession, folder: str, batch_id: int) -> str | None:
+    """Path of the latest committed ``batch=<id>`` progress folder before ``batch_id``.
+
+    Progress rows are cumulative, so only this one folder is read; the
+    listing touches folder names only.
+    """
+    root, fs = _fs(spark, folder)
     if not fs.exists(root):
+        return None
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(
+                status.getPath().suffix("/_SUCCESS")):
+            bid = int(name.split("=", 1)[1])
+            if bid < batch_id:
+                ids.append(bid)
+    return f"{folder}/batch={max(ids)}" if ids else None
+
+
+def _carried(spark: SparkSession, out_dir: str, batch_id: int) -> dict[str, object]:
+    """Clocks as of the end of the latest batch before ``batch_id``."""
+    path = latest_progress(spark, f"{out_dir}/progress", batch_id)
+    if path is None:
         return {}
-    row = (spark.read.parquet(f"{out_dir}/progress").where(F.col("batch") < batch_id)
-           .agg(F.max("max_ts").alias("high_ts"),
-                F.max("max_failure_ts").alias("high_failure_ts")).first())
-    return {} if row is None else row.asDict()
+    row = spark.read.parquet(path).first()
+    return {} if row is None else {"high_ts": row["max_ts"],
+                                   "high_failure_ts": row["max_failure_ts"]}
 
 
 def failure_clock(failure: str = "failure", ts: str = "ts"):
@@ -110,6 +131,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
      .parquet(f"{out_dir}/events/batch={batch_id}"))
     clocks = accepted.agg(F.max("ts").alias("max_ts"),
                           F.max(F.when(failure_clock(), F.col("ts"))).alias("max_failure_ts"))
+    # Cumulative: the clocks as of the end of this batch.
+    for name, prior in (("max_ts", carried.get("high_ts")),
+                        ("max_failure_ts", carried.get("high_failure_ts"))):
+        if prior is not None:
+            clocks = clocks.withColumn(name, F.greatest(name, F.lit(prior).cast("timestamp")))
     (clocks.coalesce(1)
      .write.mode("overwrite").parquet(f"{out_dir}/progress/batch={batch_id}"))
     decoded.unpersist()

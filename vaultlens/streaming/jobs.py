@@ -11,7 +11,8 @@ windows is written (idempotently, by batch id) three ways:
   throughput (rows published so far on the topic per second since the job
   started, at least 1 s) and latency, its reciprocal.
 
-Counts of earlier batches come from ``progress/`` (one row per batch).
+The running message count per topic is kept in ``progress/`` (one cumulative
+row per batch; only the latest one is read).
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from vaultlens.functions.windows import HORIZON_SUFFIX, HORIZONS
 from vaultlens.operators.sequence import positions
 from vaultlens.sinks import published as PB
 from vaultlens.streaming import queries as SQ
+from vaultlens.streaming.ingest import latest_progress
 
 TOPIC_PREFIX = {"temperature": "q1", "failures": "q2", "power_on": "q3"}
 
@@ -58,10 +60,9 @@ def publish_batch(rows: DataFrame, batch_id: int, question: str, days: int, run_
     value = F.to_json(F.struct(*[F.col(f"`{f}`") for f in fields]))
     messages = layout.select("window_start", value.alias("value"))
     earlier = 0
-    if _exists(spark, f"{run_dir}/progress/topic={topic}"):
-        row = (spark.read.parquet(f"{run_dir}/progress/topic={topic}")
-               .where(F.col("batch") < batch_id).agg(F.sum("messages")).first())
-        earlier = int(row[0] or 0)
+    previous = latest_progress(spark, f"{run_dir}/progress/topic={topic}", batch_id)
+    if previous:
+        earlier = int(spark.read.parquet(previous).first()["messages"])
     ordered = messages.withColumn("_order", F.unix_micros("window_start"))
     numbered = positions(ordered, [], "_order", name="_pos", tiebreak=["value"]).withColumn(
         "_n", F.lit(earlier) + F.col("_pos"))
@@ -74,7 +75,8 @@ def publish_batch(rows: DataFrame, batch_id: int, question: str, days: int, run_
         f"{run_dir}/topics/topic={topic}/batch={batch_id}")
     numbered.select(metric.alias("value")).write.mode("overwrite").text(
         f"{run_dir}/topics/topic=m_{topic}/batch={batch_id}")
-    count = messages.count()
+    # Cumulative count of messages published on the topic up to this batch.
+    count = earlier + messages.count()
     (spark.createDataFrame([(count,)], "messages long").write.mode("overwrite").parquet(done))
     rows.unpersist()
 
