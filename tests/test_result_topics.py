@@ -124,3 +124,15 @@ def test_streaming_export_resumes_without_loss_or_repeat(spark, data_root, scrat
                                                      "OR line LIKE 'throughput,%'").collect()}
     assert len(got) == len(expected) + len(headers)
     assert sorted(l for l in got if l not in headers.values()) == sorted(expected.values())
+
+
+def test_replay_publishes_in_seq_order_with_marker_last(spark, sf0001, scratch_dir):
+    from vaultlens.sources.replay import publish_messages
+
+    target = os.path.join(scratch_dir, "telemetry")
+    messages = replay_csv_to_topic(spark, sf0001)
+    publish_messages(messages, target)
+    back = spark.read.parquet(target).orderBy("seq").collect()
+    assert [r.seq for r in back] == list(range(1, len(back) + 1))
+    assert {r.topic for r in back} == {"disk-telemetry"}
+    assert json.loads(back[-1].value) == END_OF_STREAM_RECORD

@@ -112,3 +112,60 @@ def published_metrics(spark: SparkSession, run_dir: str) -> DataFrame:
     parsed = F.from_json("value", "throughput float, latency float")
     return text.select("topic", parsed["throughput"].alias("throughput"),
                        parsed["latency"].alias("latency"))
+
+
+JOB_NAMES = {"q1": "temperature", "q2": "failures", "q3": "power_on"}
+
+
+def run_job(spark: SparkSession, name: str, messages: DataFrame, out_dir: str) -> None:
+    """Start the job called ``name`` (``q1``, ``q2`` or ``q3``) on a message stream.
+
+    One cycle: the ingest consumes what the source holds (validation,
+    rejects, event clocks) into ``out_dir/ingest``, then the question's window
+    queries publish every window that closed into ``out_dir/<name>``. Both
+    keep checkpoints under ``out_dir``, so calling this again - after a stop,
+    or on a schedule - resumes where the last cycle ended.
+    """
+    from vaultlens.streaming import ingest as IG
+
+    question = JOB_NAMES[name]
+    IG.start_ingest(messages, f"{out_dir}/ingest", f"{out_dir}/checkpoints/ingest").awaitTermination()
+    run_stream_job(spark, question, IG.event_stream(spark, f"{out_dir}/ingest"),
+                   f"{out_dir}/{name}")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``spark-submit -m vaultlens.streaming.jobs q1 --topic-dir DIR --out DIR``.
+
+    ``--kafka SERVERS`` reads the telemetry topic from Kafka instead of a
+    folder of landed Parquet message files; ``--every SECONDS`` repeats the
+    cycle until stopped.
+    """
+    import argparse
+
+    from vaultlens.session import build_session
+    from vaultlens.sources.telemetry import TELEMETRY_TOPIC, read_kafka_topic
+    from vaultlens.streaming.ingest import topic_file_stream
+
+    parser = argparse.ArgumentParser(prog="vaultlens.streaming.jobs")
+    parser.add_argument("name", choices=sorted(JOB_NAMES))
+    parser.add_argument("--out", required=True)
+    parser.add_argument("--topic-dir")
+    parser.add_argument("--kafka")
+    parser.add_argument("--topic", default=TELEMETRY_TOPIC)
+    parser.add_argument("--every", type=float, default=0.0)
+    args = parser.parse_args(argv)
+    spark = build_session(app_name=f"vaultlens-{args.name}")
+    while True:
+        if args.kafka:
+            messages = read_kafka_topic(spark, args.kafka, args.topic)
+        else:
+            messages = topic_file_stream(spark, args.topic_dir)
+        run_job(spark, args.name, messages, args.out)
+        if args.every <= 0:
+            break
+        time.sleep(args.every)
+
+
+if __name__ == "__main__":
+    main()
