@@ -135,7 +135,7 @@ def run_job(spark: SparkSession, name: str, messages: DataFrame, out_dir: str) -
 
 
 def main(argv: list[str] | None = None) -> None:
-    """``spark-submit -m vaultlens.streaming.jobs q1 --topic-dir DIR --out DIR``.
+    """``python -m vaultlens.streaming.jobs q1 --topic-dir DIR --out DIR``.
 
     ``--kafka SERVERS`` reads the telemetry topic from Kafka instead of a
     folder of landed Parquet message files; ``--every SECONDS`` repeats the
