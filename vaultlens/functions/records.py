@@ -114,15 +114,21 @@ def validation_reason(cell: Callable[[int], Column], is_array: Column,
 
 
 def typed_fields(cell: Callable[[int], Column]) -> list[Column]:
-    """The seven typed event columns; meaningful only for valid records."""
+    """The seven typed event columns of a record that passed validation.
+
+    Validation already checked every cell's text, so plain casts suffice:
+    Catalyst evaluates the validation in the filter, and the projection does
+    not repeat the pattern checks for each accepted row. Values of rejected
+    records are meaningless.
+    """
     return [
-        parse_event_time(cell(POS_TS)).alias("ts"),
+        F.try_to_timestamp(cell(POS_TS), F.lit(TIMESTAMP_FORMAT)).alias("ts"),
         cell(POS_SERIAL).alias("serial_number"),
         cell(POS_MODEL).alias("model"),
-        parse_whole_number(cell(POS_FAILURE)).alias("failure"),
-        parse_whole_number(cell(POS_VAULT)).alias("vault_id"),
-        parse_reading(cell(POS_HOURS)).alias("power_on_hours"),
-        parse_reading(cell(POS_TEMPERATURE)).alias("temperature"),
+        cell(POS_FAILURE).try_cast("int").alias("failure"),
+        cell(POS_VAULT).try_cast("int").alias("vault_id"),
+        cell(POS_HOURS).try_cast("double").alias("power_on_hours"),
+        cell(POS_TEMPERATURE).try_cast("double").alias("temperature"),
     ]
 
 
