@@ -6,6 +6,7 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import json
 import random
 
@@ -215,3 +216,25 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(map(tuple, base)) == sorted(map(tuple, again))
+
+
+def test_csv_files_read_by_position(spark, scratch_dir):
+    from vaultlens.functions.records import RAW_COLUMNS
+    from vaultlens.sources.drive_rows import accepted_events, read_drive_csv, rejected_rows
+
+    header = ",".join(RAW_COLUMNS)
+    full = _cells()
+    full[2] = "MODEL  WITH BLANKS "
+    short = _cells()[:26]
+    lines = [header, ",".join(full), ",".join(short), ",".join(_cells(c3="1.0")),
+             header, ",".join(_cells(c0="2023-4-7T00:00:00.000000")),
+             ",".join(_cells(c0="2023-04-02T10:11:12.123456"))]
+    path = os.path.join(scratch_dir, "day.csv")
+    with open(path, "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    rows = read_drive_csv(spark, path)
+    events = accepted_events(rows).orderBy("ts", "model").collect()
+    assert len(events) == 3
+    assert events[0].model == "MODEL  WITH BLANKS " or events[1].model == "MODEL  WITH BLANKS "
+    assert events[-1].ts == dt.datetime(2023, 4, 2, 10, 11, 12, 123456)
+    assert {r.reason for r in rejected_rows(rows).collect()} == {"bad_number"}

@@ -67,3 +67,23 @@ def test_vault_day_health_agrees_with_temperature(spark, sf001):
     assert joined.count() == temps.count()
     assert joined.where((health.temp_n != temps.n)
                         | (F.abs(health.temp_mean - temps.mean) > 1e-9)).count() == 0
+
+
+def test_csv_text_round_trip(spark, data_root, scratch_dir):
+    from vaultlens.functions.records import RAW_COLUMNS, leading_cells
+    from vaultlens.sources.drive_rows import read_drive_csv
+    from vaultlens.sources.results import csv_line
+
+    data_dir = os.path.join(data_root, "odd")
+    stored = spark.read.parquet(os.path.join(data_dir, "drive_day_rows.parquet"))
+    cells = [F.col(f"`{c}`") for c in RAW_COLUMNS]
+    line = csv_line(F.slice(F.array(*cells), 1, leading_cells(cells)))
+    out = os.path.join(scratch_dir, "csv")
+    stored.select(line.alias("value")).write.text(out)
+    back = read_drive_csv(spark, out)
+    # A line ends at the row's first null, so later cells read back as null.
+    n = leading_cells(cells)
+    expected = stored.select(*[F.when(F.lit(i) < n, c).alias(name)
+                               for i, (c, name) in enumerate(zip(cells, RAW_COLUMNS))])
+    assert back.count() == stored.count()
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0

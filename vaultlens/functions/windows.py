@@ -31,13 +31,6 @@ def window_start(ts: Column | str, days: int, offset_days: int = 0) -> Column:
     return F.timestamp_micros(start)
 
 
-def window_struct(ts: Column | str, days: int, offset_days: int = 0) -> Column:
-    """``F.window`` form of :func:`window_start`, for streaming aggregation."""
-    if offset_days % days:
-        return F.window(ts, f"{days} days", startTime=f"{offset_days % days} days")
-    return F.window(ts, f"{days} days")
-
-
 def day_of(ts: Column | str) -> Column:
     """UTC calendar day of a timestamp, whatever the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts

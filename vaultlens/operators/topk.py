@@ -65,21 +65,3 @@ def top_k_per_window(entries: DataFrame, k: int = TOP_K,
     return ranked.select(*window, F.col("rank").cast("int").alias("rank"), "day",
                          "vault_id", "failures", "detail",
                          F.col("window_first_ts").alias("first_ts"))
-
-
-def wide_ranking(ranked: DataFrame, k: int = TOP_K,
-                 group: tuple[str, ...] = ("window_start",)) -> DataFrame:
-    """One row per window: first_ts, then (vault, detail) for ranks 1..k.
-
-    Unused ranks hold 0 and an empty string. Each window collects at most k
-    rows, so the gather is bounded.
-    """
-    slots = ranked.groupBy(*group).agg(
-        F.min("first_ts").alias("first_ts"),
-        F.sort_array(F.collect_list(F.struct("rank", "vault_id", "detail"))).alias("top"))
-    cols = [F.col(g) for g in group] + [F.col("first_ts")]
-    for i in range(k):
-        item = F.get(F.col("top"), i)
-        cols.append(F.coalesce(item["vault_id"], F.lit(0)).alias(f"vault_{i + 1}"))
-        cols.append(F.coalesce(item["detail"], F.lit("")).alias(f"detail_{i + 1}"))
-    return slots.select(*cols)

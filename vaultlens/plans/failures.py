@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultlens.functions.windows import day_of, day_start, window_start
-from vaultlens.operators.topk import TOP_K, failure_entries, top_k_per_window, wide_ranking
+from vaultlens.operators.topk import TOP_K, failure_entries, top_k_per_window
 
 RANKING_COLUMNS = ["window_start", "rank", "day", "vault_id", "failures", "detail",
                    "first_ts"]
@@ -51,12 +51,6 @@ def failure_ranking_horizons(events: DataFrame, horizons=(1, 3, 23),
     return top_k_per_window(tagged, k, window=("horizon_days", "window_start"))
 
 
-def failure_ranking_wide(ranked: DataFrame, k: int = TOP_K,
-                         group: tuple[str, ...] = ("window_start",)) -> DataFrame:
-    """Wide layout: one row per window, (vault, detail) for ranks 1..k."""
-    return wide_ranking(ranked, k, group)
-
-
 def failed_disk_records(events: DataFrame) -> DataFrame:
     """One row per failed disk: when and where it failed, and its readings.
 

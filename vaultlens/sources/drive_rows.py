@@ -22,17 +22,27 @@ RAW_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True)
 DRIVE_ROWS_TABLE = "drive_day_rows"
 
 
-def read_drive_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read daily CSV files by position with the fixed 39-string schema.
+# A quoted CSV field, inner quotes doubled.
+_QUOTED_FIELD = r'"([^"]|"")*"'
+
 
-    ``header`` is off on purpose: every daily file repeats its header, and the
-    date-prefix rule drops those lines wherever they sit. A line that ends
-    early leaves its last cells null.
+def read_drive_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read daily CSV files by position into the fixed 39-string layout.
+
+    An empty cell reads as ``""`` and a cell past the end of a cut-off line
+    as null, as in the stored table. Spark's CSV reader returns null for
+    both, so each line is read as text: ``from_csv`` gives the values, and
+    the line's field count (commas outside quoted fields, plus one) tells an
+    empty cell from a missing one. Header lines are kept like any other row;
+    the date-prefix rule drops them wherever they sit. Lines are split at
+    line breaks, so quoted fields must not contain them.
     """
-    return (spark.read.schema(RAW_SCHEMA)
-            .option("header", False).option("mode", "PERMISSIVE")
-            .option("emptyValue", "").option("nullValue", None)
-            .csv(path))
+    lines = spark.read.text(path)
+    parsed = F.from_csv(F.col("value"), RAW_SCHEMA.simpleString(), {"mode": "PERMISSIVE"})
+    fields = F.size(F.split(F.regexp_replace("value", _QUOTED_FIELD, "q"), ","))
+    cells = [F.when(F.lit(i) < fields, F.coalesce(parsed[name], F.lit(""))).alias(name)
+             for i, name in enumerate(R.RAW_COLUMNS)]
+    return lines.where(F.length("value") > 0).select(*cells)
 
 
 def read_drive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +130,3 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 def drive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted events of the stored CSV rows under ``data_dir``."""
     return accepted_events(read_drive_rows(spark, data_dir))
-
-
-def to_json_array(rows: DataFrame) -> Column:
-    """A row's cells up to the first null, as a JSON array of strings."""
-    cells = _cells(rows)
-    n = R.leading_cells(cells)
-    return F.to_json(F.slice(F.array(*cells), 1, n))
