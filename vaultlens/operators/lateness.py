@@ -37,18 +37,27 @@ def window_end(ts: Column | str, days: int, offset_days: int = 0) -> Column:
 
 
 def with_high_ts(events: DataFrame, advancing: dict[str, Column | None],
-                 carried: dict[str, object] | None = None) -> DataFrame:
+                 carried: dict[str, object] | None = None,
+                 batch_max: dict | None = None) -> DataFrame:
     """Add one ``high`` column per entry of ``advancing``.
 
     ``advancing[name]`` selects the messages whose event time moves that
     clock (None: every message). ``carried[name]`` is the largest such event
-    time of earlier micro-batches, if any.
+    time of earlier micro-batches, if any. When ``batch_max`` is a dict, it
+    receives each clock's largest event time within ``events``, computed in
+    the same pass as the chunk bounds.
     """
     carried = carried or {}
     values = {f"_{name}": (F.col("ts") if cond is None else F.when(cond, F.col("ts")))
               for name, cond in advancing.items()}
     keyed = events.withColumn("_arrival", F.unix_micros("msg_ts"))
-    out = running_max_before(keyed, values, ["_arrival", "partition", "offset"], "_arrival")
+    also = None
+    if batch_max is not None:
+        also = {name: F.max(values[f"_{name}"]) for name in advancing}
+    out = running_max_before(keyed, values, ["_arrival", "partition", "offset"], "_arrival",
+                             also=also)
+    if batch_max is not None:
+        batch_max.update(also)
     for name in advancing:
         prior = carried.get(name)
         high = F.col(f"_{name}")

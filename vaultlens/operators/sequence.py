@@ -74,22 +74,30 @@ def _chunk_of(key: Column, bounds: list[int]) -> Column:
 
 
 def with_quantile_chunks(df: DataFrame, key: str, chunks: int = RUNNING_CHUNKS,
-                         name: str = "_chunk") -> tuple[DataFrame, int]:
+                         name: str = "_chunk", also: dict[str, Column] | None = None,
+                         ) -> tuple[DataFrame, int]:
     """Add ``name``: index of the approximate-quantile range of integer ``key``.
 
     The bounds (at most ``chunks - 1`` numbers) are collected to the driver;
     the index is a balanced comparison tree, so it stays in generated code.
-    Returns the frame and the number of chunks.
+    Returns the frame and the number of chunks. Aggregates in ``also`` are
+    computed in the same pass; their values replace the columns in ``also``
+    (as a dict, updated in place) for the caller.
     """
     qs = [i / chunks for i in range(1, chunks)]
-    row = df.select(F.percentile_approx(key, qs, 10_000).alias("b")).first()
-    bounds = sorted(set(int(b) for b in ((row["b"] if row else None) or [])))
+    extra = also or {}
+    row = df.select(F.percentile_approx(key, qs, 10_000).alias("_b"),
+                    *[agg.alias(n) for n, agg in extra.items()]).first()
+    if also is not None:
+        also.update({n: (row[n] if row else None) for n in extra})
+    bounds = sorted(set(int(b) for b in ((row["_b"] if row else None) or [])))
     chunk = _chunk_of(F.col(key), bounds) if bounds else F.lit(0)
     return df.withColumn(name, chunk), len(bounds) + 1
 
 
 def running_max_before(df: DataFrame, values: dict[str, Column], order: list[str],
-                       chunk_key: str, chunks: int = RUNNING_CHUNKS) -> DataFrame:
+                       chunk_key: str, chunks: int = RUNNING_CHUNKS,
+                       also: dict[str, Column] | None = None) -> DataFrame:
     """Add, for each ``name -> value``, the max of ``value`` over rows strictly
     earlier in ``order`` (null when there are none; null values are skipped).
 
@@ -98,9 +106,9 @@ def running_max_before(df: DataFrame, values: dict[str, Column], order: list[str
     few hundred numbers collected to the driver), so chunks are balanced
     whatever the distribution; rows with equal ``chunk_key`` share a chunk,
     which keeps the order consistent across chunks. The per-chunk table has
-    one row per chunk and is broadcast.
+    one row per chunk and is broadcast. ``also``: see :func:`with_quantile_chunks`.
     """
-    chunked, n_chunks = with_quantile_chunks(df, chunk_key, chunks)
+    chunked, n_chunks = with_quantile_chunks(df, chunk_key, chunks, also=also)
     names = list(values)
     with_values = chunked.select("*", *[values[n].alias(f"_v_{n}") for n in names])
     per_chunk = with_values.groupBy("_chunk").agg(

@@ -124,20 +124,19 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     accepted = decoded.where(F.col("reason").isNull()).select(
         "partition", "offset", "msg_ts", *EVENT_COLUMNS[2:])
     carried = _carried(spark, out_dir, batch_id)
+    batch_max: dict = {}
     stamped = with_high_ts(accepted, {"high_ts": None, "high_failure_ts": failure_clock()},
-                           carried)
+                           carried, batch_max)
     (stamped.withColumn("day", day_of("ts"))
      .write.mode("overwrite").partitionBy("day")
      .parquet(f"{out_dir}/events/batch={batch_id}"))
-    clocks = accepted.agg(F.max("ts").alias("max_ts"),
-                          F.max(F.when(failure_clock(), F.col("ts"))).alias("max_failure_ts"))
-    # Cumulative: the clocks as of the end of this batch.
-    for name, prior in (("max_ts", carried.get("high_ts")),
-                        ("max_failure_ts", carried.get("high_failure_ts"))):
-        if prior is not None:
-            clocks = clocks.withColumn(name, F.greatest(name, F.lit(prior).cast("timestamp")))
-    (clocks.coalesce(1)
-     .write.mode("overwrite").parquet(f"{out_dir}/progress/batch={batch_id}"))
+    # Cumulative clocks as of the end of this batch, written last.
+    ends = [batch_max.get(n) for n in ("high_ts", "high_failure_ts")]
+    priors = [carried.get(n) for n in ("high_ts", "high_failure_ts")]
+    clocks = [max((x for x in (end, prior) if x is not None), default=None)
+              for end, prior in zip(ends, priors)]
+    (spark.createDataFrame([tuple(clocks)], "max_ts timestamp, max_failure_ts timestamp")
+     .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/progress/batch={batch_id}"))
     decoded.unpersist()
 
 
