@@ -194,13 +194,21 @@ def fleet_power_on_quantiles(spark, data_dir):
 # --- replay, result topics and metrics ------------------------------------
 
 def replay_csv_to_topic(spark, data_dir):
+    """Replay messages, published in seq order to a telemetry topic folder
+    under a fresh shared folder; returns (seq, value) as published."""
     use_utc(spark)
-    return RP.replay_csv_to_topic(spark, data_dir)
+    target = shared_dir(spark, "telemetry-topic")
+    RP.publish_messages(RP.replay_csv_to_topic(spark, data_dir), target)
+    return spark.read.parquet(target).select("seq", "value")
 
 
 def export_result_topics(spark, data_dir):
+    """CSV lines of every result topic, also written as one folder per topic
+    (header first) under a fresh shared folder."""
     use_utc(spark)
-    return RS.export_result_topics(spark, data_dir)
+    messages = RS.read_result_messages(spark, data_dir)
+    RS.write_topic_csv(messages, shared_dir(spark, "result-csv"))
+    return RS.export_lines(messages)
 
 
 def emission_metrics(spark, data_dir):
@@ -239,9 +247,11 @@ def power_on_report_job(spark, data_dir):
 
 
 def publish_result_topics(spark, data_dir):
-    """Result messages of every question and horizon, as (topic, value)."""
+    """Result messages of every question and horizon, as (topic, value), also
+    written with their metric twins to one folder per topic under a fresh
+    shared folder."""
     use_utc(spark)
-    return RJ.publish_results(spark, _rows_path(data_dir))
+    return RJ.publish_results(spark, _rows_path(data_dir), shared_dir(spark, "result-topics"))
 
 
 
