@@ -45,15 +45,18 @@ def ingest_drive_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per validation status, all five statuses present."""
+    """Rows per validation status, all five statuses present (0 allowed).
+
+    One aggregation of conditional counts (combined map-side), unpivoted to
+    one row per status; no join.
+    """
     use_utc(spark)
     status = D.row_status(D.read_drive_rows(spark, data_dir))
-    counts = status.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
-    names = spark.createDataFrame([(s,) for s in
-                                   ("accepted", "no_date", "too_short", "bad_timestamp",
-                                    "bad_number")], "status string")
-    return (names.join(counts, "status", "left")
-            .select("status", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
+    names = ["accepted", "no_date", "too_short", "bad_timestamp", "bad_number"]
+    counts = status.agg(*[F.count(F.when(F.col("status") == n, 1)).alias(n) for n in names])
+    pairs = ", ".join(f"'{n}', `{n}`" for n in names)
+    return counts.select(F.expr(f"stack({len(names)}, {pairs}) AS (status, rows)")).select(
+        "status", F.col("rows").cast("long").alias("rows"))
 
 
 def parse_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
