@@ -1,6 +1,6 @@
 -- Accepted disk events of drive_day_rows, in DuckDB: the same validation
 -- as the Spark ingest, written independently. Used as the common input of
--- the reference SQL of the batch queries.
+-- the DuckDB statements of the batch queries.
 accepted AS (
   SELECT
     ts, serial_number, model, failure_i AS failure, vault_i AS vault_id,
