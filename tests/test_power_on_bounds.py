@@ -81,3 +81,13 @@ def test_exact_columns_and_rank_bounds(spark, accepted, name, days, offset, miss
             hi = values[min(n, math.ceil(q * n + 0.01 * n)) - 1]
             assert lo <= p <= hi, (name, r.window_start, r.vault_id, q, p, lo, hi)
         assert r.min_hours <= r.p25 <= r.p50 <= r.p75 <= r.max_hours
+
+
+def test_power_on_report_parts_match_single_horizon_queries(spark, accepted):
+    data_dir, rows = accepted
+    report = catalog.power_on_report_job(spark, data_dir)
+    cols = ["window_start", "vault_id", "first_ts", "n", "min_hours", "max_hours"]
+    for days in (1, 3, 23):
+        part = report.where(f"horizon_days = {days}").select(*cols)
+        single = catalog.QUERIES[f"vault_power_on_hours_{days}d"](spark, data_dir).select(*cols)
+        assert part.exceptAll(single).count() == 0 and single.exceptAll(part).count() == 0

@@ -265,6 +265,28 @@ def late_message_report(spark, data_dir):
     return LT.late_messages(decoded.where(F.col("reason").isNull()), 1)
 
 
+
+# --- feed quality and per-model views --------------------------------------
+
+def reject_reason_counts(spark, data_dir):
+    """Rejected telemetry messages per arrival hour and reason, to watch a feed."""
+    use_utc(spark)
+    rejected = TM.decode_messages(TM.read_messages(spark, data_dir)).where(
+        F.col("reason").isNotNull())
+    return (rejected.groupBy(F.date_trunc("hour", "msg_ts").alias("hour"), "reason")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count_distinct("value").alias("distinct_values")))
+
+
+def model_temperature_1d(spark, data_dir):
+    """Daily temperature count, mean, variance and stddev per drive model.
+
+    The same readings as the vault statistics (present and not 0), keyed by
+    the exact model text instead of the vault.
+    """
+    use_utc(spark)
+    return TP.model_temperature(_events(spark, data_dir), 1)
+
 # Every named batch query, by name.
 QUERIES = {
     name: fn for name, fn in globals().items()

@@ -50,6 +50,16 @@ def vault_temperature(events: DataFrame, days: int, offset_days: int = 0,
     return with_stddev(stats).select(*RESULT_COLUMNS)
 
 
+def model_temperature(events: DataFrame, days: int, offset_days: int = 0) -> DataFrame:
+    """Temperature statistics per window and drive model, across all vaults."""
+    keep = F.col("temperature").isNotNull() & (F.col("temperature") != 0)
+    stats = (events.where(keep)
+             .groupBy(window_start("ts", days, offset_days).alias("window_start"), "model")
+             .agg(*moment_aggs("temperature")))
+    return with_stddev(stats).select("window_start", "model", "first_ts", "n", "mean",
+                                     "variance", "stddev")
+
+
 def vault_temperature_horizons(events: DataFrame, horizons=(1, 3, 23),
                                vaults: tuple[int, int] | None = TEMPERATURE_VAULTS,
                                missing: str = "zero") -> DataFrame:
