@@ -74,45 +74,55 @@ def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- temperature -------------------------------------------------------------
 
 def vault_temperature_1d(spark, data_dir):
+    """Temperature count, mean, population variance and stddev per day and vault 1000-1020."""
     return TP.vault_temperature(_events(spark, data_dir), 1)
 
 
 def vault_temperature_3d(spark, data_dir):
+    """Temperature statistics per epoch-aligned 3-day window and vault 1000-1020."""
     return TP.vault_temperature(_events(spark, data_dir), 3)
 
 
 def vault_temperature_23d(spark, data_dir):
+    """Temperature statistics per epoch-aligned 23-day window and vault 1000-1020."""
     return TP.vault_temperature(_events(spark, data_dir), 23)
 
 
 def vault_temperature_whole_span(spark, data_dir):
+    """Temperature statistics per vault 1000-1020 in 23-day windows shifted by 13 days (2023-04-01..04-23 in one window)."""
     return TP.vault_temperature(_events(spark, data_dir), WHOLE_SPAN_DAYS,
                                 WHOLE_SPAN_OFFSET_DAYS)
 
 
 def vault_temperature_known_1d(spark, data_dir):
+    """Daily temperature statistics where a real 0 counts and only missing readings are skipped."""
     return TP.vault_temperature(_events(spark, data_dir), 1, missing="skip")
 
 
 def vault_temperature_all_vaults_1d(spark, data_dir):
+    """Daily temperature statistics for every vault."""
     return TP.vault_temperature(_events(spark, data_dir), 1, vaults=None)
 
 
 # --- failures -------------------------------------------------------------
 
 def failure_ranking_1d(spark, data_dir):
+    """Each day's ten (day, vault) entries with most failures, with the failed disks' models and serials."""
     return FL.failure_ranking(_events(spark, data_dir), 1)
 
 
 def failure_ranking_3d(spark, data_dir):
+    """The ten worst vault-days of each 3-day window."""
     return FL.failure_ranking(_events(spark, data_dir), 3)
 
 
 def failure_ranking_23d(spark, data_dir):
+    """The ten worst vault-days of each 23-day window."""
     return FL.failure_ranking(_events(spark, data_dir), 23)
 
 
 def failure_ranking_whole_span(spark, data_dir):
+    """The ten worst vault-days of the whole span."""
     return FL.failure_ranking(_events(spark, data_dir), WHOLE_SPAN_DAYS,
                               WHOLE_SPAN_OFFSET_DAYS)
 
@@ -133,63 +143,77 @@ def failure_ranking_wide_23d(spark, data_dir):
 
 
 def daily_vault_failures(spark, data_dir):
+    """Every (day, vault) with failures: count, distinct failed disks and detail text."""
     return FL.daily_vault_failures(_events(spark, data_dir))
 
 
 def failed_disk_records(spark, data_dir):
+    """Per failed disk: first failure time, vault, model, that day's readings and days seen."""
     return FL.failed_disk_records(_events(spark, data_dir))
 
 
 def model_failure_counts(spark, data_dir):
+    """Per model: disks, events, failure events and failed disks."""
     return FL.model_failure_counts(_events(spark, data_dir))
 
 
 def vault_day_health(spark, data_dir):
+    """Per day and vault: events, disks, temperature count and mean, failures, largest hours."""
     return H.vault_day_health(_events(spark, data_dir))
 
 
 # --- power-on hours -----------------------------------------------------------
 
 def vault_power_on_hours_1d(spark, data_dir):
+    """Per day and vault 1090-1120: disks, exact min and max, approximate quartiles of each disk's largest hours."""
     return P.vault_power_on_hours(_events(spark, data_dir), 1)
 
 
 def vault_power_on_hours_3d(spark, data_dir):
+    """Power-on summaries (disks, exact extent, approximate quartiles) per 3-day window and vault 1090-1120."""
     return P.vault_power_on_hours(_events(spark, data_dir), 3)
 
 
 def vault_power_on_hours_23d(spark, data_dir):
+    """Power-on summaries per 23-day window and vault 1090-1120."""
     return P.vault_power_on_hours(_events(spark, data_dir), 23)
 
 
 def vault_power_on_hours_whole_span(spark, data_dir):
+    """Power-on summaries per vault 1090-1120 in 23-day windows shifted by 13 days (the whole span at once)."""
     return P.vault_power_on_hours(_events(spark, data_dir), WHOLE_SPAN_DAYS,
                                   WHOLE_SPAN_OFFSET_DAYS)
 
 
 def vault_power_on_hours_known_3d(spark, data_dir):
+    """3-day power-on summaries counting only disks with a real reading."""
     return P.vault_power_on_hours(_events(spark, data_dir), 3, missing="skip")
 
 
 def vault_power_on_hours_midrank_1d(spark, data_dir):
+    """Daily power-on summaries with exact interpolated mid-rank quartiles."""
     return P.vault_power_on_hours(_events(spark, data_dir), 1, quantiles="midrank")
 
 
 def vault_power_on_hours_midrank_3d(spark, data_dir):
+    """3-day power-on summaries with exact interpolated mid-rank quartiles."""
     return P.vault_power_on_hours(_events(spark, data_dir), 3, quantiles="midrank")
 
 
 def vault_power_on_hours_midrank_23d(spark, data_dir):
+    """23-day power-on summaries with exact interpolated mid-rank quartiles."""
     return P.vault_power_on_hours(_events(spark, data_dir), 23, quantiles="midrank")
 
 
 def disk_hours_3d(spark, data_dir):
+    """Each disk's largest hours, first time and reading count per 3-day window and vault, all vaults."""
     disks = P.disk_hours(_events(spark, data_dir), 3, vaults=None)
     return disks.select("window_start", "vault_id", "serial_number", "first_ts",
                         "readings", "max_hours")
 
 
 def fleet_power_on_quantiles(spark, data_dir):
+    """Per horizon and window: one distribution over vaults 1090-1120 from merged per-vault sketches."""
     return P.fleet_power_on_quantiles(_events(spark, data_dir))
 
 
@@ -215,11 +239,13 @@ def export_result_topics(spark, data_dir):
 
 
 def emission_metrics(spark, data_dir):
+    """Per stored result message: results so far per elapsed second of its run, and the reciprocal."""
     use_utc(spark)
     return MT.emission_metrics(spark, data_dir)
 
 
 def daily_temperature_rollup(spark, data_dir):
+    """Stored daily temperature results pooled into 3- and 23-day windows per run and vault."""
     use_utc(spark)
     return TP.daily_temperature_rollup(spark, data_dir)
 
