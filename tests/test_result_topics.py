@@ -136,3 +136,23 @@ def test_replay_publishes_in_seq_order_with_marker_last(spark, sf0001, scratch_d
     assert [r.seq for r in back] == list(range(1, len(back) + 1))
     assert {r.topic for r in back} == {"disk-telemetry"}
     assert json.loads(back[-1].value) == END_OF_STREAM_RECORD
+
+
+def test_repeated_members_keep_the_last_value(spark):
+    from vaultlens.sources.results import export_lines
+
+    # Made-up result messages for the test.
+    rows = [("q9_1", 0, 1, '{"a": 1e-05, "b": "x,y", "c": null}'),
+            ("q9_1", 0, 2, '{"a": 2, "a": "z", "b": 1.50}'),
+            ("q9_1", 0, 3, '[1, 2]'), ("q9_1", 0, 4, '{"a": 3')]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
+    got = {r.offset: r.line for r in export_lines(df).collect()}
+    expected = {}
+    for _, _, off, value in rows:
+        try:
+            obj = json.loads(value, parse_float=str, parse_int=str)
+        except ValueError:
+            continue
+        if isinstance(obj, dict):
+            expected[off] = _csv_text([_field(obj.get(k)) for k in ("a", "b", "c")])
+    assert got == expected

@@ -54,18 +54,23 @@ _NUMBER = r"^-?[0-9][0-9.eE+-]*$"
 
 
 def raw_number_tokens(value: Column) -> Column:
-    """``array<struct<k, v>>`` of members whose value is a JSON number, with the
-    number text exactly as written.
+    """``array<struct<k, v>>`` of the members of a flat object, with each
+    value's text exactly as written.
 
-    ``from_json`` re-renders numbers (``1e-05`` becomes ``1.0E-5``); this keeps
-    the original token. Meant for flat objects, the published result layout.
+    ``from_json`` re-renders numbers (``1e-05`` becomes ``1.0E-5``); these
+    tokens keep the original text. Meant for flat objects, the published
+    result layout.
     """
     keys = F.regexp_extract_all(value, F.lit(_MEMBER), 1)
     tokens = F.regexp_extract_all(value, F.lit(_MEMBER), 2)
-    return F.filter(F.arrays_zip(keys.alias("k"), tokens.alias("v")),
-                    lambda p: p["v"].rlike(_NUMBER))
+    return F.arrays_zip(keys.alias("k"), tokens.alias("v"))
 
 
 def raw_number(tokens: Column, key: Column) -> Column:
-    """Number text of member ``key`` from :func:`raw_number_tokens`, or null."""
-    return F.get(F.filter(tokens, lambda p: p["k"] == key), 0)["v"]
+    """Number text of member ``key`` as written, or null when it is not a number.
+
+    A repeated member counts by its last occurrence, as JSON readers keep
+    the last value.
+    """
+    last = F.try_element_at(F.filter(tokens, lambda p: p["k"] == key), F.lit(-1))["v"]
+    return F.when(last.rlike(_NUMBER), last)

@@ -38,9 +38,10 @@ def is_json_object(value: Column) -> Column:
 
 
 def json_objects(messages: DataFrame) -> DataFrame:
-    """Messages whose value is a JSON object, with ``keys`` in JSON order."""
+    """Messages whose value is a JSON object, with ``keys`` in JSON order
+    (a repeated member name once, at its first place)."""
     return (messages.where(is_json_object(F.col("value")))
-            .withColumn("keys", F.json_object_keys("value")))
+            .withColumn("keys", F.array_distinct(F.json_object_keys("value"))))
 
 
 def csv_field(text: Column) -> Column:
@@ -68,11 +69,16 @@ def object_line(value: Column, header: Column) -> Column:
 
     Strings come unescaped from ``from_json``; numbers keep their original
     text (see :func:`raw_number_tokens`); null and absent members are empty.
+    A repeated member name takes its last value, as JSON readers do
+    (``from_json`` keeps every entry, so the lookup runs from the end).
     """
-    members = F.from_json(value, "map<string,string>")
+    members = F.map_entries(F.from_json(value, "map<string,string>"))
     numbers = raw_number_tokens(value)
-    fields = F.transform(header, lambda k: F.coalesce(raw_number(numbers, k),
-                                                      F.element_at(members, k)))
+
+    def member(k: Column) -> Column:
+        return F.try_element_at(F.filter(members, lambda e: e["key"] == k), F.lit(-1))["value"]
+
+    fields = F.transform(header, lambda k: F.coalesce(raw_number(numbers, k), member(k)))
     return csv_line(fields)
 
 
