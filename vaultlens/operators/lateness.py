@@ -43,9 +43,10 @@ def with_high_ts(events: DataFrame, advancing: dict[str, Column | None],
 
     ``advancing[name]`` selects the messages whose event time moves that
     clock (None: every message). ``carried[name]`` is the largest such event
-    time of earlier micro-batches, if any. When ``batch_max`` is a dict, it
-    receives each clock's largest event time within ``events``, computed in
-    the same pass as the chunk bounds.
+    time of earlier micro-batches, if any, in microseconds since the epoch.
+    When ``batch_max`` is a dict, it receives each clock's largest event time
+    within ``events`` (microseconds), computed in the same pass as the chunk
+    bounds. Clocks travel as numbers, so no time zone touches them.
     """
     carried = carried or {}
     values = {f"_{name}": (F.col("ts") if cond is None else F.when(cond, F.col("ts")))
@@ -53,7 +54,7 @@ def with_high_ts(events: DataFrame, advancing: dict[str, Column | None],
     keyed = events.withColumn("_arrival", F.unix_micros("msg_ts"))
     also = None
     if batch_max is not None:
-        also = {name: F.max(values[f"_{name}"]) for name in advancing}
+        also = {name: F.unix_micros(F.max(values[f"_{name}"])) for name in advancing}
     out = running_max_before(keyed, values, ["_arrival", "partition", "offset"], "_arrival",
                              also=also)
     if batch_max is not None:
@@ -62,7 +63,7 @@ def with_high_ts(events: DataFrame, advancing: dict[str, Column | None],
         prior = carried.get(name)
         high = F.col(f"_{name}")
         if prior is not None:
-            high = F.greatest(high, F.lit(prior).cast("timestamp"))
+            high = F.greatest(high, F.timestamp_micros(F.lit(int(prior))))
         out = out.withColumn(name, high)
     return out.drop("_arrival", *[f"_{n}" for n in advancing])
 

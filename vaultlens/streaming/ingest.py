@@ -97,7 +97,7 @@ def latest_progress(spark: SparkSession, folder: str, batch_id: int) -> str | No
 
 
 def _carried(spark: SparkSession, out_dir: str, batch_id: int) -> dict[str, object]:
-    """Clocks as of the end of the latest batch before ``batch_id``."""
+    """Clocks (microseconds) as of the end of the latest batch before ``batch_id``."""
     path = latest_progress(spark, f"{out_dir}/progress", batch_id)
     if path is None:
         return {}
@@ -135,7 +135,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     priors = [carried.get(n) for n in ("high_ts", "high_failure_ts")]
     clocks = [max((x for x in (end, prior) if x is not None), default=None)
               for end, prior in zip(ends, priors)]
-    (spark.createDataFrame([tuple(clocks)], "max_ts timestamp, max_failure_ts timestamp")
+    (spark.createDataFrame([tuple(clocks)], "max_ts long, max_failure_ts long")
      .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/progress/batch={batch_id}"))
     decoded.unpersist()
 
