@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vaultlens.functions.windows import window_start
 from vaultlens.operators.sequence import running_max_before
+from vaultlens.session import materialize
 
 ARRIVAL_ORDER = ["msg_ts", "partition", "offset"]
 _DAY_MICROS = 86_400_000_000
@@ -78,10 +79,12 @@ def late_messages(accepted: DataFrame, days: int = 1) -> DataFrame:
     """Accepted messages a ``days``-day window job drops, with how late they are.
 
     ``accepted`` holds ``partition, offset, msg_ts, ts``. Columns:
-    partition, offset, ts, window_start, high_ts, lateness_seconds.
+    partition, offset, ts, window_start, high_ts, lateness_seconds. The four
+    narrow columns are checkpointed once, so the decoding of the messages is
+    not repeated by the chunk bounds, the chunk maxima and the running maxima.
     """
-    flagged = with_high_ts(accepted.select("partition", "offset", "msg_ts", "ts"),
-                           {"high_ts": None})
+    keyed = materialize(accepted.select("partition", "offset", "msg_ts", "ts"))
+    flagged = with_high_ts(keyed, {"high_ts": None})
     late = flagged.where(is_late("high_ts", "ts", days))
     lateness = (F.unix_micros("high_ts") - F.unix_micros(window_end("ts", days))) / 1_000_000
     return late.select("partition", "offset", "ts",

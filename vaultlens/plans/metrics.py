@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultlens.operators.sequence import positions
+from vaultlens.session import materialize
 from vaultlens.sources.results import METRIC_PREFIX, is_json_object, read_result_messages
 
 METRIC_COLUMNS = ["topic", "partition", "offset", "run", "rows_so_far", "throughput",
@@ -31,11 +32,15 @@ def emission_metrics_of(messages: DataFrame) -> DataFrame:
 
     Run starts are one row per run. Positions are numbered in offset chunks
     per (run, topic) (:func:`positions`), so a run with most of the rows is
-    still spread over many tasks.
+    still spread over many tasks. The message keys and the object check are
+    checkpointed once, narrow, for the three branches that read them.
     """
-    starts = messages.groupBy(F.col("key").alias("run")).agg(F.min("msg_ts").alias("_start"))
-    results = result_rows(messages).select("topic", "partition", "offset", "msg_ts",
-                                           F.col("key").alias("run"))
+    is_result = ~F.col("topic").startswith(METRIC_PREFIX) & is_json_object(F.col("value"))
+    keyed = materialize(messages.select("topic", "partition", "offset", "msg_ts",
+                                        F.col("key").alias("run"),
+                                        is_result.alias("_result")))
+    starts = keyed.groupBy("run").agg(F.min("msg_ts").alias("_start"))
+    results = keyed.where("_result").select("topic", "partition", "offset", "msg_ts", "run")
     numbered = positions(results, ["run", "topic"], "offset", name="rows_so_far",
                          tiebreak=["partition"])
     elapsed = (F.unix_micros("msg_ts") - F.unix_micros("_start")) / F.lit(1_000_000.0)

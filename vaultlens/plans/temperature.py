@@ -141,6 +141,12 @@ def rollup_daily_results(daily: DataFrame, horizons=(3, 23)) -> DataFrame:
 
 
 def daily_temperature_rollup(spark, data_dir: str) -> DataFrame:
-    """Stored daily results (topic q1_1) rolled up to 3- and 23-day windows."""
+    """Stored daily results (topic q1_1) rolled up to 3- and 23-day windows.
+
+    The decoded daily rows (one per stored result) are checkpointed once; the
+    pooling reads them twice.
+    """
+    from vaultlens.session import materialize
     from vaultlens.sources.results import read_result_messages
-    return rollup_daily_results(daily_results(read_result_messages(spark, data_dir)))
+    daily = materialize(daily_results(read_result_messages(spark, data_dir)))
+    return rollup_daily_results(daily)
