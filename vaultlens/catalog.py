@@ -21,7 +21,7 @@ from vaultlens.plans import metrics as MT
 from vaultlens.plans import reports as RJ
 from vaultlens.plans import power_on as P
 from vaultlens.plans import temperature as TP
-from vaultlens.session import shared_dir, use_utc
+from vaultlens.session import materialize, shared_dir, use_utc
 from vaultlens.sinks import published as PB
 from vaultlens.sources import drive_rows as D
 from vaultlens.sources import replay as RP
@@ -234,8 +234,10 @@ def export_result_topics(spark, data_dir):
     (header first) under a fresh shared folder."""
     use_utc(spark)
     messages = RS.read_result_messages(spark, data_dir)
-    RS.write_topic_csv(messages, shared_dir(spark, "result-csv"))
-    return RS.export_lines(messages)
+    # The lines are computed once: the range bounds, the files and the result read them.
+    lines = materialize(RS.export_lines(messages))
+    RS.write_topic_lines(lines, RS.header_lines(messages), shared_dir(spark, "result-csv"))
+    return lines
 
 
 def emission_metrics(spark, data_dir):

@@ -107,20 +107,24 @@ def header_lines(messages: DataFrame) -> DataFrame:
 
 
 def write_topic_csv(messages: DataFrame, out_dir: str, files_per_topic: int | None = None) -> None:
-    """Write one CSV folder per topic: header first, then lines by offset.
+    """Write one CSV folder per topic: header first, then lines by offset."""
+    write_topic_lines(export_lines(messages), header_lines(messages), out_dir, files_per_topic)
+
+
+def write_topic_lines(lines: DataFrame, headers: DataFrame, out_dir: str,
+                      files_per_topic: int | None = None) -> None:
+    """Write ``(topic, partition, offset, line)`` rows under their ``(topic, line)`` headers.
 
     Lines are range-partitioned by (topic, partition, offset), so a busy topic
     spreads over several writers; each writer's part file holds a contiguous
     offset range, and reading a topic's parts in name order gives the header
     and then every line in offset order. Rerunning overwrites.
     """
-    lines = export_lines(messages).select(
-        "topic", F.lit(1).alias("_kind"), "partition", "offset", "line")
-    headers = header_lines(messages).select(
-        "topic", F.lit(0).alias("_kind"), F.lit(-1).alias("partition"),
-        F.lit(-1).cast("long").alias("offset"), "line")
-    both = lines.unionByName(headers)
-    parts = files_per_topic or messages.sparkSession.sparkContext.defaultParallelism
+    body = lines.select("topic", F.lit(1).alias("_kind"), "partition", "offset", "line")
+    head = headers.select("topic", F.lit(0).alias("_kind"), F.lit(-1).alias("partition"),
+                          F.lit(-1).cast("long").alias("offset"), "line")
+    both = body.unionByName(head)
+    parts = files_per_topic or lines.sparkSession.sparkContext.defaultParallelism
     (both.repartitionByRange(parts, "topic", "_kind", "partition", "offset")
      .sortWithinPartitions("topic", "_kind", "partition", "offset")
      .select("topic", "line")
