@@ -315,6 +315,14 @@ def model_temperature_1d(spark, data_dir):
     use_utc(spark)
     return TP.model_temperature(_events(spark, data_dir), 1)
 
+
+def vault_temperature_rollup_check(spark, data_dir):
+    """Stored daily temperature results pooled to 3 days against the stored
+    3-day results of the same run: counts, means, variances and agreement."""
+    use_utc(spark)
+    return TP.rollup_check(RS.read_result_messages(spark, data_dir))
+
+
 # Every named batch query, by name.
 QUERIES = {
     name: fn for name, fn in globals().items()

@@ -150,3 +150,34 @@ def daily_temperature_rollup(spark, data_dir: str) -> DataFrame:
     from vaultlens.sources.results import read_result_messages
     daily = materialize(daily_results(read_result_messages(spark, data_dir)))
     return rollup_daily_results(daily)
+
+
+def rollup_check(messages: DataFrame, days: int = 3, daily_topic: str = "q1_1",
+                 stored_topic: str = "q1_3", tolerance: float = 1e-3) -> DataFrame:
+    """Compare stored daily results pooled to ``days`` with the stored results
+    of that horizon, per run, window and vault.
+
+    A full outer join of two small tables (one row per result): a group only
+    on one side shows null counts there. ``agrees`` is true when both sides
+    exist, the counts are equal and mean and variance differ by at most
+    ``tolerance`` relative to their size (the stored floats are 32-bit).
+    """
+    keys = ["run", "window_start", "vault_id"]
+    pooled = rollup_daily_results(daily_results(messages, daily_topic), (days,)).select(
+        *keys, F.col("n").alias("pooled_n"), F.col("mean").alias("pooled_mean"),
+        F.col("variance").alias("pooled_variance"))
+    stored = daily_results(messages, stored_topic).select(
+        "run", window_start("first_ts", days).alias("window_start"), "vault_id",
+        F.col("n").cast("long").alias("stored_n"), F.col("mean").alias("stored_mean"),
+        F.col("variance").alias("stored_variance"))
+
+    def close(a: str, b: str):
+        return F.abs(F.col(a) - F.col(b)) <= F.lit(tolerance) * F.greatest(
+            F.lit(1.0), F.abs(F.col(a)), F.abs(F.col(b)))
+
+    agrees = F.coalesce((F.col("pooled_n") == F.col("stored_n"))
+                        & close("pooled_mean", "stored_mean")
+                        & close("pooled_variance", "stored_variance"), F.lit(False))
+    return (pooled.join(stored, keys, "full_outer")
+            .select(*keys, "pooled_n", "stored_n", "pooled_mean", "stored_mean",
+                    "pooled_variance", "stored_variance", agrees.alias("agrees")))
