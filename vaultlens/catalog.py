@@ -323,6 +323,14 @@ def vault_temperature_rollup_check(spark, data_dir):
     return TP.rollup_check(RS.read_result_messages(spark, data_dir))
 
 
+
+def vault_temperature_rollup_check_23d(spark, data_dir):
+    """Stored daily temperature results pooled to 23 days against the stored
+    23-day results (q1_all) of the same run, with an agreement flag."""
+    use_utc(spark)
+    return TP.rollup_check(RS.read_result_messages(spark, data_dir), 23, "q1_1", "q1_all")
+
+
 # Every named batch query, by name.
 QUERIES = {
     name: fn for name, fn in globals().items()
