@@ -331,6 +331,13 @@ def vault_temperature_rollup_check_23d(spark, data_dir):
     return TP.rollup_check(RS.read_result_messages(spark, data_dir), 23, "q1_1", "q1_all")
 
 
+
+def sensor_glitch_readings(spark, data_dir):
+    """Per day, vault and model: missing, 0 and 255 temperatures, missing hours,
+    and disks whose power-on counter went backwards."""
+    return H.sensor_glitch_readings(_events(spark, data_dir))
+
+
 # Every named batch query, by name.
 QUERIES = {
     name: fn for name, fn in globals().items()
