@@ -53,6 +53,17 @@ def stream_vault_temperature(events: DataFrame, days: int,
                         "n", "mean", "variance", F.sqrt("variance").alias("stddev"))
 
 
+def stream_model_temperature(events: DataFrame, days: int) -> DataFrame:
+    """Temperature count, mean, variance and stddev per window and drive model."""
+    keep = F.coalesce(F.col("temperature"), F.lit(0.0)) != 0
+    rows = _windowed(events, days, "high_ts").where(keep | is_end_of_stream("ts"))
+    stats = rows.groupBy(_window(days).alias("window"), "model").agg(
+        F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("n"),
+        F.avg("temperature").alias("mean"), F.var_pop("temperature").alias("variance"))
+    return stats.select(F.col("window.start").alias("window_start"), "model", "first_ts",
+                        "n", "mean", "variance", F.sqrt("variance").alias("stddev"))
+
+
 def stream_failure_ranking(events: DataFrame, days: int, k: int = TOP_K) -> DataFrame:
     """The k (day, vault) entries with most failures per window.
 
@@ -103,6 +114,7 @@ QUESTIONS = {
     "temperature": stream_vault_temperature,
     "failures": stream_failure_ranking,
     "power_on": stream_vault_power_on_hours,
+    "model_temperature": stream_model_temperature,
 }
 
 
