@@ -100,3 +100,24 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
     values = _BYTE_VALUES[data[place + np.repeat(starts, lengths)]] * powers[place]
     return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
+
+
+def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Which values are the smallest of some run of `width` neighbours."""
+    least = sliding_minimum(hashes, width)
+    if not len(least):
+        return np.zeros(len(hashes), dtype=bool)
+    edge = np.zeros(width - 1, dtype=np.uint64)
+    # The largest of the minima around a value is the value itself if it is one of them.
+    return ~sliding_minimum(~np.concatenate([edge, least, edge]), width) == hashes
+
+
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The given words, each followed by one space, and where each one begins."""
+    lengths = ends - starts
+    begins = np.cumsum(lengths + 1) - lengths - 1
+    joined = np.full(int((lengths + 1).sum()), 32, dtype=np.uint8)
+    shift = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    place = np.arange(int(lengths.sum()))
+    joined[place + np.repeat(np.arange(len(lengths)), lengths)] = data[place + shift]
+    return joined.tobytes(), begins
