@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from vaultlens.session import materialize
 
 #: Neighbours kept per vector, and vectors that may name one in a round.
-DEGREE = 24
+DEGREE = 32
 #: What a vector tells each neighbour at most, per meeting.
-NEWS = 6
+NEWS = 8
 #: Vectors compared with each other at the start.
 BLOCK = 256
-ORDERINGS = 3
+ORDERINGS = 4
 LISTS = "id long, ids array<long>, scores array<int>"
 
 
@@ -119,14 +119,19 @@ def _best(lists: DataFrame, most: int) -> DataFrame:
         .mapInArrow(merge, LISTS)
 
 
-def _introductions(graph: DataFrame, codes: DataFrame, turn: int) -> DataFrame:
-    """What each vector's neighbours learn of each other when they meet there."""
+def _acquainted(graph: DataFrame, turn: int) -> DataFrame:
+    """`host` and `guest`: each vector with its neighbours and those that name it."""
     named = graph.select("id", F.explode("ids").alias("other"))
     popular = named.groupBy("other").count()
     # A vector that very many name meets a changing sample of about DEGREE of them.
     draw = F.pmod(F.xxhash64("id", "other", F.lit(turn)), F.lit(1_000_000)) * F.col("count") < DEGREE * 1_000_000
     back = named.join(popular, "other").where(draw).select(F.col("other").alias("host"), F.col("id").alias("guest"))
-    guests = named.select(F.col("id").alias("host"), F.col("other").alias("guest")).union(back).distinct()
+    return named.select(F.col("id").alias("host"), F.col("other").alias("guest")).union(back).distinct()
+
+
+def _introductions(graph: DataFrame, codes: DataFrame, turn: int) -> DataFrame:
+    """What each vector's neighbours learn of each other when they meet there."""
+    guests = _acquainted(graph, turn)
     known = codes.join(graph.select("id", F.when(F.size("scores") >= DEGREE, F.array_min("scores")).otherwise(-(1 << 30)).alias("worst")), "id")
     tables = guests.join(known, guests["guest"] == known["id"]).groupBy("host").agg(F.collect_list(F.struct("id", "worst", "code")).alias("guests"))
 
@@ -175,7 +180,7 @@ def _walk(graph: DataFrame, codes: DataFrame, queries: DataFrame, breadth: int,
 
     Each turn expands up to `step` of a query's best; it ends when all are.
     """
-    view = materialize(graph.select("id", F.posexplode("ids").alias("n", "other"))
+    view = materialize(_acquainted(graph, -1).select(F.col("host").alias("id"), F.col("guest").alias("other"))
                        .join(codes.withColumnRenamed("id", "other"), "other")
                        .groupBy("id").agg(F.collect_list(F.struct("other", "code")).alias("near")))
     own = queries.join(codes, "id").select(F.col("id").alias("query"), F.col("code").alias("query_code"))
@@ -203,7 +208,7 @@ def _walk(graph: DataFrame, codes: DataFrame, queries: DataFrame, breadth: int,
         seen = _best(state.select("id", "ids", "scores").union(front.select("query", "query_code", "near").mapInArrow(score, LISTS)), breadth)
 
 
-def nearest(table: DataFrame, queries: DataFrame, most: int = 20, breadth: int = 96, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def nearest(table: DataFrame, queries: DataFrame, most: int = 20, breadth: int = 200, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The `most` nearest vectors found for each query, by largest inner product.
 
     `queries` holds keys of `table` in a column of the same name; a query is
@@ -215,7 +220,7 @@ def nearest(table: DataFrame, queries: DataFrame, most: int = 20, breadth: int =
     codes = materialize(_encoded(vectors))
     asked = queries.select(F.col(key).cast("long").alias("id")).distinct().join(vectors.select("id"), "id", "left_semi")
     graph = neighbour_graph(codes)
-    found = _walk(graph, codes, asked, max(breadth, 2 * most), 24)
+    found = _walk(graph, codes, asked, max(breadth, 2 * most), 100)
     pairs = found.select(F.col("id").alias("query"), F.explode("ids").alias("id")).where("query != id") \
         .join(vectors, "id").join(vectors.select(F.col("id").alias("query"), F.col("vector").alias("query_vector")), "query")
 
