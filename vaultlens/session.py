@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Event times are UTC; day boundaries and timestamp text depend on it.
 SESSION_TIME_ZONE = "UTC"
@@ -51,38 +52,35 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
-    The location comes from the session's ``spark.checkpoint.dir``, which a
-    cluster points at shared storage. Only when it is unset (a local run) is
-    a fresh temporary folder chosen and recorded in the session. Every call
-    gets its own sub-folder, so reruns never collide.
+    Every call gets its own sub-folder, so reruns never collide.
     """
     base = checkpoint_root(spark)
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, also set for ``checkpoint()``.
+    """The session's shared folder, from ``spark.checkpoint.dir``.
 
-    Taken from ``spark.checkpoint.dir``; only a local run without it gets a
-    fresh temporary folder, recorded in the session.
+    A local master without the setting gets a fresh temporary folder, recorded
+    in the session. On a cluster a folder of the driver's own machine would be
+    out of the executors' reach, so there a missing setting is an error.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="vaultlens-")
         spark.conf.set("spark.checkpoint.dir", base)
-    spark.sparkContext.setCheckpointDir(base)
     return base
 
 
-def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
-    Used where a plan branches several times over an intermediate result that
-    is much smaller than its input (one value per disk and window, typed
-    events): the branches then read the checkpoint instead of recomputing it
-    from the raw rows, and a lost executor recomputes nothing upstream.
+    Used where a plan branches several times over an intermediate result: the
+    branches read only the columns they need, and a lost executor recomputes
+    nothing upstream. Rows may come back in another order.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = shared_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
