@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultlens.llm.hashing import batch_bytes, mix, text_groups, window_hashes, window_minima
-from vaultlens.llm.repeats import bucket_rows, buckets_of, by_key, shared_seeds, unpacked
+from vaultlens.llm.repeats import bucket_rows, buckets_of, by_key, packed, packed_table, shared_seeds, unpacked
 
 LENGTH = 50
 SEED = 20
@@ -47,14 +47,14 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     padded = np.append(data.astype(np.uint64), np.zeros(7, dtype=np.uint64))
     for place in range(8):
         ranks = ranks << np.uint64(8) | padded[place : place + len(data)]
-    order, size = np.argsort(ranks, kind="stable"), 8
+    order, size = np.argsort(ranks), 8
     while size < depth:
         sorted_ranks = ranks[order]
         number = np.empty(len(data), dtype=np.uint64)
         number[order] = np.cumsum(np.append(True, sorted_ranks[1:] != sorted_ranks[:-1]))
         ranks = number << np.uint64(32)
         ranks[: len(data) - size] |= number[size:]
-        order, size = np.argsort(ranks, kind="stable"), 2 * size
+        order, size = np.argsort(ranks), 2 * size
     return order
 
 
@@ -67,12 +67,12 @@ def equal_strings(data: np.ndarray, length: int) -> np.ndarray:
     order = order[order < len(data)]
     letters = data[order - 1]
     # Row k holds the string that has the letter of row backward[k] before it.
-    backward = np.argsort(letters, kind="stable")
+    backward = np.argsort(letters, kind="stable").astype(np.int32)
     first = letters[backward]
     border = np.append(True, first[1:] != first[:-1])
     opened = border.copy()
     for _ in range(length - 1):
-        interval = np.cumsum(border)[backward]
+        interval = np.cumsum(border, dtype=np.int32)[backward]
         border = opened | np.append(True, interval[1:] != interval[:-1])
     numbers = np.empty(len(data), dtype=np.int64)
     numbers[order] = np.cumsum(border)
@@ -120,18 +120,17 @@ def shared_spans(texts: DataFrame) -> DataFrame:
         # A fragment that a smaller key of this task also has is settled here.
         later = keys > least[group]
         seeds = window_hashes(np.ascontiguousarray(fragments[:, SPREAD - 1 : SPREAD - 1 + SEED]).ravel(), SEED)[::SEED]
-        packed = fragments.view(f"V{WIDTH}").ravel()
-        rows = list(bucket_rows(buckets, seeds[~later], packed[~later], keys[~later], places[~later], sizes[~later]))
-        rows = [(number, *values) for number, _, *values in rows]
+        whole = fragments.view(f"V{WIDTH}").ravel()
+        rows = list(bucket_rows(buckets, seeds[~later], whole[~later], keys[~later], places[~later], sizes[~later]))
         if later.any():
             spans = _runs(keys[later], places[later], _valid(places[later], sizes[later]))
-            rows.append((int(keys[0] % buckets), b"", *[np.asarray(s, dtype=np.int64).tobytes() for s in spans]))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 4), strict=True)],
-                                         ["bucket", *columns])
+            rows.append((int(keys[0] % buckets), b"", *[packed(np.asarray(s, dtype=np.int64)) for s in spans]))
+        yield from packed_table(rows, ["bucket", *columns]).to_batches()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, count = [], 0
         around = np.arange(WIDTH) - (SPREAD - 1)
+        margin = np.zeros(WIDTH, dtype=np.uint8)
         for batch in batches:
             done = 0
             for group in text_groups(batch["text"]):
@@ -141,12 +140,13 @@ def shared_spans(texts: DataFrame) -> DataFrame:
                 text = np.repeat(np.arange(len(group)), np.diff(rows["places"].offsets.to_numpy()))
                 places = rows["places"].flatten().to_numpy()
                 sizes = np.diff(offsets)[text].astype(np.int32)
+                surroundings = np.lib.stride_tricks.sliding_window_view(np.concatenate([margin, data, margin]), WIDTH)
                 for at in range(0, len(places), FLUSH):
                     piece = slice(at, at + FLUSH)
-                    inside = places[piece, None] + around
-                    outside = (inside < 0) | (inside >= sizes[piece, None])
-                    fragments = data[np.where(outside, 0, inside + offsets[text[piece], None])]
-                    fragments[outside] = 0
+                    fragments = surroundings[places[piece] + offsets[text[piece]] + WIDTH - (SPREAD - 1)]
+                    rim = np.flatnonzero((places[piece] < SPREAD - 1) | (places[piece] + LENGTH > sizes[piece]))
+                    inside = places[piece][rim, None] + around
+                    fragments[rim] *= (inside >= 0) & (inside < sizes[piece][rim, None])
                     parts.append((fragments, rows["key"].to_numpy()[text[piece]], places[piece], sizes[piece]))
                     count += len(fragments)
                     if count >= FLUSH:
@@ -159,7 +159,7 @@ def shared_spans(texts: DataFrame) -> DataFrame:
         known = np.array([not x for x in table["fragments"].to_pylist()])
         sent, table = table.filter(pa.array(~known)), table.filter(pa.array(known))
         keys, places, sizes = unpacked(sent, "keys", np.int64), unpacked(sent, "places", np.int32), unpacked(sent, "sizes", np.int32)
-        fragments = unpacked(sent, "fragments", np.uint8).reshape(-1, WIDTH)
+        fragments = unpacked(sent, "fragments", f"V{WIDTH}").view(np.uint8).reshape(-1, WIDTH)
         _, first, group = np.unique(_fragment_hashes(fragments, places, sizes), return_index=True, return_inverse=True)
         least = np.full(len(first), NOBODY)
         np.minimum.at(least, group, keys)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from vaultlens.llm.hashing import (batch_bytes, joined_words, mix, sliding_minimum, text_groups, window_hashes, window_minima,
                                    word_hashes, words_of)
-from vaultlens.llm.repeats import FLUSH, bucket_rows, buckets_of, marked, shared_seeds, unpacked
+from vaultlens.llm.repeats import FLUSH, bucket_rows, buckets_of, marked, packed, packed_table, shared_seeds, unpacked
 from vaultlens.session import materialize
 
 WINDOW = 20
@@ -90,14 +90,13 @@ def _path_ends(texts: DataFrame) -> DataFrame:
         follows = np.append(False, (keys[1:] == keys[:-1]) & (places[1:] == places[:-1] + 1))
         sent = first | (follows & np.append(False, first[:-1]))
         flags = (split + 2 * first).astype(np.uint8)
-        rows = list(bucket_rows(buckets, nodes[sent], keys[sent], places[sent].astype(np.int32), before[sent], after[sent], flags[sent]))
+        rows = list(bucket_rows(buckets, nodes[sent], nodes[sent], keys[sent], places[sent].astype(np.int32), before[sent], after[sent], flags[sent]))
         opens = later & ~(follows & np.append(False, later[:-1]))
         closes = later & ~np.append(follows[1:] & later[1:], False)
         if opens.any():
-            rows.append((int(keys[0] % buckets), b"", keys[opens].tobytes(), places[opens].astype(np.int32).tobytes(),
-                         (places[closes] + WINDOW).astype(np.int32).tobytes(), b"", b""))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 6), strict=True)],
-                                         ["bucket", *columns])
+            rows.append((int(keys[0] % buckets), b"", packed(keys[opens]), packed(places[opens].astype(np.int32)),
+                         packed((places[closes] + WINDOW).astype(np.int32)), b"", b""))
+        yield from packed_table(rows, ["bucket", *columns]).to_batches()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0

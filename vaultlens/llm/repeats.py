@@ -18,9 +18,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from vaultlens.llm.hashing import batch_bytes, text_groups
+from vaultlens.llm.hashing import batch_bytes, mix, text_groups
 
 PACKED = "bucket int, hashes binary, keys binary, places binary"
 #: A task sends what it has gathered after this many entries.
@@ -33,19 +32,39 @@ def buckets_of(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def packed(values: np.ndarray) -> bytes:
+    """An array as compressed bytes, whole numbers by byte planes."""
+    planes = values.view(np.uint8).reshape(len(values), -1).T if values.dtype.kind in "iu" else values
+    raw = planes.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True) if raw else b""
+
+
 def bucket_rows(buckets: int, hashes: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-    """The entries of each bucket: its number and their values as bytes."""
+    """The entries of each bucket: its number and their packed values. Hashes choose the bucket."""
     number = (hashes >> np.uint64(32)) % np.uint64(buckets)
     order = np.argsort(number, kind="stable")
     cuts = np.searchsorted(number[order], np.arange(buckets + 1))
     for bucket in np.flatnonzero(np.diff(cuts)):
         chosen = order[cuts[bucket] : cuts[bucket + 1]]
-        yield (int(bucket), *[column[chosen].tobytes() for column in (hashes, *columns)])
+        yield (int(bucket), *[packed(column[chosen]) for column in columns])
+
+
+def packed_table(rows: list[tuple], names: list[str]) -> pa.Table:
+    """Rows of a bucket number and packed columns."""
+    columns = list(zip(*rows, strict=True)) if rows else [[]] * len(names)
+    return pa.table([pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(columns)], names)
 
 
 def unpacked(table: pa.Table, column: str, kind: type) -> np.ndarray:
     """All entries of a packed column, one after the other."""
-    return np.frombuffer(b"".join(table[column].to_pylist()), dtype=kind)
+    parts = [np.zeros(0, dtype=kind)]
+    for cell in table[column].to_pylist():
+        if cell:
+            size = int.from_bytes(cell[:8], "little")
+            raw = np.frombuffer(pa.decompress(cell[8:], decompressed_size=size, codec="zstd"), dtype=np.uint8)
+            planes = np.dtype(kind).itemsize if np.dtype(kind).kind in "iu" else 0
+            parts.append((np.ascontiguousarray(raw.reshape(planes, -1).T).ravel() if planes else raw).view(kind))
+    return np.concatenate(parts)
 
 
 def by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
@@ -66,16 +85,16 @@ def shared_seeds(documents: DataFrame, seeds: Callable) -> DataFrame:
 
     def flush(parts: list) -> Iterator[pa.RecordBatch]:
         hashes, keys, places = (np.concatenate(column) for column in zip(*parts, strict=True))
-        order = np.argsort(hashes, kind="stable")
-        hashes, keys, places = hashes[order], keys[order], places[order]
-        new = np.append(True, hashes[1:] != hashes[:-1])
-        again = ~new | np.append(~new[1:], False)
-        sent = new.copy()
-        rows = list(bucket_rows(buckets, hashes[sent], keys[sent], np.where(again, NO_PLACE, places)[sent].astype(np.int32)))
+        order = np.argsort(hashes)
+        new = np.append(True, hashes[order][1:] != hashes[order][:-1])
+        sent, again = np.zeros((2, len(hashes)), dtype=bool)
+        sent[order], again[order] = new, ~new | np.append(~new[1:], False)
+        told = np.where(again, NO_PLACE, places)[sent].astype(np.int32)
+        # Within a bucket the lower half of a hash is enough to find candidates.
+        rows = list(bucket_rows(buckets, hashes[sent], hashes[sent].astype(np.uint32), keys[sent], told))
         if again.any():
-            rows.append((int(keys[again][0] % buckets), b"", keys[again].tobytes(), places[again].astype(np.int32).tobytes()))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 3), strict=True)],
-                                         ["bucket", "hashes", "keys", "places"])
+            rows.append((int(keys[again][0] % buckets), b"", packed(keys[again]), packed(places[again].astype(np.int32))))
+        yield from packed_table(rows, ["bucket", "hashes", "keys", "places"]).to_batches()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -97,19 +116,23 @@ def shared_seeds(documents: DataFrame, seeds: Callable) -> DataFrame:
     def match(table: pa.Table) -> pa.Table:
         settled = np.array([not x for x in table["hashes"].to_pylist()])
         known, sent = table.filter(pa.array(settled)), table.filter(pa.array(~settled))
-        hashes, keys, places = unpacked(sent, "hashes", np.uint64), unpacked(sent, "keys", np.int64), unpacked(sent, "places", np.int32)
-        order = np.argsort(hashes, kind="stable")
+        hashes, keys, places = unpacked(sent, "hashes", np.uint32), unpacked(sent, "keys", np.int64), unpacked(sent, "places", np.int32)
+        order = np.argsort(hashes)
         same = hashes[order][1:] == hashes[order][:-1]
         again = np.zeros(len(hashes), dtype=bool)
         again[order[1:][same]] = again[order[:-1][same]] = True
         again &= places != NO_PLACE
-        found, (lists,) = by_key(np.concatenate([keys[again], unpacked(known, "keys", np.int64)]),
-                                 np.concatenate([places[again], unpacked(known, "places", np.int32)]))
+        keys = np.concatenate([keys[again], unpacked(known, "keys", np.int64)])
+        places = np.concatenate([places[again], unpacked(known, "places", np.int32)])
+        return packed_table([(*row[:1], b"", *row[1:]) for row in bucket_rows(buckets, mix(keys.astype(np.uint64)), keys, places)],
+                            ["bucket", "hashes", "keys", "places"])
+
+    def deliver(table: pa.Table) -> pa.Table:
+        found, (lists,) = by_key(unpacked(table, "keys", np.int64), unpacked(table, "places", np.int32))
         return pa.table({"key": pa.array(found, pa.int64()), "places": lists})
 
     return documents.select("key", "text").mapInArrow(gather, PACKED) \
-        .groupBy("bucket").applyInArrow(match, "key long, places array<int>") \
-        .groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
+        .groupBy("bucket").applyInArrow(match, PACKED).groupBy("bucket").applyInArrow(deliver, "key long, places array<int>")
 
 
 def marked(places: pa.Array, firsts: np.ndarray, size: int) -> np.ndarray:
