@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultlens.llm.hashing import batch_bytes, mix, text_groups, window_hashes, window_minima
-from vaultlens.llm.repeats import bucket_rows, buckets_of, by_key, packed, packed_table, shared_seeds, unpacked
+from vaultlens.llm.repeats import bucket_rows, buckets_of, by_address, lists_per_key, packed, packed_table, shared_seeds, unpacked
 
 LENGTH = 50
 SEED = 20
@@ -29,6 +29,8 @@ SPREAD = LENGTH - SEED + 1
 WIDTH = 2 * LENGTH - SEED
 #: A task sends its fragments (of WIDTH bytes each) after this many.
 FLUSH = 400_000
+#: Fragments in one transform, more only if one seed has more.
+TOGETHER = 1_000
 NOBODY = np.iinfo(np.int64).max
 
 
@@ -85,11 +87,15 @@ def _holders(fragments: np.ndarray, valid: np.ndarray, keys: np.ndarray) -> np.n
     seeds = window_hashes(fragments[:, SPREAD - 1 : SPREAD - 1 + SEED].ravel(), SEED)[::SEED]
     _, group, size = np.unique(seeds, return_inverse=True, return_counts=True)
     several = np.flatnonzero(size[group] > 1)
-    if len(several):
-        strings = equal_strings(fragments[several].ravel(), LENGTH).reshape(-1, WIDTH)[:, :SPREAD]
+    several = several[np.argsort(group[several])]
+    # Equal strings have the same seed, so whole groups of a seed can be taken a few at a time.
+    borders = np.flatnonzero(np.append(True, np.diff(group[several]) != 0)) if len(several) else several
+    cuts = borders[np.unique(np.searchsorted(borders, np.arange(0, len(several), TOGETHER)).clip(max=max(0, len(borders) - 1)))]
+    for some in np.split(several, cuts[cuts > 0]) if len(several) else []:
+        strings = equal_strings(fragments[some].ravel(), LENGTH).reshape(-1, WIDTH)[:, :SPREAD]
         least = np.full(int(strings.max()) + 1, NOBODY)
-        np.minimum.at(least, strings.ravel(), own[several].ravel())
-        own[several] = least[strings]
+        np.minimum.at(least, strings.ravel(), own[some].ravel())
+        own[some] = least[strings]
     return own
 
 
@@ -170,12 +176,10 @@ def shared_spans(texts: DataFrame) -> DataFrame:
             found = _runs(keys[piece], places[piece], _valid(places[piece], sizes[piece]) & (holders[group[piece]] < keys[piece, None]))
             spans = [np.append(a, b) for a, b in zip(spans, found, strict=True)]
         spans = [np.append(a, unpacked(table, c, np.int64)) for a, c in zip(spans, columns[1:], strict=True)]
-        distinct, (starts, stops) = by_key(*spans)
-        return pa.table({"key": pa.array(distinct, pa.int64()), "starts": starts, "stops": stops})
+        return by_address(buckets, spans[0], starts=spans[1].astype(np.int32), stops=spans[2].astype(np.int32))
 
-    return texts.mapInArrow(gather, "bucket int, " + ", ".join(f"{c} binary" for c in columns)) \
-        .groupBy("bucket").applyInArrow(settle, "key long, starts array<int>, stops array<int>") \
-        .groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("stops")).alias("stops"))
+    fragments = texts.mapInArrow(gather, "bucket int, " + ", ".join(f"{c} binary" for c in columns))
+    return lists_per_key(fragments.groupBy("bucket").applyInArrow(settle, "bucket int, keys binary, starts binary, stops binary"), "starts", "stops")
 
 
 def _valid(places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -199,9 +203,11 @@ def remove_shared_bytes(documents: DataFrame, key: str = "doc_id", text: str = "
     key, `n_bytes`, `n_removed`, `n_spans` (runs of removed bytes) and `kept`,
     the other bytes. Null texts are empty. Keys are distinct whole numbers.
     """
-    texts = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")) \
-        .repartition(buckets_of(documents), "key")
-    spans = shared_spans(texts.join(shared_seeds(documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), _seeds), "key"))
+    texts = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
+    seeds = shared_seeds(texts, _seeds)
+    # Dealt out by key once; both joins below read the same exchange.
+    texts = texts.repartition(buckets_of(documents), "key")
+    spans = shared_spans(texts.join(seeds, "key"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

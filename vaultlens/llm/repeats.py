@@ -124,15 +124,25 @@ def shared_seeds(documents: DataFrame, seeds: Callable) -> DataFrame:
         again &= places != NO_PLACE
         keys = np.concatenate([keys[again], unpacked(known, "keys", np.int64)])
         places = np.concatenate([places[again], unpacked(known, "places", np.int32)])
-        return packed_table([(*row[:1], b"", *row[1:]) for row in bucket_rows(buckets, mix(keys.astype(np.uint64)), keys, places)],
-                            ["bucket", "hashes", "keys", "places"])
+        return by_address(buckets, keys, places=places)
+
+    return lists_per_key(documents.select("key", "text").mapInArrow(gather, PACKED)
+                         .groupBy("bucket").applyInArrow(match, "bucket int, keys binary, places binary"), "places")
+
+
+def by_address(buckets: int, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """Entries for `lists_per_key`, packed by the bucket of their key."""
+    return packed_table(list(bucket_rows(buckets, mix(keys.astype(np.uint64)), keys, *columns.values())), ["bucket", "keys", *columns])
+
+
+def lists_per_key(entries: DataFrame, *names: str) -> DataFrame:
+    """One row per `key`, with each named column as a list of whole numbers."""
 
     def deliver(table: pa.Table) -> pa.Table:
-        found, (lists,) = by_key(unpacked(table, "keys", np.int64), unpacked(table, "places", np.int32))
-        return pa.table({"key": pa.array(found, pa.int64()), "places": lists})
+        found, lists = by_key(unpacked(table, "keys", np.int64), *[unpacked(table, name, np.int32) for name in names])
+        return pa.table({"key": pa.array(found, pa.int64()), **dict(zip(names, lists, strict=True))})
 
-    return documents.select("key", "text").mapInArrow(gather, PACKED) \
-        .groupBy("bucket").applyInArrow(match, PACKED).groupBy("bucket").applyInArrow(deliver, "key long, places array<int>")
+    return entries.groupBy("bucket").applyInArrow(deliver, "key long, " + ", ".join(f"{name} array<int>" for name in names))
 
 
 def marked(places: pa.Array, firsts: np.ndarray, size: int) -> np.ndarray:
