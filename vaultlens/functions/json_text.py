@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Printable ASCII without the quote and the backslash: needs no escaping.
-_SAFE_TEXT = r'^[ !#-\[\]-~]*$'
+_SAFE_TEXT = r'\A[ !#-\[\]-~]*\z'
 
 # Short escapes JSON defines for control characters.
 _SHORT_ESCAPES = {"\n": "\\n", "\r": "\\r", "\t": "\\t", "\b": "\\b", "\f": "\\f"}
@@ -48,9 +48,11 @@ def json_string_array(cells: Column) -> Column:
 
 
 # A flat JSON member: "key" : value, where value is a string, a number, or a
-# literal. Group 1 is the raw key text, group 2 the raw value token.
-_MEMBER = r'"((?:[^"\\]|\\.)*)"\s*:\s*("(?:[^"\\]|\\.)*"|-?[0-9][0-9.eE+-]*|true|false|null)'
-_NUMBER = r"^-?[0-9][0-9.eE+-]*$"
+# literal. Group 1 is the raw key text, group 2 the raw value token. Possessive
+# quantifiers keep strings of any length off the matcher's stack.
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_MEMBER = rf'"({_STRING_BODY})"\s*:\s*("{_STRING_BODY}"|-?[0-9][0-9.eE+-]*|true|false|null)'
+_NUMBER = r"\A-?[0-9][0-9.eE+-]*\z"
 
 
 def raw_number_tokens(value: Column) -> Column:
@@ -74,3 +76,14 @@ def raw_number(tokens: Column, key: Column) -> Column:
     """
     last = F.try_element_at(F.filter(tokens, lambda p: p["k"] == key), F.lit(-1))["v"]
     return F.when(last.rlike(_NUMBER), last)
+
+
+def single_json_value(text: Column, schema: str) -> Column:
+    """A list holding the one value of type ``schema`` that ``text`` is, else null.
+
+    Wrapping the text in a list makes the parser read it to its end, so text
+    after the value, a second value, single quotes and a bare ``NaN`` fail.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", strict)
+    return F.when(F.size(values) == 1, values)

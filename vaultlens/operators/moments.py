@@ -36,16 +36,16 @@ def pool_moments(parts: DataFrame, keys: list[str], n: str = "n",
     Two aggregation passes: the pooled mean first, then the spread around it
     (stable even when the mean is large next to the spread). Both are
     ordinary grouped aggregates over the parts, never gathering a group into
-    one task.
+    one task. A group whose parts count nothing has a null mean and variance.
     """
     w = F.col(n).cast("double")
     first = [F.min(first_ts).alias("_first")] if first_ts else []
     pooled_mean = parts.groupBy(*keys).agg(
-        *first, F.sum(n).alias("_n"), (F.sum(w * F.col(mean)) / F.sum(w)).alias("_mu"))
+        *first, F.sum(n).alias("_n"), F.try_divide(F.sum(w * F.col(mean)), F.sum(w)).alias("_mu"))
     carried = ["_first"] if first_ts else []
     spread = (parts.select(*keys, n, mean, variance).join(pooled_mean, on=keys)
               .groupBy(*keys, *carried, "_n", "_mu")
-              .agg((F.sum(w * (F.col(variance) + (F.col(mean) - F.col("_mu")) ** 2))
-                    / F.sum(w)).alias("variance")))
+              .agg(F.try_divide(F.sum(w * (F.col(variance) + (F.col(mean) - F.col("_mu")) ** 2)),
+                              F.sum(w)).alias("variance")))
     return spread.select(*keys, *([F.col("_first").alias("first_ts")] if first_ts else []),
                          F.col("_n").alias("n"), F.col("_mu").alias("mean"), "variance")

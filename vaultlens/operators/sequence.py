@@ -22,20 +22,6 @@ from pyspark.sql import functions as F
 CHUNK_SPAN = 1 << 20
 # Quantile chunks for running maxima.
 RUNNING_CHUNKS = 256
-# Chunk tables above this many rows are joined by shuffle, not broadcast.
-BROADCAST_ROWS = 1_000_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on: list[str], rows: int | None = None,
-                how: str = "inner") -> DataFrame:
-    """Join a small side table, broadcasting it only when its row count is
-    known (or counted) to be at most ``BROADCAST_ROWS``; otherwise a shuffle
-    join."""
-    if rows is None:
-        rows = small.count()
-    if rows <= BROADCAST_ROWS:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
 
 
 def positions(df: DataFrame, groups: list[str], order: str, name: str = "position",
@@ -58,7 +44,7 @@ def positions(df: DataFrame, groups: list[str], order: str, name: str = "positio
                             .alias("_before"))
     inside = Window.partitionBy(*keys).orderBy(order, *tiebreak)
     numbered = chunked.withColumn("_in_chunk", F.row_number().over(inside))
-    out = join_small(numbered, offsets, keys)
+    out = numbered.join(offsets, keys)
     return out.withColumn(name, (F.col("_before") + F.col("_in_chunk")).cast("long")).drop(
         "_chunk", "_before", "_in_chunk")
 
@@ -120,6 +106,6 @@ def running_max_before(df: DataFrame, values: dict[str, Column], order: list[str
         Window.unboundedPreceding, -1)
     local = with_values.select("*", *[F.max(f"_v_{n}").over(inside).alias(f"_l_{n}")
                                       for n in names])
-    out = join_small(local, carried, ["_chunk"], rows=n_chunks)
+    out = local.join(carried, ["_chunk"])
     out = out.select("*", *[F.greatest(f"_l_{n}", f"_c_{n}").alias(n) for n in names])
     return out.drop("_chunk", *[f"_{p}_{n}" for p in "vlc" for n in names])

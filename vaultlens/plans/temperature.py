@@ -173,7 +173,7 @@ def rollup_check(messages: DataFrame, days: int = 3, daily_topic: str = "q1_1",
 
     def close(a: str, b: str):
         return F.abs(F.col(a) - F.col(b)) <= F.lit(tolerance) * F.greatest(
-            F.lit(1.0), F.abs(F.col(a)), F.abs(F.col(b)))
+            F.abs(F.col(a)), F.abs(F.col(b)))
 
     agrees = F.coalesce((F.col("pooled_n") == F.col("stored_n"))
                         & close("pooled_mean", "stored_mean")

@@ -45,8 +45,8 @@ SELECT coalesce(p.run, s.run) AS run, coalesce(p.window_start, s.window_start) A
        p.pooled_mean, s.stored_mean, p.pooled_variance, s.stored_variance,
        coalesce(p.pooled_n = s.stored_n
          AND abs(p.pooled_mean - s.stored_mean)
-             <= 0.001 * greatest(1.0, abs(p.pooled_mean), abs(s.stored_mean))
+             <= 0.001 * greatest(abs(p.pooled_mean), abs(s.stored_mean))
          AND abs(p.pooled_variance - s.stored_variance)
-             <= 0.001 * greatest(1.0, abs(p.pooled_variance), abs(s.stored_variance)), false) AS agrees
+             <= 0.001 * greatest(abs(p.pooled_variance), abs(s.stored_variance)), false) AS agrees
 FROM pooled p FULL OUTER JOIN stored s
   ON p.run = s.run AND p.window_start = s.window_start AND p.vault_id = s.vault_id

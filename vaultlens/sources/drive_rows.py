@@ -23,7 +23,7 @@ DRIVE_ROWS_TABLE = "drive_day_rows"
 
 
 # A quoted CSV field, inner quotes doubled.
-_QUOTED_FIELD = r'"([^"]|"")*"'
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def read_drive_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +38,7 @@ def read_drive_csv(spark: SparkSession, path: str) -> DataFrame:
     line breaks, so quoted fields must not contain them.
     """
     lines = spark.read.text(path)
-    parsed = F.from_csv(F.col("value"), RAW_SCHEMA.simpleString(), {"mode": "PERMISSIVE"})
+    parsed = F.from_csv(F.col("value"), RAW_SCHEMA.simpleString(), {"mode": "PERMISSIVE", "escape": '"'})
     fields = F.size(F.split(F.regexp_replace("value", _QUOTED_FIELD, "q"), ","))
     cells = [F.when(F.lit(i) < fields, F.coalesce(parsed[name], F.lit(""))).alias(name)
              for i, name in enumerate(R.RAW_COLUMNS)]

@@ -17,8 +17,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultlens.functions.json_text import raw_number, raw_number_tokens
-from vaultlens.operators.sequence import join_small
+from vaultlens.functions.json_text import raw_number, raw_number_tokens, single_json_value
 
 RESULTS_TABLE = "result_messages"
 METRIC_PREFIX = "m_"
@@ -33,8 +32,7 @@ def read_result_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def is_json_object(value: Column) -> Column:
     """True for a complete JSON object; false for arrays, scalars, null, cut text."""
-    looks_whole = F.trim(value).rlike(r"(?s)^\{.*\}$")
-    return F.coalesce(looks_whole & F.json_object_keys(value).isNotNull(), F.lit(False))
+    return F.get(single_json_value(value, "map<string,string>"), 0).isNotNull()
 
 
 def json_objects(messages: DataFrame) -> DataFrame:
@@ -90,7 +88,7 @@ def export_lines(messages: DataFrame) -> DataFrame:
     """
     objects = json_objects(messages)
     headers = topic_headers(objects)
-    return (join_small(objects, headers, ["topic"])
+    return (objects.join(headers, ["topic"])
             .select("topic", "partition", "offset",
                     object_line(F.col("value"), F.col("header")).alias("line")))
 
@@ -169,7 +167,7 @@ def export_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         fresh = fresh.join(known.select("topic"), "topic", "left_anti")
     fresh.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
     headers = spark.read.parquet(seen).where(F.col("batch") <= batch_id).select("topic", "header")
-    lines = (join_small(objects, headers, ["topic"])
+    lines = (objects.join(headers, ["topic"])
              .select("topic", F.lit(1).alias("_kind"), "partition", "offset",
                      object_line(F.col("value"), F.col("header")).alias("line")))
     head = spark.read.parquet(f"{seen}/batch={batch_id}").select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultlens.functions import records as R
+from vaultlens.functions.json_text import single_json_value
 
 TELEMETRY_TABLE = "telemetry_messages"
 TELEMETRY_TOPIC = "disk-telemetry"
@@ -25,7 +26,7 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-_CELLS = T.ArrayType(T.StringType())
+_CELLS = "array<string>"
 
 
 def read_messages(spark: SparkSession, data_dir: str,
@@ -57,7 +58,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Adds ``reason`` (null when valid) and the seven typed event columns;
     keeps ``partition``, ``offset``, ``msg_ts`` and ``value``.
     """
-    cells = F.from_json(F.col("value"), _CELLS)
+    cells = F.get(single_json_value(F.col("value"), _CELLS), 0)
     cell = R.array_cell(F.col("cells"))
     reason = R.validation_reason(cell, F.col("cells").isNotNull(),
                                  F.size("cells") >= R.MIN_CELLS)

@@ -84,7 +84,11 @@ def publish_batch(rows: DataFrame, batch_id: int, question: str, days: int, run_
 def run_stream_job(spark: SparkSession, question: str, events: DataFrame, run_dir: str,
                    horizons=HORIZONS, available_now: bool = True) -> None:
     """Run (or resume) the question's window queries for every horizon."""
-    started_at = time.time()
+    # A restarted job keeps its first start, so throughput covers the whole run.
+    started = f"{run_dir}/started"
+    if not _exists(spark, f"{started}/_SUCCESS"):
+        spark.createDataFrame([(time.time(),)], "at double").write.mode("overwrite").parquet(started)
+    started_at = spark.read.parquet(started).first()["at"]
     queries = []
     for days in horizons:
         results = SQ.QUESTIONS[question](events, days)

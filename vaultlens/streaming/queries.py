@@ -71,9 +71,9 @@ def stream_failure_ranking(events: DataFrame, days: int, k: int = TOP_K) -> Data
     as its window; the ranking is a second aggregation over the closed
     entries of each window, keeping the best k in a sorted array.
     """
-    rows = (_windowed(events, days, "high_failure_ts")
-            .where((F.col("failure") == 1) | is_end_of_stream("ts"))
-            .withColumn("day", day_of("ts")))
+    # Only failures may advance event time, so they are picked before the watermark.
+    failures = events.where((F.col("failure") == 1) | is_end_of_stream("ts"))
+    rows = _windowed(failures, days, "high_failure_ts").withColumn("day", day_of("ts"))
     entries = rows.groupBy(_window(days).alias("window"), "day", "vault_id").agg(
         F.count(F.lit(1)).alias("failures"), F.min("ts").alias("first_ts"),
         F.sort_array(F.collect_set(F.struct("model", "serial_number"))).alias("disks"))
