@@ -1,7 +1,7 @@
 """Web archives in ZIP packages: written once, read by ranges.
 
-A package is a ZIP file whose members are stored uncompressed: one WARC file
-and an index with the place of each record in it. The reader takes a
+A package is a ZIP file whose members are stored as they are: one WARC file,
+each record compressed by itself, and an index with the place of each record. The reader takes a
 package's size, finds the central directory from the end of the file (also
 the ZIP64 one of large packages), looks up where the members lie, and then
 reads single records by offset and length; nothing is extracted.
@@ -13,6 +13,7 @@ that refer to it.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import struct
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from vaultlens.session import materialize, shared_dir
 
-WARC_MEMBER, INDEX_MEMBER = "archive/data.warc", "indexes/index.cdxj"
+WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 IDENTITY = "urn:x-page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -71,7 +72,7 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
                     package = zipfile.ZipFile(files.open_output_stream(f"{root}/{name}"), "w", zipfile.ZIP_STORED)
                     member, size, index = package.open(WARC_MEMBER, "w", force_zip64=True), 0, []
                 number, uri, payload, original = (batch[c][row].as_py() for c in ("number", "uri", "payload", "original"))
-                record = _record(number, uri, payload, original)
+                record = gzip.compress(_record(number, uri, payload, original), 1, mtime=0)
                 member.write(record)
                 index.append(json.dumps({"id": number, "offset": size, "length": len(record)}))
                 size += len(record)
@@ -148,8 +149,8 @@ def read_packages(packages: DataFrame) -> DataFrame:
                 rows, held = [], 0
                 for line in file.read_at(size, start).splitlines():
                     entry = json.loads(line)
-                    rows.append(_parse(file.read_at(entry["length"], members[WARC_MEMBER][0] + entry["offset"])))
-                    held += entry["length"]
+                    rows.append(_parse(gzip.decompress(file.read_at(entry["length"], members[WARC_MEMBER][0] + entry["offset"]))))
+                    held += len(rows[-1][-1])
                     if held >= 4 << 20:
                         yield _batch(rows)
                         rows, held = [], 0
