@@ -91,6 +91,11 @@ def test_failure_ranking_keeps_ten(spark):
     assert [r.vault_id for r in ranked] == list(range(14, 4, -1))
 
 
+def test_failure_ranking_cuts_counts_before_the_shuffle(spark):
+    ranked = FL.failure_ranking(_events(spark, [(_ts(5), "S1", "M", 1, 1, 1.0, 1.0)]), 1)
+    assert "WindowGroupLimit" in ranked._jdf.queryExecution().executedPlan().toString()
+
+
 HOURS = [("A", 100.0), ("A", 124.0), ("B", 500.0), ("B", 7.0), ("C", 300.0), ("D", None)]
 
 
@@ -220,7 +225,8 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 
 def test_csv_files_read_by_position(spark, scratch_dir):
     from vaultlens.functions.records import RAW_COLUMNS
-    from vaultlens.sources.drive_rows import accepted_events, read_drive_csv, rejected_rows
+    from vaultlens.sources.drive_rows import (accepted_events, ingest_drive_rows, read_drive_csv,
+                                              read_rejects, rejected_rows)
 
     header = ",".join(RAW_COLUMNS)
     full = _cells()
@@ -238,3 +244,6 @@ def test_csv_files_read_by_position(spark, scratch_dir):
     assert events[0].model == "MODEL  WITH BLANKS " or events[1].model == "MODEL  WITH BLANKS "
     assert events[-1].ts == dt.datetime(2023, 4, 2, 10, 11, 12, 123456)
     assert {r.reason for r in rejected_rows(rows).collect()} == {"bad_number"}
+    stored = os.path.join(scratch_dir, "stored")
+    assert ingest_drive_rows(rows, stored).orderBy("ts", "model").collect() == events
+    assert read_rejects(spark, stored).collect() == rejected_rows(rows).collect()

@@ -47,21 +47,33 @@ def rank_order() -> list[Column]:
     return [F.col("failures").desc(), F.col("day").asc(), F.col("vault_id").asc()]
 
 
+def daily_failures(failures: DataFrame) -> DataFrame:
+    """One narrow row per (day, vault_id): its failures and the first one's time."""
+    return failures.groupBy("day", "vault_id").agg(
+        F.count(F.lit(1)).alias("failures"), F.min("ts").alias("first_ts"))
+
+
 def top_k_per_window(entries: DataFrame, k: int = TOP_K,
                      window: tuple[str, ...] = ("window_start",)) -> DataFrame:
     """Keep the k best entries of each window, numbered from 1.
 
-    ``first_ts`` becomes the earliest failure of the whole window, taken
-    before the cut: it is evaluated in the same window operator as the rank,
-    so the entries are computed and shuffled once. A window holds at most one
-    entry per (day, vault), so its partition is bounded by days x vaults,
-    never by the number of events.
+    Only counts are ranked, so each task cuts its entries to k per window
+    before the shuffle. ``first_ts`` becomes the earliest failure of the
+    whole window, entries below the cut included.
     """
-    spec = Window.partitionBy(*window)
-    ranked = (entries
-              .withColumn("rank", F.row_number().over(spec.orderBy(*rank_order())))
-              .withColumn("window_first_ts", F.min("first_ts").over(spec))
+    best = Window.partitionBy(*window).orderBy(*rank_order())
+    ranked = (entries.select(*window, "day", "vault_id", "failures",
+                             F.row_number().over(best).alias("rank"))
               .where(F.col("rank") <= k))
-    return ranked.select(*window, F.col("rank").cast("int").alias("rank"), "day",
-                         "vault_id", "failures", "detail",
-                         F.col("window_first_ts").alias("first_ts"))
+    return ranked.join(entries.groupBy(*window).agg(F.min("first_ts").alias("first_ts")),
+                       list(window))
+
+
+def with_detail(ranked: DataFrame, failures: DataFrame) -> DataFrame:
+    """Add the failed disks' text to ranked entries; other entries' disks are never gathered."""
+    entry = ["day", "vault_id"]
+    disks = (failures.join(ranked.select(*entry).distinct(), entry, "left_semi")
+             .groupBy(*entry).agg(disk_set().alias("disk_list")))
+    return (ranked.join(disks, entry)
+            .withColumn("detail", detail_text(F.col("failures"), F.col("disk_list")))
+            .drop("disk_list"))

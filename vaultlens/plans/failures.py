@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultlens.functions.windows import day_of, day_start, window_start
-from vaultlens.operators.topk import TOP_K, failure_entries, top_k_per_window
+from vaultlens.operators.topk import (TOP_K, daily_failures, failure_entries,
+                                      top_k_per_window, with_detail)
+from vaultlens.session import materialize
 
 RANKING_COLUMNS = ["window_start", "rank", "day", "vault_id", "failures", "detail",
                    "first_ts"]
@@ -33,22 +35,23 @@ def daily_vault_failures(events: DataFrame) -> DataFrame:
 def failure_ranking(events: DataFrame, days: int, offset_days: int = 0,
                     k: int = TOP_K) -> DataFrame:
     """The k worst vault-days of each ``days``-long window."""
-    entries = failure_entries(failure_events(events)).withColumn(
+    # Failures are few: stored once, they serve the ranking and the disks' text.
+    failures = materialize(failure_events(events))
+    entries = daily_failures(failures).withColumn(
         "window_start", window_start(day_start("day"), days, offset_days))
-    return top_k_per_window(entries, k).select(*RANKING_COLUMNS)
+    return with_detail(top_k_per_window(entries, k), failures).select(*RANKING_COLUMNS)
 
 
 def failure_ranking_horizons(events: DataFrame, horizons=(1, 3, 23),
                              k: int = TOP_K) -> DataFrame:
-    """All horizons from one set of daily entries (computed once)."""
-    entries = failure_entries(failure_events(events))
-    tagged = entries.select(
-        "*", F.explode(F.array(*[F.struct(F.lit(h).alias("horizon_days"),
-                                          window_start(day_start("day"), h).alias("ws"))
-                                 for h in horizons])).alias("_w"))
-    tagged = (tagged.withColumn("horizon_days", F.col("_w.horizon_days"))
-              .withColumn("window_start", F.col("_w.ws")).drop("_w"))
-    return top_k_per_window(tagged, k, window=("horizon_days", "window_start"))
+    """All horizons from one set of stored failures."""
+    failures = materialize(failure_events(events))
+    windows = F.array(*[F.struct(F.lit(h).alias("horizon_days"),
+                                 window_start(day_start("day"), h).alias("window_start"))
+                        for h in horizons])
+    entries = daily_failures(failures).select("*", F.inline(windows))
+    ranked = top_k_per_window(entries, k, window=("horizon_days", "window_start"))
+    return with_detail(ranked, failures).select("horizon_days", *RANKING_COLUMNS)
 
 
 def failed_disk_records(events: DataFrame) -> DataFrame:

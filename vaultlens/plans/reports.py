@@ -1,8 +1,8 @@
 """Batch report jobs: all three horizons of a question from one read of the rows.
 
-Each job reads the daily CSV rows once, validates them (rejected rows go to
-a ``rejects`` folder with their raw cells and reason), computes the 1-, 3-
-and 23-day results in one aggregation keyed by horizon, stores them once as
+Each job reads the daily CSV rows once, validates them (the temperature job
+also writes a ``rejects`` folder with raw cells and reasons), computes the 1-, 3- and
+23-day results in one aggregation keyed by horizon, stores them once as
 Parquet (``results``), and writes the published CSV files from that table,
 one folder per horizon (``q1_1``, ``q1_3``, ``q1_all`` and so on). Rerunning
 overwrites. :func:`publish_results` renders every result row of the three
@@ -27,13 +27,6 @@ from vaultlens.sources import drive_rows as D
 CSV_OPTIONS = {"header": "true", "emptyValue": "", "escape": '"', "nullValue": ""}
 
 
-def _events_and_rejects(spark: SparkSession, rows_path: str, out_dir: str | None) -> DataFrame:
-    rows = spark.read.parquet(rows_path)
-    if out_dir:
-        D.rejected_rows(rows).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    return D.accepted_events(rows)
-
-
 def _store(result: DataFrame, out_dir: str | None) -> DataFrame:
     """Write the result once and read it back, so each CSV folder reuses it."""
     if not out_dir:
@@ -49,7 +42,12 @@ def _write_csv(frame: DataFrame, path: str) -> None:
 def temperature_report(spark: SparkSession, rows_path: str, out_dir: str | None = None,
                        horizons=HORIZONS) -> DataFrame:
     """Temperature statistics at every horizon; optionally the q1_* CSV folders."""
-    events = _events_and_rejects(spark, rows_path, out_dir)
+    rows = spark.read.parquet(rows_path)
+    if out_dir:
+        events = D.ingest_drive_rows(rows, f"{out_dir}/rows")
+        D.read_rejects(spark, f"{out_dir}/rows").write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    else:
+        events = D.accepted_events(rows)
     result = _store(TP.vault_temperature_horizons(events, horizons), out_dir)
     if out_dir:
         for days in horizons:
@@ -61,7 +59,7 @@ def temperature_report(spark: SparkSession, rows_path: str, out_dir: str | None
 def failure_report(spark: SparkSession, rows_path: str, out_dir: str | None = None,
                    horizons=HORIZONS) -> DataFrame:
     """Failure rankings at every horizon; optionally the wide q2_* CSV folders."""
-    events = _events_and_rejects(spark, rows_path, out_dir)
+    events = D.accepted_events(spark.read.parquet(rows_path))
     result = _store(FL.failure_ranking_horizons(events, horizons), out_dir)
     if out_dir:
         wide = PB.q2_wide(result, group=("horizon_days", "window_start"))
@@ -74,7 +72,7 @@ def failure_report(spark: SparkSession, rows_path: str, out_dir: str | None = No
 def power_on_report(spark: SparkSession, rows_path: str, out_dir: str | None = None,
                     horizons=HORIZONS, quantiles: str = "approx") -> DataFrame:
     """Power-on-hours summaries at every horizon; optionally the q3_* CSV folders."""
-    events = _events_and_rejects(spark, rows_path, out_dir)
+    events = D.accepted_events(spark.read.parquet(rows_path))
     result = _store(P.vault_power_on_hours_horizons(events, horizons, quantiles=quantiles),
                     out_dir)
     if out_dir:

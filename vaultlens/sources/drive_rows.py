@@ -109,22 +109,43 @@ EVENTS_SCHEMA = T.StructType([
 ])
 
 
+REJECTS_SCHEMA = T.StructType([T.StructField(n, T.StringType())
+                               for n in [*R.RAW_COLUMNS, "reason"]])
+STORED_SCHEMA = T.StructType([*EVENTS_SCHEMA, T.StructField("rejected_row", REJECTS_SCHEMA),
+                              T.StructField("rejected", T.BooleanType())])
+
+
 def ingest_drive_rows(rows: DataFrame, out_dir: str) -> DataFrame:
-    """Write the typed events (partitioned by day) and the rejects, then read them.
+    """Write typed events and rejected rows in one pass; returns the events.
 
-    Both tables are overwritten, so rerunning on the same input leaves them
-    unchanged. Rows are not shuffled by day: each task writes the days it
-    holds, and queries prune days through the partition folders.
+    The table is partitioned by ``rejected`` and ``day`` and overwritten, so
+    rerunning on the same input leaves it unchanged. Rows are not shuffled by
+    day: each task writes the days it holds, and queries prune days through
+    the partition folders.
     """
-    spark = rows.sparkSession
-    accepted_events(rows).write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/events")
-    rejected_rows(rows).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    return read_events(spark, f"{out_dir}/events")
+    cells = _cells(rows)
+    dated = classify_rows(rows).where("has_date")
+    rejected = F.col("reason").isNotNull()
+    typed = dated.select(
+        *R.typed_fields(lambda i: cells[i]), rejected.alias("rejected"),
+        F.when(rejected, F.struct(*[F.col(f"`{n}`") for n in R.RAW_COLUMNS], "reason"))
+        .alias("rejected_row"))
+    day = F.when(~F.col("rejected"), day_of("ts"))
+    (typed.withColumn("day", day).write.mode("overwrite")
+     .partitionBy("rejected", "day").parquet(out_dir))
+    return read_events(rows.sparkSession, out_dir)
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """A stored events table written by :func:`ingest_drive_rows`."""
-    return spark.read.schema(EVENTS_SCHEMA).parquet(path).select(*EVENTS_SCHEMA.names)
+    """The events of a table written by :func:`ingest_drive_rows`."""
+    stored = spark.read.schema(STORED_SCHEMA).parquet(path)
+    return stored.where("NOT rejected").select(*EVENTS_SCHEMA.names)
+
+
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected rows of such a table: raw cells plus reason."""
+    return (spark.read.schema(STORED_SCHEMA).parquet(path).where("rejected")
+            .select("rejected_row.*"))
 
 
 def drive_events(spark: SparkSession, data_dir: str) -> DataFrame:
