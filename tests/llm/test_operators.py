@@ -97,6 +97,9 @@ def test_personal_data_spans_and_redaction(spark):
     spans = ["email:2:9", "ip:0:7,phone:20:37,card:39:55", "", "", ""]
     assert [got[i]["spans"] for i in range(5)] == spans
     assert [got[i]["base_sha256"] for i in range(5)] == [hashlib.sha256(s.encode()).hexdigest() for s in spans]
+    again = spark.createDataFrame([(1, "to a@b.com"), (1, "to a@b.com"), (1, "c@d.org"), (None, "at 1.2.3.4")], "doc_id long, text string")
+    assert sorted(r["spans"] for r in pii.report_personal_data(again).collect()) == ["email:0:7", "email:3:10", "email:3:10", "ip:3:10"]
+    assert sorted(r["text"] for r in pii.redact(again).collect()) == ["[email]", "at [ip]", "to [email]", "to [email]"]
     clean = {r["doc_id"]: r["text"] for r in pii.redact(_frame(spark, texts)).collect()}
     assert [clean[i] for i in range(4)] == ["é [email]@c.de x", "[ip].5 256.1.1.1 [phone], [card]", None, "nothing 12"]
 

@@ -65,14 +65,19 @@ def _confirmed(kind: Column, found: Column) -> Column:
         .when(kind == "phone", count.between(10, 15)).otherwise(True)
 
 
+def _identity(key: Column, text: Column) -> Column:
+    """A row's key with its text's hash: rows that repeat a key, or have none, stay apart."""
+    return F.struct(key.alias("id"), F.xxhash64(text).alias("text"))
+
+
 def candidates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every match of every generator: `key`, `kind`, `base`, `found`, `start`, `end`, `before`, `after`.
 
-    Offsets are code points, `end` exclusive. `base` tells a confirmed strict
+    `key` is a struct of the document's key and its text's hash. Offsets are code points, `end` exclusive. `base` tells a confirmed strict
     match (true) from a wide candidate (false); strict matches that fail their
     check are left out. `before` and `after` are up to 12 neighbouring characters.
     """
-    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]|[(\\[]at[)\\]]"))
+    texts = documents.select(_identity(F.col(key), F.col(text)).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]|[(\\[]at[)\\]]"))
     entries = []
     for strict, patterns in ((True, BASE), (False, WIDE)):
         for kind, pattern in patterns.items():
@@ -86,6 +91,8 @@ def candidates(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = each.select("key", "kind", "strict", "number", "found", (F.length(gap)).alias("gap"),
                        F.right(gap, F.lit(12)).alias("before"), F.left(following, F.lit(12)).alias("after"))
     order = Window.partitionBy("key", "kind", "strict").orderBy("number")
+    # A repeated row brings each of its matches again.
+    rows = rows.withColumn("last", F.lag("number").over(order)).where("last IS NULL OR last < number")
     end = F.sum(F.col("gap") + F.length("found")).over(order)
     return rows.select("key", "kind", "strict", "found", "before", "after", end.alias("end")) \
         .where(~F.col("strict") | _confirmed(F.col("kind"), F.col("found"))) \
@@ -158,7 +165,8 @@ def report_personal_data(documents: DataFrame, key: str = "doc_id", text: str =
     """One row per document: its key, counts of strict spans per kind, their digest and all spans.
 
     A null or empty text has no spans. `spans` lists `kind:start:end`;
-    `base_sha256` is the digest of the same list of strict spans only.
+    `base_sha256` is the digest of the same list of strict spans only. Rows that
+    repeat, or share a key, are each judged by their own text.
     """
     spans = find_spans(documents, key, text)
     order = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
@@ -167,8 +175,8 @@ def report_personal_data(documents: DataFrame, key: str = "doc_id", text: str =
     found = spans.groupBy("key").agg(*counts, _joined(F.collect_list(F.when(F.col("base"), span))).alias("base_spans"),
                                      _joined(F.collect_list(span)).alias("spans"))
     none = F.lit("")
-    return documents.select(F.col(key).alias("key")).join(found, "key", "left").select(
-        F.col("key").alias(key), *[F.coalesce(f"n_{k}", F.lit(0).cast("long")).alias(f"n_{k}") for k in KINDS],
+    return documents.select(F.col(key).alias("own"), _identity(F.col(key), F.col(text)).alias("key")).join(found, "key", "left").select(
+        F.col("own").alias(key), *[F.coalesce(f"n_{k}", F.lit(0).cast("long")).alias(f"n_{k}") for k in KINDS],
         F.sha2(F.coalesce("base_spans", none).cast("binary"), 256).alias("base_sha256"), F.coalesce("spans", none).alias("spans"))
 
 
@@ -184,7 +192,7 @@ def redact(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         .withColumn("run", F.sum("opens").over(near.rowsBetween(Window.unboundedPreceding, 0)))
     cuts = runs.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("kind", "start").alias("kind")) \
         .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("_cuts")).withColumnRenamed("key", "_key")
-    joined = documents.join(cuts, documents[key] == F.col("_key"), "left")
+    joined = documents.join(cuts, _identity(documents[key], documents[text]) == F.col("_key"), "left")
     whole = documents[text]
     last = lambda i: F.coalesce(F.get("_cuts", i - 1)["end"], F.lit(0)).cast("int")
     kept = F.transform("_cuts", lambda s, i: F.concat(F.substring(whole, last(i) + 1, s["start"].cast("int") - last(i)), F.lit("["), s["kind"], F.lit("]")))
