@@ -155,6 +155,16 @@ def test_neighbours_reach_most_of_brute_force(spark):
     assert all(r["score"] == pytest.approx(scores[r["query_id"], r["vec_id"]]) for r in got)
 
 
+def test_equal_vectors_are_each_others_neighbours_by_key(spark):
+    rows = [(i, [1.0, 0.0]) for i in range(60)] + [(60, [0.5, 0.5]), (61, [0.0, -1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, table.where("vec_id IN (2, 50, 60)").select("vec_id"), most=5).collect()
+    found = {q: [r["vec_id"] for r in sorted(got) if r["query_id"] == q] for q in (2, 50, 60)}
+    assert found == {2: [0, 1, 3, 4, 5], 50: [0, 1, 2, 3, 4], 60: [0, 1, 2, 3, 4]}
+    alone = table.where("vec_id = 60")
+    assert neighbours.nearest(alone, alone.select("vec_id")).count() == 0
+
+
 @pytest.mark.parametrize("run", [
     repeated_passages.remove_repeated_passages, repeated_bytes.remove_shared_bytes, simhash.near_duplicates, pii.report_personal_data,
     pii.redact, mixing.balanced_mix, lambda d: language_id.identify_languages(d, language_id.train_language_model(d))])

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultlens.session import materialize
@@ -208,6 +208,17 @@ def _walk(graph: DataFrame, codes: DataFrame, queries: DataFrame, breadth: int,
         seen = _best(state.select("id", "ids", "scores").union(front.select("query", "query_code", "near").mapInArrow(score, LISTS)), breadth)
 
 
+def _distinct_vectors(vectors: DataFrame, most: int) -> DataFrame:
+    """One row per different vector: `vector`, its smallest `id` and the `most` smallest `members`.
+
+    Ids are cut before they are shuffled, so a vector that very many rows
+    hold is never gathered.
+    """
+    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= most) \
+        .groupBy("vector").agg(F.min("id").alias("id"), F.sort_array(F.collect_set("id")).alias("members"))
+
+
 def nearest(table: DataFrame, queries: DataFrame, most: int = 20, breadth: int = 200, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The `most` nearest vectors found for each query, by largest inner product.
 
@@ -215,24 +226,37 @@ def nearest(table: DataFrame, queries: DataFrame, most: int = 20, breadth: int =
     not its own neighbour. Returns `query_id`, `rank` from 1, the key and
     `score`, the inner product of the original vectors in double precision;
     equal scores go by smaller key. See `usable_vectors` for what takes part.
+
+    The graph links different vectors; rows with equal vectors share a place
+    in it, and a search, and are told apart only in the result.
     """
     vectors = materialize(usable_vectors(table, key, vector))
-    codes = materialize(_encoded(vectors))
-    asked = queries.select(F.col(key).cast("long").alias("id")).distinct().join(vectors.select("id"), "id", "left_semi")
-    graph = neighbour_graph(codes)
-    found = _walk(graph, codes, asked, max(breadth, 2 * most), 100)
+    # One more than asked for, as a query itself may be among them.
+    places = materialize(_distinct_vectors(vectors, most + 1))
+    asked = queries.select(F.col(key).cast("long").alias("query_id")).distinct()
+    asked = materialize(asked.join(vectors.withColumnRenamed("id", "query_id"), "query_id")
+                        .join(places.select("vector", F.col("id").alias("query")), "vector").select("query_id", "query"))
+    codes = materialize(_encoded(places.select("id", "vector")))
+    starts = asked.select(F.col("query").alias("id")).distinct()
+    found = _walk(neighbour_graph(codes), codes, starts, max(breadth, 2 * most), 100)
+    # A vector without neighbours in the graph still has its own copies.
     pairs = found.select(F.col("id").alias("query"), F.explode("ids").alias("id")).where("query != id") \
-        .join(vectors, "id").join(vectors.select(F.col("id").alias("query"), F.col("vector").alias("query_vector")), "query")
+        .union(starts.select(F.col("id").alias("query"), "id")) \
+        .join(places, "id").join(places.select(F.col("id").alias("query"), F.col("vector").alias("query_vector")), "query")
 
     def rank(table: pa.Table) -> pa.Table:
         rows = table.combine_chunks()
         left, right = (np.stack(rows[c].to_numpy()) for c in ("vector", "query_vector"))
-        scores, ids = np.einsum("ij,ij->i", left, right), rows["id"].to_numpy()
-        order = np.lexsort((ids, -scores))[:most]
-        return pa.table({"query_id": rows["query"].to_numpy()[order], "rank": pa.array(np.arange(1, len(order) + 1), pa.int32()),
-                         key: ids[order], "score": scores[order]})
-
-    return pairs.groupBy("query").applyInArrow(rank, f"query_id long, rank int, `{key}` long, score double")
+        members = rows["members"].to_numpy()
+        scores, ids = np.repeat(np.einsum("ij,ij->i", left, right), [len(m) for m in members]), np.concatenate(members)
+        order = np.lexsort((ids, -scores))[: most + 1]
+        near = pa.StructArray.from_arrays([pa.array(ids[order]), pa.array(scores[order])], ["id", "score"])
+        return pa.table({"query": rows["query"][:1], "near": pa.ListArray.from_arrays(pa.array([0, len(near)], pa.int32()), near)})
+
+    best = pairs.groupBy("query").applyInArrow(rank, "query long, near array<struct<id: long, score: double>>")
+    others = F.slice(F.filter("near", lambda n: n["id"] != F.col("query_id")), 1, most)
+    return asked.join(best, "query").select("query_id", F.posexplode(others).alias("place", "near")) \
+        .select("query_id", (F.col("place") + 1).cast("int").alias("rank"), F.col("near.id").alias(key), "near.score")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
