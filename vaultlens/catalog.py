@@ -37,8 +37,8 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ingest ---------------------------------------------------------------
 
 def ingest_drive_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed disk events from the CSV rows, written partitioned by day with a
-    rejects table beside them under a fresh shared folder; returns the events."""
+    """Typed disk events from the CSV rows, written partitioned by day in one
+    table with the rejected rows under a fresh shared folder; returns the events."""
     use_utc(spark)
     rows = D.read_drive_rows(spark, data_dir)
     return D.ingest_drive_rows(rows, shared_dir(spark, "drive-events"))
