@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from vaultlens.functions.windows import WHOLE_SPAN_DAYS, WHOLE_SPAN_OFFSET_DAYS
 from vaultlens.operators import lateness as LT
+from vaultlens.plans import corrections as CR
 from vaultlens.plans import failures as FL
 from vaultlens.plans import health as H
 from vaultlens.plans import metrics as MT
 from vaultlens.plans import reports as RJ
 from vaultlens.plans import power_on as P
+from vaultlens.plans import risk as RK
+from vaultlens.plans import run_audit as RA
 from vaultlens.plans import temperature as TP
 from vaultlens.session import materialize, shared_dir, use_utc
 from vaultlens.sinks import published as PB
@@ -338,6 +341,32 @@ def sensor_glitch_readings(spark, data_dir):
     return H.sensor_glitch_readings(_events(spark, data_dir))
 
 
+# --- failure risk, audits and corrections -----------------------------------
+
+def smart_failure_signals(spark, data_dir):
+    """Per S.M.A.R.T. attribute: how well its value tells failed disks from healthy ones."""
+    use_utc(spark)
+    return RK.smart_failure_signals(D.read_drive_rows(spark, data_dir))
+
+
+def failure_hazard_by_age(spark, data_dir):
+    """Cumulative hazard and survival of the fleet over power-on hours."""
+    return RK.failure_hazard_by_age(_events(spark, data_dir))
+
+
+def run_result_audit(spark, data_dir):
+    """Finished runs' 3- and 23-day results against their own daily results."""
+    use_utc(spark)
+    return RA.run_result_audit(TM.read_messages(spark, data_dir, "archived_results"))
+
+
+def late_reading_corrections(spark, data_dir):
+    """Streamed temperature results that late messages would have changed, restated."""
+    use_utc(spark)
+    decoded = TM.decode_messages(TM.read_messages(spark, data_dir))
+    return CR.late_reading_corrections(decoded.where(F.col("reason").isNull()))
+
+
 # Every named batch query, by name.
 QUERIES = {
     name: fn for name, fn in globals().items()

@@ -109,3 +109,27 @@ def running_max_before(df: DataFrame, values: dict[str, Column], order: list[str
     out = local.join(carried, ["_chunk"])
     out = out.select("*", *[F.greatest(f"_l_{n}", f"_c_{n}").alias(n) for n in names])
     return out.drop("_chunk", *[f"_{p}_{n}" for p in "vlc" for n in names])
+
+
+def running_sums(df: DataFrame, group: str, key: str, values: list[str], chunks: int = 64) -> DataFrame:
+    """Add ``<value>_upto``: each value's sum over the rows of ``group`` with a
+    key at most this row's.
+
+    ``(group, key)`` must be unique. Each group's keys are cut into quantile
+    ranges that are summed apart, so no task sorts a whole group. Groups must
+    be few, such as a fixed list of columns: the cut points and the totals of
+    the ranges, ``chunks`` numbers a group, are broadcast.
+    """
+    cuts = [i / chunks for i in range(1, chunks)]
+    bounds = df.groupBy(group).agg(F.percentile_approx(key, cuts, 10_000).alias("_bounds"))
+    above = F.size(F.filter("_bounds", lambda bound: bound <= F.col(key)))
+    chunked = (df.join(F.broadcast(bounds), group)
+               .withColumn("_chunk", F.coalesce(above, F.lit(0))).drop("_bounds"))
+    totals = chunked.groupBy(group, "_chunk").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(group, "_chunk", *[F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0))
+                                               .alias(f"_c_{v}") for v in values])
+    inside = Window.partitionBy(group, "_chunk").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    summed = chunked.select("*", *[F.sum(v).over(inside).alias(f"_s_{v}") for v in values])
+    return summed.join(F.broadcast(carried), [group, "_chunk"]).select(
+        *df.columns, *[(F.col(f"_s_{v}") + F.col(f"_c_{v}")).alias(f"{v}_upto") for v in values])

@@ -129,12 +129,6 @@ def write_topic_lines(lines: DataFrame, headers: DataFrame, out_dir: str,
      .write.mode("overwrite").partitionBy("topic").text(out_dir))
 
 
-def count_skipped(messages: DataFrame) -> DataFrame:
-    """Per topic, how many messages were skipped as not JSON objects."""
-    skipped = messages.where(~is_json_object(F.col("value")))
-    return skipped.groupBy("topic").agg(F.count(F.lit(1)).alias("skipped"))
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -146,18 +140,21 @@ def export_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
     Topics seen for the first time get their header from this batch's first
     object and a header line; known topics reuse the stored header. Lines go
-    to ``<out_dir>/<topic>/batch=<id>``, header first, then by offset; the
-    batch's ``progress`` row is written last, so a restart resumes after the
-    last finished batch.
+    to ``<out_dir>/_lines/batch=<id>/_topic=<topic>``, header first, then by
+    offset, and messages that are not JSON objects to ``_skipped``; the batch's
+    progress is written last, so a restart resumes after the last finished
+    batch.
     """
     spark = batch.sparkSession
     done = f"{out_dir}/_progress/batch={batch_id}"
     if _exists(spark, f"{done}/_SUCCESS"):
         return
-    skipped = count_skipped(batch)
-    for row in skipped.collect():
-        log.warning("skipped %d messages of topic %s that are not JSON objects",
-                    row["skipped"], row["topic"])
+    is_object = is_json_object(F.col("value"))
+    (batch.where(~is_object).select("topic", "partition", "offset", "value")
+     .write.mode("overwrite").parquet(f"{out_dir}/_skipped/batch={batch_id}"))
+    progress = batch.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(is_object).alias("written"),
+        (F.max("offset") + 1).alias("next_offset"))
     objects = json_objects(batch)
     seen = f"{out_dir}/_headers"
     known = (spark.read.parquet(seen).where(F.col("batch") < batch_id)
@@ -179,7 +176,10 @@ def export_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
      .sortWithinPartitions("topic", "_kind", "partition", "offset")
      .select(F.col("topic").alias("_topic"), "line")
      .write.mode("overwrite").partitionBy("_topic").text(f"{out_dir}/_lines/batch={batch_id}"))
-    spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(done)
+    progress.write.mode("overwrite").parquet(done)
+    for row in spark.read.parquet(done).where("written < messages").collect():
+        log.warning("skipped %d messages of topic %s that are not JSON objects, kept under %s/_skipped",
+                    row["messages"] - row["written"], row["topic"], out_dir)
 
 
 def start_export(messages: DataFrame, out_dir: str, checkpoint: str,
@@ -200,3 +200,16 @@ def exported_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every exported line with its topic and batch (header lines included)."""
     text = spark.read.text(f"{out_dir}/_lines")
     return text.select(F.col("_topic").alias("topic"), "batch", F.col("value").alias("line"))
+
+
+def export_progress(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per topic and partition: messages dealt with so far, lines written,
+    messages skipped, the next offset, and the header line of the topic's file
+    (null if it has no line)."""
+    done = spark.read.parquet(f"{out_dir}/_progress").groupBy("topic", "partition").agg(
+        F.sum("messages").alias("messages"), F.sum("written").alias("written"),
+        F.max("next_offset").alias("next_offset"))
+    headers = spark.read.parquet(f"{out_dir}/_headers").select("topic", csv_line(F.col("header")).alias("header"))
+    return done.join(headers, "topic", "left").select(
+        "topic", "partition", "messages", "written", (F.col("messages") - F.col("written")).alias("skipped"),
+        "next_offset", "header")
