@@ -143,6 +143,14 @@ def test_url_parts_rules_and_segments(spark):
     assert url_filter.segment("spamfarm", {"spam": 5, "farm": 5, "the": 9}, 19) == ["spam", "farm"]
 
 
+def test_registered_names_are_judged(spark):
+    """The hosts are made up."""
+    unwanted = ["http://cheapcasino.com/", "https://www.cheapcasino.co.uk/", "http://cheapcasino.de:80/", "http://m.cheapcasino.com./"]
+    others = ["http://www.goodnews.com/", "https://goodnews.co.uk/", "http://goodnews.de/", "http://m.goodnews.info/"]
+    pages = spark.createDataFrame([(i, u, "cheap casino and good news") for i, u in enumerate(unwanted + others)], "page_id long, url string, html string")
+    assert [r["verdict"] for r in sorted(url_filter.judge_urls(pages, rules=[("allow", "rule.example", "/")]).collect())] == ["block"] * 4 + ["allow"] * 4
+
+
 def test_neighbours_reach_most_of_brute_force(spark):
     random_vectors = np.random.default_rng(6).normal(size=(1500, 16))
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(random_vectors)] + [(2000, None), (2020, [0.0] * 16), (2040, [math.nan] * 16), (2060, [1.0])]

@@ -24,6 +24,8 @@ UNWANTED = ("ads", "adult", "bet", "casino", "farm", "spam", "track", "xxx")
 #: Most frequent words that the segmenter knows; every task holds them.
 VOCABULARY = 50_000
 LONGEST_WORD = 24
+#: The public end of a host, with any port: its last label, or two as in `co.uk`.
+SUFFIX = r"\.(?:(?:ac|co|com|edu|go|gob|gov|gv|ltd|me|mil|ne|net|nom|or|org|plc|sch)\.[a-z]{2}|[^.:]++)\.?(?::[0-9]*+)?\z"
 
 
 def host_of(url: Column) -> Column:
@@ -76,7 +78,7 @@ def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
 
 
 def url_words(host: Column, path: Column, counts: dict[str, int]) -> Column:
-    """Words of the host's own names (its last two labels left out) and of the path."""
+    """Words of the host's own names (all but its `SUFFIX`) and of the path."""
     total = sum(counts.values()) or 1
 
     @F.arrow_udf("array<string>")
@@ -84,9 +86,7 @@ def url_words(host: Column, path: Column, counts: dict[str, int]) -> Column:
         known = lru_cache(100_000)(lambda name: segment(name, counts, total))
         return pa.array([[w for name in names_ for w in known(name)] for names_ in names.to_pylist()], pa.list_(pa.string()))
 
-    labels = F.split(host, r"\.")
-    own = F.array_join(F.slice(labels, 1, F.greatest(F.size(labels) - 2, F.lit(0))), " ")
-    named = split_names(F.regexp_extract_all(own, F.lit("[a-z]+"), F.lit(0)))
+    named = split_names(F.regexp_extract_all(F.regexp_replace(host, SUFFIX, ""), F.lit("[a-z]+"), F.lit(0)))
     return F.concat(named, F.transform(F.regexp_extract_all(F.lower(path), F.lit("[a-z]+"), F.lit(0)), lambda w: F.concat(F.lit("/"), w)))
 
 
