@@ -151,6 +151,18 @@ def test_registered_names_are_judged(spark):
     assert [r["verdict"] for r in sorted(url_filter.judge_urls(pages, rules=[("allow", "rule.example", "/")]).collect())] == ["block"] * 4 + ["allow"] * 4
 
 
+def test_rare_words_of_a_large_vocabulary_stay_whole(spark):
+    """Invented words fill the vocabulary; each occurs more often than `quillwort`."""
+    letters = "bcdfghjklm"
+    common = " ".join("".join(letters[int(d)] for d in f"{n:05}") for n in range(60_000))
+    pages = spark.createDataFrame([(common,), (common,), ("quill wort quill wort quill wort quillwort farm farm farm farm",)], "html string")
+    hosts = spark.createDataFrame([("www.quillwortfarm.com",), ("quillwort.co.uk",), ("",)], "host string")
+    counts = url_filter.word_counts(pages)
+    assert counts.where("word = 'farm'").first()["count"] == 4 and counts.count() == 60_004
+    got = {r["host"]: r["named"] for r in url_filter.host_words(hosts, counts).collect()}
+    assert got["www.quillwortfarm.com"][-2:] == ["quillwort", "farm"] and got["quillwort.co.uk"] == ["quillwort"] and got[""] == []
+
+
 def test_neighbours_reach_most_of_brute_force(spark):
     random_vectors = np.random.default_rng(6).normal(size=(1500, 16))
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(random_vectors)] + [(2000, None), (2020, [0.0] * 16), (2040, [math.nan] * 16), (2060, [1.0])]

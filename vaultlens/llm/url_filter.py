@@ -9,7 +9,6 @@ whose host holds one of a few words that mark unwanted sites.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +20,8 @@ from vaultlens.session import materialize
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 #: Words that mark unwanted hosts.
 UNWANTED = ("ads", "adult", "bet", "casino", "farm", "spam", "track", "xxx")
-#: Most frequent words that the segmenter knows; every task holds them.
-VOCABULARY = 50_000
+#: Share of all words that each of these has at least when names are split.
+LEAST_SHARE = 1e-5
 LONGEST_WORD = 24
 #: The public end of a host, with any port: its last label, or two as in `co.uk`.
 SUFFIX = r"\.(?:(?:ac|co|com|edu|go|gob|gov|gv|ltd|me|mil|ne|net|nom|or|org|plc|sch)\.[a-z]{2}|[^.:]++)\.?(?::[0-9]*+)?\z"
@@ -53,14 +52,13 @@ def rule_for(host: Column, path: Column, rules=RULES) -> Column:
     return chosen
 
 
-def word_counts(pages: DataFrame, text: str = "html") -> dict[str, int]:
-    """The `VOCABULARY` most frequent words outside tags, over all pages."""
+def word_counts(pages: DataFrame, text: str = "html") -> DataFrame:
+    """`word` and `count` of every word outside tags, over all pages."""
     words = F.explode(F.regexp_extract_all(F.lower(F.regexp_replace(F.col(text), "<[^>]*+>", " ")), F.lit(rf"\b[a-z]{{1,{LONGEST_WORD}}}\b"), F.lit(0)))
-    counted = pages.select(words.alias("word")).groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY)
-    return {r["word"]: r["count"] for r in counted.collect()} | dict.fromkeys(UNWANTED, 1_000)
+    return pages.select(words.alias("word")).groupBy("word").count()
 
 
-def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
+def segment(name: str, counts: dict[str, float], total: int) -> list[str]:
     """The likeliest split of a name; an unknown word costs more with each letter."""
     best = [(0.0, 0)]
     for end in range(1, len(name) + 1):
@@ -77,17 +75,39 @@ def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
     return words[::-1]
 
 
-def url_words(host: Column, path: Column, counts: dict[str, int]) -> Column:
-    """Words of the host's own names (all but its `SUFFIX`) and of the path."""
-    total = sum(counts.values()) or 1
+def host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
+    """`host` and `named`, the words of its own names (all but its `SUFFIX`), for distinct hosts.
 
-    @F.arrow_udf("array<string>")
-    def split_names(names: pa.Array) -> pa.Array:
-        known = lru_cache(100_000)(lambda name: segment(name, counts, total))
-        return pa.array([[w for name in names_ for w in known(name)] for names_ in names.to_pylist()], pa.list_(pa.string()))
+    Each host meets the counts of just those words that its names hold, so no
+    task needs the whole vocabulary. Words of `UNWANTED` count as at least
+    `LEAST_SHARE` of all words.
+    """
+    total = counts.agg(F.sum("count")).first()[0] or 1
+    least = max(1.0, total * LEAST_SHARE)
 
-    named = split_names(F.regexp_extract_all(F.regexp_replace(host, SUFFIX, ""), F.lit("[a-z]+"), F.lit(0)))
-    return F.concat(named, F.transform(F.regexp_extract_all(F.lower(path), F.lit("[a-z]+"), F.lit(0)), lambda w: F.concat(F.lit("/"), w)))
+    @F.arrow_udf("array<string>")
+    def split_names(names: pa.Array, words: pa.Array, numbers: pa.Array) -> pa.Array:
+        rows = []
+        for own, *known in zip(names.to_pylist(), words.to_pylist(), numbers.to_pylist(), strict=True):
+            held = dict(zip(*known, strict=True))
+            held |= {w: max(held.get(w, 0), least) for w in UNWANTED}
+            rows.append([w for name in own for w in segment(name, held, total)])
+        return pa.array(rows, pa.list_(pa.string()))
+
+    own = F.regexp_replace("host", SUFFIX, "")
+    # Hosts whose hashes are equal share their counts, which changes neither's words.
+    place = F.xxhash64("host").alias("place")
+    runs = hosts.select(place, F.explode(F.regexp_extract_all(own, F.lit(f"(?=([a-z]{{1,{LONGEST_WORD}}}))"), F.lit(1))).alias("run"))
+    parts = runs.select("place", F.explode(F.transform(F.sequence(F.lit(1), F.length("run")), lambda n: F.left("run", n))).alias("word"))
+    known = parts.join(counts, "word").groupBy("place").agg(F.collect_set(F.struct("word", "count")).alias("known"))
+    none = F.array().cast("array<struct<word: string, count: bigint>>")
+    return hosts.select("host", place, F.regexp_extract_all(own, F.lit("[a-z]+"), F.lit(0)).alias("names")).join(known, "place", "left") \
+        .withColumn("known", F.coalesce("known", none)).select("host", split_names("names", "known.word", "known.count").alias("named"))
+
+
+def path_words(path: Column) -> Column:
+    """Words of the path, each after a slash."""
+    return F.transform(F.regexp_extract_all(F.lower(path), F.lit("[a-z]+"), F.lit(0)), lambda w: F.concat(F.lit("/"), w))
 
 
 def word_weights(urls: DataFrame) -> tuple[DataFrame, float]:
@@ -112,7 +132,8 @@ def judge_urls(pages: DataFrame, key: str = "page_id", url: str = "url", text: s
     """
     host, path = host_of(F.col(url)), path_of(F.col(url))
     split = pages.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"))
-    named = materialize(split.select("*", rule_for(F.col("host"), F.col("path"), rules).alias("fit"), url_words(F.col("host"), F.col("path"), word_counts(pages, text)).alias("words"))
+    words = materialize(host_words(materialize(split.select("host").distinct()), materialize(word_counts(pages, text))))
+    named = materialize(split.join(words, "host", "left").select("key", "host", "path", rule_for(F.col("host"), F.col("path"), rules).alias("fit"), F.concat("named", path_words(F.col("path"))).alias("words"))
                         .select("key", "host", "path", "fit.rule", "fit.verdict", "words"))
     marks = F.array(*[F.lit(w) for w in UNWANTED])
     weights, start = word_weights(named.select("words", F.arrays_overlap("words", marks).alias("unwanted")))
