@@ -175,6 +175,17 @@ def test_neighbours_reach_most_of_brute_force(spark):
     assert all(r["score"] == pytest.approx(scores[r["query_id"], r["vec_id"]]) for r in got)
 
 
+def test_one_very_large_vector_leaves_the_others_their_neighbours(spark):
+    vectors = np.random.default_rng(8).normal(size=(1500, 16))
+    vectors[700] *= 1e6
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, table.where("vec_id % 100 = 0").select("vec_id"), most=10).collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {(q, int(n)) for q in range(0, 1500, 100) for n in np.argsort(-scores[q])[:10]}
+    assert len(got) == 150 and len(best & {(r["query_id"], r["vec_id"]) for r in got}) >= 135
+
+
 def test_equal_vectors_are_each_others_neighbours_by_key(spark):
     rows = [(i, [1.0, 0.0]) for i in range(60)] + [(60, [0.5, 0.5]), (61, [0.0, -1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")

@@ -8,7 +8,8 @@ each other, since a neighbour's neighbour is likely a neighbour. Queries walk
 the graph greedily: they expand the best vectors seen until none of these is
 left, and the best are ranked again on the original vectors.
 
-Vectors travel as one signed byte per component, on one scale for the table.
+Vectors travel as one signed byte per component, each with a scale of its own,
+so one very large vector costs the others no precision.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ NEWS = 8
 #: Vectors compared with each other at the start.
 BLOCK = 256
 ORDERINGS = 4
-LISTS = "id long, ids array<long>, scores array<int>"
+#: Rounds end once fewer than this share of all list entries are new.
+SETTLED = 0.01
+LISTS = "id long, ids array<long>, scores array<float>"
 
 
 def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
@@ -47,20 +50,34 @@ def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 def _encoded(vectors: DataFrame) -> DataFrame:
-    """`id` and `code`: each component as a signed byte."""
-    largest = vectors.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0] or 1.0
+    """`id` and `code`: a scale as a 4-byte float, then each component as a signed byte.
+
+    Scales are relative to that of a typical vector and kept within what
+    products of floats can hold.
+    """
+    typical = vectors.agg(F.percentile_approx(F.array_max(F.transform("vector", F.abs)), 0.5)).first()[0] or 1.0
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                codes = np.rint(batch["vector"].flatten().to_numpy().reshape(len(batch), -1) * (127 / largest)).astype(np.int8)
-                yield pa.RecordBatch.from_arrays([batch["id"], pa.array([c.tobytes() for c in codes], pa.binary())], ["id", "code"])
+                matrix = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+                largest = np.abs(matrix).max(axis=1)
+                codes = np.rint(matrix / largest[:, None] * 127).astype(np.int8)
+                with np.errstate(over="ignore"):
+                    scales = np.clip(largest / typical, 1e-30, 1e30).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([batch["id"], pa.array([s.tobytes() + c.tobytes() for s, c in zip(scales, codes, strict=True)], pa.binary())], ["id", "code"])
 
     return vectors.mapInArrow(encode, "id long, code binary")
 
 
-def _matrix(codes: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(codes.to_pylist()), dtype=np.int8).reshape(len(codes), -1).astype(np.float32)
+def _matrix(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The components of each code, up to 127, and its scale.
+
+    A vector ranks others by their components times their scale; its own
+    scale changes no order and is left out.
+    """
+    rows = np.frombuffer(b"".join(codes.to_pylist()), dtype=np.int8).reshape(len(codes), -1)
+    return rows[:, 4:].astype(np.float32), np.ascontiguousarray(rows[:, :4]).view(np.float32)[:, 0]
 
 
 def _lists(ids: np.ndarray, others: np.ndarray, scores: np.ndarray, good: np.ndarray) -> pa.RecordBatch:
@@ -69,7 +86,7 @@ def _lists(ids: np.ndarray, others: np.ndarray, scores: np.ndarray, good: np.nda
     offsets = pa.array(np.append(0, np.cumsum(good[some].sum(axis=1))).astype(np.int32))
     return pa.RecordBatch.from_arrays([
         pa.array(ids[some]), pa.ListArray.from_arrays(offsets, pa.array(others[some][good[some]])),
-        pa.ListArray.from_arrays(offsets, pa.array(scores[some][good[some]].astype(np.int32)))], ["id", "ids", "scores"])
+        pa.ListArray.from_arrays(offsets, pa.array(scores[some][good[some]].astype(np.float32)))], ["id", "ids", "scores"])
 
 
 def _first_lists(codes: DataFrame, seed: int) -> DataFrame:
@@ -78,17 +95,17 @@ def _first_lists(codes: DataFrame, seed: int) -> DataFrame:
     def sign_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                matrix = _matrix(batch["code"])
+                matrix, _ = _matrix(batch["code"])
                 planes = np.random.default_rng(seed).normal(size=(matrix.shape[1], 30))
                 signs = (matrix @ planes > 0) @ (1 << np.arange(30))
                 yield pa.RecordBatch.from_arrays([batch["id"], batch["code"], pa.array(signs.astype(np.int64))], ["id", "code", "signs"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, matrix = batch["id"].to_numpy(), _matrix(batch["code"]) if len(batch) else None
+            ids, (matrix, scales) = batch["id"].to_numpy(), _matrix(batch["code"]) if len(batch) else (None, None)
             for at in range(0, len(ids), BLOCK):
                 own, block = ids[at : at + BLOCK], matrix[at : at + BLOCK]
-                scores = block @ block.T
+                scores = block @ block.T * scales[at : at + BLOCK]
                 np.fill_diagonal(scores, -np.inf)
                 best = np.argsort(-scores, axis=1)[:, : DEGREE // ORDERINGS]
                 scores = np.take_along_axis(scores, best, axis=1)
@@ -132,7 +149,7 @@ def _acquainted(graph: DataFrame, turn: int) -> DataFrame:
 def _introductions(graph: DataFrame, codes: DataFrame, turn: int) -> DataFrame:
     """What each vector's neighbours learn of each other when they meet there."""
     guests = _acquainted(graph, turn)
-    known = codes.join(graph.select("id", F.when(F.size("scores") >= DEGREE, F.array_min("scores")).otherwise(-(1 << 30)).alias("worst")), "id")
+    known = codes.join(graph.select("id", F.when(F.size("scores") >= DEGREE, F.array_min("scores")).otherwise(F.lit(float("-inf")).cast("float")).alias("worst")), "id")
     tables = guests.join(known, guests["guest"] == known["id"]).groupBy("host").agg(F.collect_list(F.struct("id", "worst", "code")).alias("guests"))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,10 +159,10 @@ def _introductions(graph: DataFrame, codes: DataFrame, turn: int) -> DataFrame:
                 sizes, flat = np.diff(lists.offsets.to_numpy()), lists.flatten()
                 seat = np.arange(sizes.max()) < sizes[:, None]
                 ids, worst = np.zeros(seat.shape, dtype=np.int64), np.full(seat.shape, np.inf)
-                codes = _matrix(flat.field("code"))
-                table = np.zeros((*seat.shape, codes.shape[1]), dtype=np.float32)
-                ids[seat], worst[seat], table[seat] = flat.field("id").to_numpy(), flat.field("worst").to_numpy(), codes
-                scores = table @ table.transpose(0, 2, 1)
+                codes, scales = _matrix(flat.field("code"))
+                table, scale = np.zeros((*seat.shape, codes.shape[1]), dtype=np.float32), np.zeros(seat.shape, dtype=np.float32)
+                ids[seat], worst[seat], table[seat], scale[seat] = flat.field("id").to_numpy(), flat.field("worst").to_numpy(), codes, scales
+                scores = table @ table.transpose(0, 2, 1) * scale[:, None, :]
                 scores[np.broadcast_to(~seat[:, None, :], scores.shape)] = -np.inf
                 scores[:, np.arange(seat.shape[1]), np.arange(seat.shape[1])] = -np.inf
                 news = min(NEWS, seat.shape[1])
@@ -161,16 +178,19 @@ def _introductions(graph: DataFrame, codes: DataFrame, turn: int) -> DataFrame:
 def neighbour_graph(codes: DataFrame, rounds: int = 8) -> DataFrame:
     """`id`, `ids` and `scores`: each vector's best neighbours after up to `rounds` rounds.
 
-    Rounds end early once one raises the sum of all scores by under 0.1 %.
+    Rounds end early once few list entries are new (`SETTLED`); unlike a sum
+    of scores, that doesn't depend on the largest vectors.
     """
     lists = _first_lists(codes, 0)
     for seed in range(1, ORDERINGS):
         lists = lists.union(_first_lists(codes, seed))
-    graph, total = materialize(_best(lists, DEGREE)), None
+    graph = materialize(_best(lists, DEGREE))
     for turn in range(rounds):
+        before = graph.select("id", F.col("ids").alias("known"))
         graph = materialize(_best(graph.union(_introductions(graph, codes, turn)), DEGREE))
-        before, total = total, graph.agg(F.sum(F.aggregate("scores", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0]
-        if total is None or before is not None and total - before <= abs(before) / 1000:
+        new = F.size(F.array_except("ids", F.coalesce("known", F.array().cast("array<long>"))))
+        news, entries = graph.join(before, "id", "left").agg(F.sum(new), F.sum(F.size("ids"))).first()
+        if (news or 0) <= SETTLED * (entries or 0):
             break
     return graph
 
@@ -190,12 +210,13 @@ def _walk(graph: DataFrame, codes: DataFrame, queries: DataFrame, breadth: int,
             if len(batch):
                 near = batch["near"].flatten()
                 sizes = np.diff(batch["near"].offsets.to_numpy())
-                scores = np.einsum("ij,ij->i", _matrix(near.field("code")), np.repeat(_matrix(batch["query_code"]), sizes, axis=0))
+                codes, scales = _matrix(near.field("code"))
+                scores = np.einsum("ij,ij->i", codes, np.repeat(_matrix(batch["query_code"])[0], sizes, axis=0)) * scales
                 query, other = np.repeat(batch["query"].to_numpy(), sizes), near.field("other").to_numpy()
                 offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
-                scores[query == other] = -(1 << 30)
+                scores[query == other] = -np.inf
                 yield pa.RecordBatch.from_arrays([batch["query"], pa.ListArray.from_arrays(offsets, pa.array(other)),
-                                                  pa.ListArray.from_arrays(offsets, pa.array(scores.astype(np.int32)))], ["id", "ids", "scores"])
+                                                  pa.ListArray.from_arrays(offsets, pa.array(scores.astype(np.float32)))], ["id", "ids", "scores"])
 
     seen = graph.join(queries, "id", "left_semi").select("id", "ids", "scores")
     done = queries.select("id", F.array().cast("array<long>").alias("done"))
