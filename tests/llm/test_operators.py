@@ -104,6 +104,15 @@ def test_personal_data_spans_and_redaction(spark):
     assert [clean[i] for i in range(4)] == ["é [email]@c.de x", "[ip].5 256.1.1.1 [phone], [card]", None, "nothing 12"]
 
 
+@pytest.mark.parametrize("times", [100])
+def test_unconfirmed_personal_data_that_looks_confirmed_is_added(spark, times):
+    """The addresses and numbers are made up."""
+    texts = ["write to jane@example.org today", "call +49 (030) 555-7713 now", "write to jane [at] example.org today", "call (030) 555-7713 now",
+             "look (at) me", "number 9807915762804490 it is", "id 9c8b45435718dcc7 it is"]
+    got = {r["doc_id"]: r["text"] for r in pii.redact(_frame(spark, texts * times)).collect()}
+    assert [got[i] for i in range(len(got))] == ["write to [email] today", "call [phone] now", "write to [email] today", "call [phone] now", *texts[4:]] * times
+
+
 def test_budgets_go_to_siblings_first_and_prefixes_reach_them(spark):
     leaves = spark.createDataFrame([("a", "x", 100), ("a", "y", 10), ("b", "x", 100)], "domain string, lang string, tokens long")
     got = {(r["domain"], r["lang"]): r["budget"] for r in mixing.leaf_budgets(leaves, ["domain", "lang"], {}, 100, 1).collect()}

@@ -4,9 +4,9 @@ Strict patterns with number checks (`BASE`) give the spans that always count:
 e-mail addresses, IPv4 addresses, payment cards and phone numbers. Wide
 generators propose further spans that may overlap these. Gradient-boosted
 trees learn from the format and the surroundings of the candidates how
-checked personal data looks; a candidate that no strict pattern confirms is
-added where its score passes a threshold, set on candidates that training
-leaves out.
+confirmed data of each kind stands out from all other candidates. These are
+unlabelled, not wrong: one that scores like most confirmed spans that training
+left out is added.
 
 All work on texts is built-in column expressions; the trees are MLlib's.
 """
@@ -34,14 +34,16 @@ BASE = {
 }
 WIDE = {
     "email": r"(?:\G|(?<![\p{L}\p{N}._%+-]))[\p{L}\p{N}._%+-]++(?:@|\x20?[(\[]at[)\]]\x20?)[\p{L}\p{N}.-]++",
-    "phone": r"(?:\G|(?<![0-9]))[0-9](?:[\x20()./-]{0,3}+[0-9]){6,18}+",
+    "phone": r"(?:\G|(?<![0-9]))\(?+[0-9](?:[\x20()./-]{0,3}+[0-9]){6,18}+",
 }
-FEATURES = ("length", "digits", "letters", "groups", "longest", "dots", "dashes", "blanks", "brackets", "ats",
-            "opened", "closed", "digit_before", "digit_after", "sign_before")
+# None of these tells whether a strict pattern fits, as a plus or an at sign would.
+FEATURES = ("email", "surplus", "grouped", "longest", "dots", "opened", "closed", "digit_before", "digit_after")
 #: Candidates the trees are fitted on, at most about this many.
 TRAINING_CANDIDATES = 20_000
-#: Share of added spans that must look confirmed on left-out candidates.
-PRECISION = 0.95
+#: Share of left-out confirmed spans that must pass the threshold of their kind.
+RECALL = 0.95
+#: With fewer confirmed candidates of a kind, all are learned from and set its threshold.
+LEAVE_OUT_FROM = 50
 
 
 def _digits(text: Column) -> Column:
@@ -102,16 +104,15 @@ def candidates(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
 def _with_features(rows: DataFrame) -> DataFrame:
     found, count = F.col("found"), lambda pattern: F.regexp_count("found", F.lit(pattern))
     return rows.withColumns({
-        "length": F.least(F.length(found), F.lit(80)), "digits": count("[0-9]"), "letters": count(r"\p{L}"), "groups": count("[0-9]+"),
-        "longest": F.array_max(F.transform(F.split(found, "[^0-9]"), F.length)), "dots": count(r"\."), "dashes": count("-"),
-        "blanks": count(" "), "brackets": count(r"[(\[]"), "ats": count("@"), "opened": F.col("before").rlike(r"(\A|[\s(,:;>])\z").cast("int"),
-        "closed": F.col("after").rlike(r"\A(\z|[\s),:;.<!?])").cast("int"), "digit_before": F.col("before").rlike(r"[0-9]\s?\z").cast("int"),
-        "digit_after": F.col("after").rlike(r"\A\s?[0-9]").cast("int"), "sign_before": F.col("before").rlike(r"[+#$€]\s?\z").cast("int")})
+        "email": (F.col("kind") == "email").cast("int"), "surplus": F.greatest(count("[0-9]") - 15, F.lit(0)), "grouped": (count("[0-9]++") > 1).cast("int"),
+        "longest": F.array_max(F.transform(F.split(found, "[^0-9]"), F.length)), "dots": count(r"\.(?=[\p{L}\p{N}])"),
+        "opened": F.col("before").rlike(r"(\A|[\s(,:;>+])\z").cast("int"), "closed": F.col("after").rlike(r"\A(\z|[\s),:;.<!?])").cast("int"),
+        "digit_before": F.col("before").rlike(r"[0-9]\s?\z").cast("int"), "digit_after": F.col("after").rlike(r"\A\s?[0-9]").cast("int")})
 
 
-def _overlaps_base() -> Column:
-    """Whether a row's span overlaps a confirmed strict span of its document."""
-    place = Window.partitionBy("key").orderBy("start")
+def _overlaps_base(*same: str) -> Column:
+    """Whether a row's span overlaps a confirmed strict span with the same values in `same`."""
+    place = Window.partitionBy(*same).orderBy("start")
     reach = F.max(F.when(F.col("base"), F.col("end"))).over(place.rangeBetween(Window.unboundedPreceding, 0))
     following = F.min(F.when(F.col("base"), F.col("start"))).over(place.rangeBetween(0, Window.unboundedFollowing))
     return F.coalesce(reach > F.col("start"), F.lit(False)) | F.coalesce(following < F.col("end"), F.lit(False))
@@ -121,38 +122,34 @@ def find_spans(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     """The selected spans: `key`, `kind`, `base`, `start`, `end`.
 
     All confirmed strict spans, and the wide candidates that overlap none of
-    them and pass the trees' threshold. Where there are too few candidates of
-    either sort to learn from, only the strict spans are returned.
+    them and pass the threshold of their kind. A kind without any confirmed
+    span gives no example to learn from, so none is added.
     """
-    rows = materialize(candidates(documents, key, text).withColumn("overlaps", _overlaps_base()))
+    rows = materialize(candidates(documents, key, text).withColumns({"overlaps": _overlaps_base("key"), "confirmed": _overlaps_base("key", "kind")}))
     base = rows.where("base").select("key", "kind", "base", "start", "end")
     wide = rows.where("NOT base")
-    seen = {r["overlaps"]: r["count"] for r in wide.groupBy("overlaps").count().collect()}
-    if min(seen.get(True, 0), seen.get(False, 0)) < 50:
+    total, confirmed, others = wide.agg(F.count("*"), F.count_if("confirmed"), F.count_if(~F.col("overlaps"))).first()
+    if min(confirmed, others) < 50:
         return base
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     draw = F.pmod(F.xxhash64("key", "start", "kind"), F.lit(1_000_000))
-    share = min(1.0, TRAINING_CANDIDATES / sum(seen.values()))
-    drawn = materialize(_with_features(wide.where(draw < int(share * 1_000_000)))
-                        .select(*FEATURES, F.col("overlaps").cast("double").alias("label"), (draw % 5 == 0).alias("left_out")).coalesce(4))
-    shown = drawn.where("NOT left_out")
-    if shown.select("label").distinct().count() < 2:
-        return base
-    trees = GBTClassifier(maxIter=12, maxDepth=3, seed=5).fit(assembler.transform(shown))
+    # Each sort is drawn for itself, so the rarer one is never lost.
+    share = F.when(F.col("confirmed"), TRAINING_CANDIDATES / 2 / confirmed).otherwise(TRAINING_CANDIDATES / 2 / (total - confirmed))
+    drawn = materialize(_with_features(wide.where(draw < share * 1_000_000))
+                        .select("kind", *FEATURES, F.col("confirmed").cast("double").alias("label"), (draw % 5 == 0).alias("fifth")).coalesce(4))
+    many = [r["kind"] for r in drawn.where("label = 1").groupBy("kind").count().collect() if r["count"] >= LEAVE_OUT_FROM]
+    left_out = F.col("fifth") & F.col("kind").isin(many)
+    trees = GBTClassifier(maxIter=12, maxDepth=3, seed=5).fit(assembler.transform(drawn.where(~left_out)))
     score = vector_to_array("probability")[1]
-    bins = assembler.transform(drawn.where("left_out"))
-    tally = trees.transform(bins).groupBy(F.floor(score * 100).alias("bin")).agg(F.sum("label").alias("right"), F.count("*").alias("all")) \
-        .orderBy(F.desc("bin")).collect()
-    threshold, right, total = 2.0, 0.0, 0
-    for row in tally:
-        right, total = right + row["right"], total + row["all"]
-        if right / total >= PRECISION:
-            threshold = row["bin"] / 100
+    tests = trees.transform(assembler.transform(drawn.where((F.col("label") == 1) & (left_out | ~F.col("kind").isin(many)))))
+    passes = F.lit(False)
+    for row in tests.groupBy("kind").agg(F.percentile(score, 1 - RECALL).alias("least")).collect():
+        passes = passes | ((F.col("kind") == row["kind"]) & (F.col("score") >= row["least"] - 1e-9))
     judged = trees.transform(assembler.transform(_with_features(wide.where("NOT overlaps")))).withColumn("score", score)
     near = Window.partitionBy("key").orderBy("start")
     # Of added candidates that overlap, the one that starts first stays.
     reach = F.max("end").over(near.rowsBetween(Window.unboundedPreceding, -1))
-    added = judged.where(F.col("score") >= threshold).withColumn("reach", reach).where("reach IS NULL OR reach <= start")
+    added = judged.where(passes).withColumn("reach", reach).where("reach IS NULL OR reach <= start")
     return base.union(added.select("key", "kind", "base", "start", "end"))
 
 
