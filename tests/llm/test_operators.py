@@ -104,7 +104,7 @@ def test_personal_data_spans_and_redaction(spark):
     assert [clean[i] for i in range(4)] == ["é [email]@c.de x", "[ip].5 256.1.1.1 [phone], [card]", None, "nothing 12"]
 
 
-@pytest.mark.parametrize("times", [100])
+@pytest.mark.parametrize("times", [2, 100])
 def test_unconfirmed_personal_data_that_looks_confirmed_is_added(spark, times):
     """The addresses and numbers are made up."""
     texts = ["write to jane@example.org today", "call +49 (030) 555-7713 now", "write to jane [at] example.org today", "call (030) 555-7713 now",

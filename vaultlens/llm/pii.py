@@ -129,7 +129,7 @@ def find_spans(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     base = rows.where("base").select("key", "kind", "base", "start", "end")
     wide = rows.where("NOT base")
     total, confirmed, others = wide.agg(F.count("*"), F.count_if("confirmed"), F.count_if(~F.col("overlaps"))).first()
-    if min(confirmed, others) < 50:
+    if not confirmed or not others:
         return base
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     draw = F.pmod(F.xxhash64("key", "start", "kind"), F.lit(1_000_000))
