@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -28,8 +28,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: The pieces of a text in the byte-level pattern. White space is named by its Unicode property.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: The pieces of a text: words, numbers, contractions, marks and white space, which is named by its Unicode property.
+PIECES = regex.compile(r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\p{White_Space}\p{L}\p{N}]++|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: A place inside a text where one piece surely ends: before a single space between two words.
 SURE_END = regex.compile(r"\P{White_Space}(?= \P{White_Space})")
 #: Characters of a text that are cut into pieces at a time.
@@ -76,16 +76,17 @@ class BytePairCoder:
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self._index()
         self.compatible: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = _Pieces(self)
 
     def _index(self) -> None:
         """The automaton of all tokens that merging can end with, each one's next shorter prefix, and the offset table."""
         self.longest, self.shorter, whole = ahocorasick.Automaton(), {}, set()
+        self.lengths = {token: len(text) for token, text in self.texts.items()}
         for token in sorted(self.texts, key=self.made.get):
             parts = self.parts.get(token)
             if parts is None and len(self.texts[token]) == 1 or parts and whole.issuperset(parts) and self._apart(*parts, self.made[token]):
                 whole.add(token)
-                self.longest.add_word(self.texts[token], token)
+                self.longest.add_word(self.texts[token], (len(self.texts[token]) - 1, token))
         self.longest.make_automaton()
         ids = {self.texts[token]: token for token in whole}
         for text, token in ids.items():
@@ -111,58 +112,58 @@ class BytePairCoder:
                 return True
         return False
 
-    def _fit(self, left: int, right: int) -> bool:
-        fits = self.compatible.get((left, right))
-        if fits is None:
-            if len(self.compatible) >= REMEMBERED:
-                self.compatible.clear()
-            fits = self.compatible[left, right] = self._apart(left, right)
+    def _learn(self, left: int, right: int) -> bool:
+        """Adds a pair to the table of compatible ones."""
+        if len(self.compatible) >= REMEMBERED:
+            self.compatible.clear()
+        fits = self.compatible[left, right] = self._apart(left, right)
         return fits
 
     def encode_piece(self, piece: str) -> list[int]:
         """The tokens of one piece, whose characters stand for bytes."""
-        size = len(piece)
-        first = [None] * (size + 1)
-        for end, token in self.longest.iter(piece):
-            start = end + 1 - len(self.texts[token])
-            if first[start] is None or len(self.texts[first[start]]) <= end - start:
-                first[start] = token
-        open_end, tokens, at, token = bytearray(b"\1") * (size + 1), [], 0, first[0]
+        size, first = len(piece), [None] * (len(piece) + 1)
+        # Matches come by their ends, so the longest one from a place comes last.
+        for end, (reach, token) in self.longest.iter(piece):
+            first[end - reach] = token
+        lengths, shorter, compatible = self.lengths, self.shorter, self.compatible
+        open_end, tokens, at, token, last = bytearray(b"\1") * (size + 1), [], 0, first[0], None
         while at < size:
-            while token is not None and not (open_end[at + len(self.texts[token])] and (not tokens or self._fit(tokens[-1], token))):
-                token = self.shorter[token]
+            while token is not None:
+                if open_end[at + lengths[token]]:
+                    if last is None:
+                        break
+                    fits = compatible.get((last, token))
+                    if self._learn(last, token) if fits is None else fits:
+                        break
+                token = shorter[token]
             if token is None:
                 # Nothing fits from here: the token before must end elsewhere.
                 open_end[at] = 0
                 token = tokens.pop()
-                at -= len(self.texts[token])
+                at -= lengths[token]
             else:
                 tokens.append(token)
-                at += len(self.texts[token])
+                at += lengths[token]
                 token = first[at]
+            last = tokens[-1] if tokens else None
         return tokens
 
-    def _encode_plain(self, text: str) -> Iterator[tuple[int, ...]]:
-        at = 0
-        while at < len(text):
-            cut = SURE_END.search(text, at + SLICE) if len(text) - at > SLICE else None
-            end = cut.end() if cut else len(text)
-            for piece in PIECES.findall(text, at, end):
-                tokens = self.known.get(piece)
-                if tokens is None:
-                    tokens = tuple(self.encode_piece(piece.encode().decode("latin-1")))
-                    if len(piece) <= SHORT:
-                        if len(self.known) >= REMEMBERED:
-                            self.known.clear()
-                        self.known[piece] = tokens
-                yield tokens
-            at = end
+    def _runs(self, text: str) -> Iterator[Iterable[int]]:
+        """The tokens of a text, in runs."""
+        for number, part in enumerate(self.special_split.split(text) if self.special_split else [text]):
+            if number % 2:
+                yield (self.special[part],)
+                continue
+            at = 0
+            while at < len(part):
+                cut = SURE_END.search(part, at + SLICE) if len(part) - at > SLICE else None
+                end = cut.end() if cut else len(part)
+                yield chain.from_iterable(map(self.known.__getitem__, PIECES.findall(part, at, end)))
+                at = end
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text; the vocabulary's special tokens in it count as such."""
-        parts = self.special_split.split(text) if self.special_split else [text]
-        found = chain.from_iterable((self.special[part],) if i % 2 else chain.from_iterable(self._encode_plain(part)) for i, part in enumerate(parts))
-        return np.fromiter(found, dtype=np.int32)
+        return np.fromiter(chain.from_iterable(self._runs(text)), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that are no UTF-8 become the replacement character."""
@@ -174,6 +175,22 @@ class BytePairCoder:
         return self.bytes[np.arange(int(sizes.sum())) + np.repeat(self.starts[ids] - (ends - sizes), sizes)].tobytes()
 
 
+class _Pieces(dict):
+    """The tokens of each piece: of short ones remembered, of others found anew."""
+
+    def __init__(self, coder: BytePairCoder):
+        super().__init__()
+        self.coder = coder
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        tokens = tuple(self.coder.encode_piece(piece.encode().decode("latin-1")))
+        if len(piece) <= SHORT:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = tokens
+        return tokens
+
+
 @lru_cache(maxsize=2)
 def _coder(spec: str) -> BytePairCoder:
     """One coder per Python worker, kept from task to task."""
