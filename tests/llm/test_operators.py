@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from vaultlens.llm import (components, decontaminate, language_id, mixing, neighbours, pii, repeated_bytes, repeated_passages,
+from vaultlens.llm import (components, decontaminate, hashing, language_id, mixing, neighbours, pii, repeated_bytes, repeated_passages,
                            simhash, url_filter, web_archive)
 
 
@@ -210,3 +210,25 @@ def test_equal_vectors_are_each_others_neighbours_by_key(spark):
     pii.redact, mixing.balanced_mix, lambda d: language_id.identify_languages(d, language_id.train_language_model(d))])
 def test_empty_tables_give_empty_results(spark, run):
     assert run(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
+
+
+def test_sliding_minima_of_every_length():
+    draw = np.random.default_rng(4)
+    for length in range(100):
+        values = draw.integers(0, 50, length).astype(np.uint64)
+        for width in (7, 13, 31):
+            expected = [values[at : at + width].min() for at in range(length - width + 1)]
+            assert hashing.sliding_minimum(values, width).tolist() == expected
+
+
+@pytest.mark.parametrize("size", [1, 14, 25, 32, 45, 60])
+def test_tables_of_few_short_texts(spark, size):
+    """Batches that hold hardly more than one window, or less."""
+    passage = " ".join(f"w{i}" for i in range(size))
+    for texts in ([passage], [passage[:size], passage[:size]], ["a", passage[:size], None]):
+        docs = _frame(spark, texts)
+        removed = {r["doc_id"]: r["n_removed"] for r in repeated_passages.remove_repeated_passages(docs).collect()}
+        assert removed == dict.fromkeys(range(len(texts)), 0)
+        repeats = {i for i, t in enumerate(texts) if t and len(t) >= 50 and t in texts[:i]}
+        shared = {r["doc_id"]: r["n_removed"] for r in repeated_bytes.remove_shared_bytes(docs).collect()}
+        assert shared == {i: len(t) if i in repeats else 0 for i, t in enumerate(texts)}

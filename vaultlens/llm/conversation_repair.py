@@ -176,8 +176,7 @@ def repair_conversations(turns: DataFrame, conversations: DataFrame | None = Non
     if conversations is not None:
         rows = rows.union(conversations.where("conv_id IS NOT NULL").select(
             F.col("conv_id").cast("long"), F.lit(None).cast(rows.schema["entry"].dataType)))
-    number = F.col("entry.turn")
-    whole = rows.groupBy("conv_id").agg(
-        F.coalesce(F.max(number) - F.min(number) + 1 - F.count_distinct(number), F.lit(0)).cast("long").alias("gaps"),
-        F.sort_array(F.collect_list("entry")).alias("entries"))
-    return whole.select("conv_id", "gaps", F.col("entries.role").alias("roles"), F.col("entries.text").alias("texts")).mapInArrow(_repair, REPORT)
+    whole = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    numbers = F.array_compact(F.array_distinct("entries.turn"))
+    gaps = F.coalesce(F.array_max(numbers) - F.array_min(numbers) + 1 - F.size(numbers), F.lit(0)).cast("long").alias("gaps")
+    return whole.select("conv_id", gaps, F.col("entries.role").alias("roles"), F.col("entries.text").alias("texts")).mapInArrow(_repair, REPORT)

@@ -65,7 +65,9 @@ def window_hashes(units: np.ndarray, length: int) -> np.ndarray:
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of each `width` neighbouring values."""
+    """The smallest of each `width` neighbouring values; empty if there are fewer values."""
+    if len(values) < width:
+        return values[:0]
     size = 1
     while size < width:
         shift = min(size, width - size)
