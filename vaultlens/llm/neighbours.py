@@ -114,8 +114,11 @@ def _first_lists(codes: DataFrame, seed: int) -> DataFrame:
     return codes.mapInArrow(sign_key, "id long, code binary, signs long").sort("signs", "id").mapInArrow(compare, LISTS)
 
 
-def _best(lists: DataFrame, most: int) -> DataFrame:
-    """The `most` best distinct neighbours of each vector from all its lists."""
+def _best(lists: DataFrame, most: int, own: dict[str, str]) -> DataFrame:
+    """The `most` best distinct neighbours of each vector from all its lists.
+
+    Columns in `own` (names and types) come from the one row of a vector that has them.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,33 +133,38 @@ def _best(lists: DataFrame, most: int) -> DataFrame:
             kept = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) < most
             offsets = pa.array(np.append(0, np.cumsum(np.minimum(counts, most))).astype(np.int32))
             yield pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(offsets, pa.array(ids[kept])),
-                                              pa.ListArray.from_arrays(offsets, pa.array(scores[kept]))], ["id", "ids", "scores"])
+                                              pa.ListArray.from_arrays(offsets, pa.array(scores[kept])), *[batch[c] for c in own]], ["id", "ids", "scores", *own])
 
-    return lists.groupBy("id").agg(F.flatten(F.collect_list("ids")).alias("ids"), F.flatten(F.collect_list("scores")).alias("scores")) \
-        .mapInArrow(merge, LISTS)
+    return lists.groupBy("id").agg(F.flatten(F.collect_list("ids")).alias("ids"), F.flatten(F.collect_list("scores")).alias("scores"),
+                                   *[F.first(c, ignorenulls=True).alias(c) for c in own]) \
+        .mapInArrow(merge, ", ".join([LISTS, *[f"{c} {kind}" for c, kind in own.items()]]))
 
 
-def _acquainted(graph: DataFrame, turn: int) -> DataFrame:
-    """`host` and `guest`: each vector with its neighbours and those that name it."""
-    named = graph.select("id", F.explode("ids").alias("other"))
-    popular = named.groupBy("other").count()
-    # A vector that very many name meets a changing sample of about DEGREE of them.
-    draw = F.pmod(F.xxhash64("id", "other", F.lit(turn)), F.lit(1_000_000)) * F.col("count") < DEGREE * 1_000_000
-    back = named.join(popular, "other").where(draw).select(F.col("other").alias("host"), F.col("id").alias("guest"))
-    return named.select(F.col("id").alias("host"), F.col("other").alias("guest")).union(back).distinct()
+def _guests(graph: DataFrame, turn: int) -> DataFrame:
+    """Who meets at each `host`: its neighbours and those that name it, with their codes and worst scores.
+
+    A host that very many name meets a changing sample of them; they are cut
+    before they are sent.
+    """
+    worst = F.when(F.size("scores") >= DEGREE, F.array_min("scores")).otherwise(F.lit(float("-inf")).cast("float")).alias("worst")
+    neighbours = graph.select(F.col("id").alias("host"), F.explode("ids").alias("id")).join(graph.select("id", worst, "code"), "id")
+    draw = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("id", F.lit(turn)), "id"))
+    naming = graph.select(F.explode("ids").alias("host"), "id", worst, "code").withColumn("draw", draw).where(F.col("draw") <= DEGREE)
+    return neighbours.select("host", "id", "worst", "code").union(naming.drop("draw"))
 
 
-def _introductions(graph: DataFrame, codes: DataFrame, turn: int) -> DataFrame:
+def _introductions(graph: DataFrame, turn: int) -> DataFrame:
     """What each vector's neighbours learn of each other when they meet there."""
-    guests = _acquainted(graph, turn)
-    known = codes.join(graph.select("id", F.when(F.size("scores") >= DEGREE, F.array_min("scores")).otherwise(F.lit(float("-inf")).cast("float")).alias("worst")), "id")
-    tables = guests.join(known, guests["guest"] == known["id"]).groupBy("host").agg(F.collect_list(F.struct("id", "worst", "code")).alias("guests"))
+    tables = _guests(graph, turn).groupBy("host").agg(F.collect_list(F.struct("id", "worst", "code")).alias("guests"))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 128):
                 lists = batch["guests"].slice(at, 128)
-                sizes, flat = np.diff(lists.offsets.to_numpy()), lists.flatten()
+                flat, table_of = lists.flatten(), np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+                # A guest that the host names and that names the host came twice.
+                _, once = np.unique(np.stack([table_of, flat.field("id").to_numpy()]), axis=1, return_index=True)
+                flat, sizes = flat.take(pa.array(once)), np.bincount(table_of[once], minlength=len(lists))
                 seat = np.arange(sizes.max()) < sizes[:, None]
                 ids, worst = np.zeros(seat.shape, dtype=np.int64), np.full(seat.shape, np.inf)
                 codes, scales = _matrix(flat.field("code"))
@@ -176,34 +184,37 @@ def _introductions(graph: DataFrame, codes: DataFrame, turn: int) -> DataFrame:
 
 
 def neighbour_graph(codes: DataFrame, rounds: int = 8) -> DataFrame:
-    """`id`, `ids` and `scores`: each vector's best neighbours after up to `rounds` rounds.
+    """`id`, `ids`, `scores` and `code`: each vector's best neighbours after up to `rounds` rounds.
 
     Rounds end early once few list entries are new (`SETTLED`); unlike a sum
-    of scores, that doesn't depend on the largest vectors.
+    of scores, that doesn't depend on the largest vectors. A vector's row
+    carries its code and comes through the merge of its lists, so a round
+    needs no joins but the one that brings neighbours together.
     """
-    lists = _first_lists(codes, 0)
-    for seed in range(1, ORDERINGS):
-        lists = lists.union(_first_lists(codes, seed))
-    graph = materialize(_best(lists, DEGREE))
+    nothing = [F.array().cast("array<long>").alias("ids"), F.array().cast("array<float>").alias("scores")]
+    missing = F.lit(None).cast("binary").alias("code")
+    lists = codes.select("id", *nothing, "code")
+    for seed in range(ORDERINGS):
+        lists = lists.union(_first_lists(codes, seed).select("*", missing))
+    graph = materialize(_best(lists, DEGREE, {"code": "binary"}))
     for turn in range(rounds):
-        before = graph.select("id", F.col("ids").alias("known"))
-        graph = materialize(_best(graph.union(_introductions(graph, codes, turn)), DEGREE))
-        new = F.size(F.array_except("ids", F.coalesce("known", F.array().cast("array<long>"))))
-        news, entries = graph.join(before, "id", "left").agg(F.sum(new), F.sum(F.size("ids"))).first()
+        told = _introductions(graph, turn).select("*", missing, F.lit(None).cast("array<long>").alias("known"))
+        merged = _best(graph.select("id", "ids", "scores", "code", F.col("ids").alias("known")).union(told), DEGREE, {"code": "binary", "known": "array<long>"})
+        state = materialize(merged.withColumn("new", F.size(F.array_except("ids", "known"))).drop("known"))
+        graph = state.drop("new")
+        news, entries = state.agg(F.sum("new"), F.sum(F.size("ids"))).first()
         if (news or 0) <= SETTLED * (entries or 0):
             break
     return graph
 
 
-def _walk(graph: DataFrame, codes: DataFrame, queries: DataFrame, breadth: int, step: int) -> DataFrame:
+def _walk(graph: DataFrame, queries: DataFrame, breadth: int, step: int) -> DataFrame:
     """The `breadth` best vectors that each query meets on the graph.
 
     Each turn expands up to `step` of a query's best; it ends when all are.
     """
-    view = materialize(_acquainted(graph, -1).select(F.col("host").alias("id"), F.col("guest").alias("other"))
-                       .join(codes.withColumnRenamed("id", "other"), "other")
-                       .groupBy("id").agg(F.collect_list(F.struct("other", "code")).alias("near")))
-    own = queries.join(codes, "id").select(F.col("id").alias("query"), F.col("code").alias("query_code"))
+    view = materialize(_guests(graph, -1).groupBy("host").agg(F.collect_list(F.struct(F.col("id").alias("other"), "code")).alias("near")))
+    own = {"query_code": "binary", "done": "array<long>"}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,15 +229,14 @@ def _walk(graph: DataFrame, codes: DataFrame, queries: DataFrame, breadth: int,
                 yield pa.RecordBatch.from_arrays([batch["query"], pa.ListArray.from_arrays(offsets, pa.array(other)),
                                                   pa.ListArray.from_arrays(offsets, pa.array(scores.astype(np.float32)))], ["id", "ids", "scores"])
 
-    seen = graph.join(queries, "id", "left_semi").select("id", "ids", "scores")
-    done = queries.select("id", F.array().cast("array<long>").alias("done"))
+    state = materialize(graph.join(queries, "id", "left_semi").select("id", "ids", "scores", F.col("code").alias("query_code"), F.array().cast("array<long>").alias("done")))
     while True:
-        state = materialize(seen.join(done, "id").withColumn("next", F.slice(F.array_except("ids", "done"), 1, step)))
-        if state.where(F.size("next") > 0).isEmpty():
+        ahead = F.slice(F.array_except("ids", "done"), 1, step)
+        if state.where(F.size(ahead) > 0).isEmpty():
             return state.select("id", "ids")
-        front = state.select(F.col("id").alias("query"), F.explode("next").alias("id")).join(own, "query").join(view, "id")
-        done = state.select("id", F.concat("done", "next").alias("done"))
-        seen = _best(state.select("id", "ids", "scores").union(front.select("query", "query_code", "near").mapInArrow(score, LISTS)), breadth)
+        front = state.select(F.col("id").alias("query"), "query_code", F.explode(ahead).alias("host")).join(view, "host")
+        met = front.select("query", "query_code", "near").mapInArrow(score, LISTS).select("*", *[F.lit(None).cast(kind).alias(c) for c, kind in own.items()])
+        state = materialize(_best(state.withColumn("done", F.concat("done", ahead)).union(met), breadth, own))
 
 
 def _distinct_vectors(vectors: DataFrame, most: int) -> DataFrame:
@@ -259,7 +269,7 @@ def nearest(table: DataFrame, queries: DataFrame, most: int = 20, breadth: int =
                         .join(places.select("vector", F.col("id").alias("query")), "vector").select("query_id", "query"))
     codes = materialize(_encoded(places.select("id", "vector")))
     starts = asked.select(F.col("query").alias("id")).distinct()
-    found = _walk(neighbour_graph(codes), codes, starts, max(breadth, 2 * most), 100)
+    found = _walk(neighbour_graph(codes), starts, max(breadth, 2 * most), 100)
     # A vector without neighbours in the graph still has its own copies.
     pairs = found.select(F.col("id").alias("query"), F.explode("ids").alias("id")).where("query != id") \
         .union(starts.select(F.col("id").alias("query"), "id")) \
