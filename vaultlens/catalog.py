@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from vaultlens.functions.windows import WHOLE_SPAN_DAYS, WHOLE_SPAN_OFFSET_DAYS
 from vaultlens.operators import lateness as LT
+from vaultlens.plans import churn as CH
 from vaultlens.plans import corrections as CR
+from vaultlens.plans import disk_history as DH
 from vaultlens.plans import failures as FL
 from vaultlens.plans import health as H
 from vaultlens.plans import metrics as MT
@@ -367,6 +369,26 @@ def late_reading_corrections(spark, data_dir):
     return CR.late_reading_corrections(decoded.where(F.col("reason").isNull()))
 
 
+# --- disks over time ----------------------------------------------------------
+
+def disk_vault_history(spark, data_dir):
+    """Per disk, its stays in vaults with the events and failures of each."""
+    return DH.disk_vault_history(_events(spark, data_dir))
+
+
+def disk_true_age(spark, data_dir):
+    """Per disk and reading, its power-on hours carried on across counter resets."""
+    return DH.disk_true_age(_events(spark, data_dir))
+
+
+def fleet_churn(spark, data_dir):
+    """Disks that joined, stayed and left per window and horizon, from daily
+    summaries written under a fresh shared folder."""
+    summaries = shared_dir(spark, "daily-disks")
+    CH.write_daily_summaries(_events(spark, data_dir), summaries)
+    return CH.fleet_churn(spark.read.parquet(summaries))
+
+
 # Every named batch query, by name.
 QUERIES = {
     name: fn for name, fn in globals().items()
