@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("drive_day_rows", "telemetry_messages", "result_messages", "archived_results")
+TABLES = ("drive_day_rows", "telemetry_messages", "result_messages", "archived_results",
+          "worn_fleet_messages")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> pd.DataFrame:

@@ -210,6 +210,11 @@ def vault_power_on_hours_midrank_23d(spark, data_dir):
     return P.vault_power_on_hours(_events(spark, data_dir), 23, quantiles="midrank")
 
 
+def vault_power_on_hours_tdigest_3d(spark, data_dir):
+    """3-day power-on summaries of every vault, with quartiles from mergeable digests."""
+    return P.vault_power_on_digests(materialize(P.disk_hours(_events(spark, data_dir), 3, vaults=None)))
+
+
 def disk_hours_3d(spark, data_dir):
     """Each disk's largest hours, first time and reading count per 3-day window and vault, all vaults."""
     disks = P.disk_hours(_events(spark, data_dir), 3, vaults=None)

@@ -40,25 +40,13 @@ def approx_quartiles(value: str, accuracy: int = APPROX_ACCURACY,
     return [F.get(arr, i).alias(name) for i, name in enumerate(names)]
 
 
-def midrank_quantiles(values: DataFrame, keys: list[str], value: str,
-                      qs: tuple[float, ...] = QUARTILES,
-                      names: tuple[str, ...] = QUARTILE_NAMES,
-                      buckets: int = MIDRANK_BUCKETS) -> DataFrame:
-    """Exact mid-rank quantiles of ``value`` per ``keys`` group.
+def mid_positions(values: DataFrame, keys: list[str], value: str,
+                  buckets: int = MIDRANK_BUCKETS, weight: str | None = None) -> DataFrame:
+    """One row per group and distinct value: copies ``_k``, mid position ``_pos``, group total ``_n``.
 
-    Steps, all distributed:
-
-    1. collapse repeats into (group, value, copies) - a partial aggregate;
-    2. split each group's values into ``buckets`` ranges at approximate
-       quantile cut points, so no single task sorts a whole hot group;
-    3. cumulative counts: a running sum inside each (group, range), plus the
-       totals of the earlier ranges from a small per-group table;
-    4. per group and quantile, the neighbouring positions around ``q * n``
-       found with conditional min/max aggregates, then interpolated.
-
-    Returns one row per group with ``keys`` and the quantile columns.
+    ``weight`` names a column that says how many copies a row stands for.
     """
-    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_k"))
+    counts = values.groupBy(*keys, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_k"))
     cut_points = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*keys).agg(
         F.percentile_approx(value, cut_points, APPROX_ACCURACY).alias("_bounds"),
@@ -74,9 +62,31 @@ def midrank_quantiles(values: DataFrame, keys: list[str], value: str,
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
     running = F.sum("_k").over(Window.partitionBy(*keys, "_bucket").orderBy(value)
                                .rowsBetween(Window.unboundedPreceding, 0))
-    positioned = (placed.withColumn("_cum", running)
+    return (placed.withColumn("_cum", running)
                   .join(before, [*keys, "_bucket"])
                   .withColumn("_pos", F.col("_before") + F.col("_cum") - F.col("_k") / 2.0))
+
+
+def midrank_quantiles(values: DataFrame, keys: list[str], value: str,
+                      qs: tuple[float, ...] = QUARTILES,
+                      names: tuple[str, ...] = QUARTILE_NAMES,
+                      buckets: int = MIDRANK_BUCKETS, weight: str | None = None) -> DataFrame:
+    """Exact mid-rank quantiles of ``value`` per ``keys`` group.
+
+    Steps, all distributed:
+
+    1. collapse repeats into (group, value, copies) - a partial aggregate;
+    2. split each group's values into ``buckets`` ranges at approximate
+       quantile cut points, so no single task sorts a whole hot group;
+    3. cumulative counts: a running sum inside each (group, range), plus the
+       totals of the earlier ranges from a small per-group table;
+    4. per group and quantile, the neighbouring positions around ``q * n``
+       found with conditional min/max aggregates, then interpolated.
+
+    Returns one row per group with ``keys`` and the quantile columns.
+    ``weight`` names a column that says how many copies a row stands for.
+    """
+    positioned = mid_positions(values, keys, value, buckets, weight)
     aggs = []
     for i, q in enumerate(qs):
         t = F.col("_n") * F.lit(q)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vaultlens.functions.windows import window_start
 from vaultlens.operators import quantiles as Q
+from vaultlens.operators.digest import centroids, digest_quantiles
 from vaultlens.session import materialize
 
 POWER_ON_VAULTS = (1090, 1120)
@@ -129,3 +130,15 @@ def fleet_power_on_quantiles(events: DataFrame, horizons=(1, 3, 23),
              for q, name in zip(quartiles, Q.QUARTILE_NAMES)]
     return fleet.select(F.col("horizon_days").cast("int").alias("horizon_days"),
                         "window_start", "vaults", "n", "min_hours", *clamp, "max_hours")
+
+
+def vault_power_on_digests(disks: DataFrame, keys: tuple[str, ...] = ("window_start", "vault_id")) -> DataFrame:
+    """Power-on summaries whose quartiles come from a digest of each group's disks.
+
+    ``disks`` comes from :func:`disk_hours`. The centroids could be stored and
+    merged later; extent and count are exact.
+    """
+    extent = disks.groupBy(*keys).agg(F.min("first_ts").alias("first_ts"), F.count(F.lit(1)).alias("n"),
+                                      F.min("max_hours").alias("min_hours"), F.max("max_hours").alias("max_hours"))
+    quartiles = digest_quantiles(centroids(disks, list(keys), "max_hours"), list(keys))
+    return extent.join(quartiles, list(keys)).select(*RESULT_COLUMNS)

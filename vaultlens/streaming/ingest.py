@@ -85,15 +85,14 @@ def latest_progress(spark: SparkSession, folder: str, batch_id: int) -> str | No
     root, fs = _fs(spark, folder)
     if not fs.exists(root):
         return None
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(
-                status.getPath().suffix("/_SUCCESS")):
-            bid = int(name.split("=", 1)[1])
-            if bid < batch_id:
-                ids.append(bid)
-    return f"{folder}/batch={max(ids)}" if ids else None
+    names = (status.getPath().getName() for status in fs.listStatus(root))
+    ids = (int(name.split("=", 1)[1]) for name in names if name.startswith("batch="))
+    # From the newest one back; nearly always the first is committed.
+    for number in sorted((n for n in ids if n < batch_id), reverse=True):
+        path = f"{folder}/batch={number}"
+        if fs.exists(_fs(spark, f"{path}/_SUCCESS")[0]):
+            return path
+    return None
 
 
 def _carried(spark: SparkSession, out_dir: str, batch_id: int) -> dict[str, object]:
