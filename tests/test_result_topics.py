@@ -16,7 +16,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from vaultlens.sources.replay import END_OF_STREAM_RECORD, replay_csv_to_topic
-from vaultlens.sources.results import export_result_topics, write_topic_csv
+from vaultlens.sources.results import (export_result_topics, export_stored_messages, log_skipped,
+                                       write_topic_files)
 from vaultlens.sources.results import read_result_messages
 
 
@@ -64,18 +65,26 @@ def test_export_lines_match_python(spark, data_root, folder):
     assert not diff, diff[:3]
 
 
-def test_export_writes_header_once_then_lines(spark, sf0001, scratch_dir):
+def _files(out: str) -> dict[str, list[str]]:
+    return {f.removesuffix(".csv"): open(os.path.join(out, f), newline="").read().splitlines() for f in os.listdir(out) if f.endswith(".csv")}
+
+
+def test_a_restart_goes_on_after_the_last_line(spark, sf0001, scratch_dir):
     messages = read_result_messages(spark, sf0001)
-    out = os.path.join(scratch_dir, "export")
-    write_topic_csv(messages, out, files_per_topic=3)
+    middle = messages.where("topic = 'q1_1'").agg({"offset": "avg"}).first()[0]
     expected = _expected_lines(os.path.join(sf0001, "result_messages.parquet"))
-    q1 = os.path.join(out, "topic=q1_1")
-    text = "".join(open(os.path.join(q1, f)).read() for f in sorted(os.listdir(q1))
-                   if f.startswith("part-"))
-    lines = text.splitlines()
-    assert lines[0] == "timestamp,vault_id,count,mean_s194,stddev_s194"
-    want = [v for k, v in sorted(expected.items()) if k[0] == "q1_1"]
-    assert lines[1:] == want
+    for sitting in (messages.where(f"offset < {middle}"), messages, messages):
+        export_stored_messages(sitting, scratch_dir)
+        write_topic_files(spark, scratch_dir)
+    files = _files(scratch_dir)
+    assert files["q1_1"][0] == "timestamp,vault_id,count,mean_s194,stddev_s194"
+    assert {t: lines[1:] for t, lines in files.items()} == {t: [v for k, v in sorted(expected.items()) if k[0] == t] for t, _, _ in expected}
+
+
+def test_each_skipped_message_is_logged(caplog):
+    rows = [{"topic": "q1_1", "partition": 0, "offset": n, "value": value} for n, value in enumerate(["[1]", None, ""])]
+    log_skipped(iter(rows))
+    assert [f"offset {n}" in r.getMessage() for n, r in enumerate(caplog.records)] == [True] * 3
 
 
 def test_replay_matches_json_dumps(spark, data_root):
@@ -119,11 +128,8 @@ def test_streaming_export_resumes_without_loss_or_repeat(spark, data_root, scrat
     start_export(stream.parquet(landing), out, ckpt).awaitTermination()
     lines = exported_lines(spark, out)
     expected = _expected_lines(os.path.join(data_dir, "result_messages.parquet"))
-    got = [r.line for r in lines.collect()]
-    headers = {r.topic: r.line for r in lines.where("line LIKE 'timestamp,%' OR line LIKE 'ts,%' "
-                                                     "OR line LIKE 'throughput,%'").collect()}
-    assert len(got) == len(expected) + len(headers)
-    assert sorted(l for l in got if l not in headers.values()) == sorted(expected.values())
+    assert {(r.topic, r.partition, r.offset): r.line for r in lines.collect()} == expected
+    assert lines.count() == len(expected)
 
 
 def test_replay_publishes_in_seq_order_with_marker_last(spark, sf0001, scratch_dir):
@@ -144,6 +150,7 @@ def test_repeated_members_keep_the_last_value(spark):
     # Made-up result messages for the test.
     rows = [("q9_1", 0, 1, '{"a": 1e-05, "b": "x,y", "c": null}'),
             ("q9_1", 0, 2, '{"a": 2, "a": "z", "b": 1.50}'),
+            ("q9_1", 0, 5, '{"b": {"a": 2, "c": [{"a": 3}, "]"]}, "a": 1.0, "c": "{[\\"a\\": 7"}'),
             ("q9_1", 0, 3, '[1, 2]'), ("q9_1", 0, 4, '{"a": 3')]
     df = spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
     got = {r.offset: r.line for r in export_lines(df).collect()}
@@ -154,5 +161,7 @@ def test_repeated_members_keep_the_last_value(spark):
         except ValueError:
             continue
         if isinstance(obj, dict):
+            # Lists and objects are written as JSON, with numbers as numbers.
+            obj |= {k: v for k, v in json.loads(value).items() if isinstance(v, (dict, list))}
             expected[off] = _csv_text([_field(obj.get(k)) for k in ("a", "b", "c")])
     assert got == expected

@@ -240,14 +240,13 @@ def replay_csv_to_topic(spark, data_dir):
 
 
 def export_result_topics(spark, data_dir):
-    """CSV lines of every result topic, also written as one folder per topic
+    """CSV lines of every result topic, also written as one file per topic
     (header first) under a fresh shared folder."""
     use_utc(spark)
-    messages = RS.read_result_messages(spark, data_dir)
-    # The lines are computed once: the range bounds, the files and the result read them.
-    lines = materialize(RS.export_lines(messages))
-    RS.write_topic_lines(lines, RS.header_lines(messages), shared_dir(spark, "result-csv"))
-    return lines
+    out = shared_dir(spark, "result-csv")
+    RS.export_stored_messages(RS.read_result_messages(spark, data_dir), out)
+    RS.write_topic_files(spark, out)
+    return RS.exported_lines(spark, out)
 
 
 def emission_metrics(spark, data_dir):

@@ -55,16 +55,31 @@ _MEMBER = rf'"({_STRING_BODY})"\s*:\s*("{_STRING_BODY}"|-?[0-9][0-9.eE+-]*|true|
 _NUMBER = r"\A-?[0-9][0-9.eE+-]*\z"
 
 
+_STRING = f'"{_STRING_BODY}"'
+# A list or object without others inside; strings are passed over as wholes.
+_INNERMOST = rf'({_STRING})|[\[{{][^\[\]{{}}"]*+(?:{_STRING}[^\[\]{{}}"]*+)*+[\]}}]'
+
+
+def _own_members(value: Column) -> Column:
+    """The text between an object's braces, without the lists and objects inside it."""
+    body = F.regexp_extract(value, r"(?s)\A\s*\{(.*)\}\s*\z", 1)
+    nested = F.length(F.regexp_replace(F.regexp_replace(body, _STRING, ""), r"[^\[{]++", ""))
+    # Each pass takes away the innermost ones, so as many passes as there are suffice.
+    emptied = F.aggregate(F.sequence(F.lit(1), nested), body, lambda text, _: F.regexp_replace(text, _INNERMOST, "$1"))
+    return F.when(nested > 0, emptied).otherwise(body)
+
+
 def raw_number_tokens(value: Column) -> Column:
-    """``array<struct<k, v>>`` of the members of a flat object, with each
-    value's text exactly as written.
+    """``array<struct<k, v>>`` of an object's plain members, with each value's
+    text exactly as written.
 
     ``from_json`` re-renders numbers (``1e-05`` becomes ``1.0E-5``); these
-    tokens keep the original text. Meant for flat objects, the published
-    result layout.
+    tokens keep the original text. Members whose value is a list or an object
+    are left out, and so are the members inside those.
     """
-    keys = F.regexp_extract_all(value, F.lit(_MEMBER), 1)
-    tokens = F.regexp_extract_all(value, F.lit(_MEMBER), 2)
+    own = _own_members(value)
+    keys = F.regexp_extract_all(own, F.lit(_MEMBER), 1)
+    tokens = F.regexp_extract_all(own, F.lit(_MEMBER), 2)
     return F.arrays_zip(keys.alias("k"), tokens.alias("v"))
 
 

@@ -2,7 +2,7 @@
 
 Every result row is published as one JSON object on a topic such as
 ``q1_1`` or its metrics twin ``m_q1_1``. The exporter reads each topic in
-offset order, skips (and counts) anything that is not a JSON object, and
+offset order, skips (and logs) anything that is not a JSON object, and
 appends one CSV line per object to a file named after the topic. The
 header is the member names of the topic's first written object, in their
 JSON order, written once; each line holds the values in header order:
@@ -13,11 +13,15 @@ field quoted only when it holds a comma, a double quote or a line break.
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Iterator
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vaultlens.functions.json_text import raw_number, raw_number_tokens, single_json_value
+from vaultlens.streaming.ingest import latest_progress
 
 RESULTS_TABLE = "result_messages"
 METRIC_PREFIX = "m_"
@@ -98,60 +102,36 @@ def export_result_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_lines(read_result_messages(spark, data_dir))
 
 
-def header_lines(messages: DataFrame) -> DataFrame:
-    """``(topic, line)``: the header line of each topic's file."""
-    return topic_headers(json_objects(messages)).select(
-        "topic", csv_line(F.col("header")).alias("line"))
-
-
-def write_topic_csv(messages: DataFrame, out_dir: str, files_per_topic: int | None = None) -> None:
-    """Write one CSV folder per topic: header first, then lines by offset."""
-    write_topic_lines(export_lines(messages), header_lines(messages), out_dir, files_per_topic)
-
-
-def write_topic_lines(lines: DataFrame, headers: DataFrame, out_dir: str,
-                      files_per_topic: int | None = None) -> None:
-    """Write ``(topic, partition, offset, line)`` rows under their ``(topic, line)`` headers.
-
-    Lines are range-partitioned by (topic, partition, offset), so a busy topic
-    spreads over several writers; each writer's part file holds a contiguous
-    offset range, and reading a topic's parts in name order gives the header
-    and then every line in offset order. Rerunning overwrites.
-    """
-    body = lines.select("topic", F.lit(1).alias("_kind"), "partition", "offset", "line")
-    head = headers.select("topic", F.lit(0).alias("_kind"), F.lit(-1).alias("partition"),
-                          F.lit(-1).cast("long").alias("offset"), "line")
-    both = body.unionByName(head)
-    parts = files_per_topic or lines.sparkSession.sparkContext.defaultParallelism
-    (both.repartitionByRange(parts, "topic", "_kind", "partition", "offset")
-     .sortWithinPartitions("topic", "_kind", "partition", "offset")
-     .select("topic", "line")
-     .write.mode("overwrite").partitionBy("topic").text(out_dir))
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def log_skipped(rows: Iterator[Row]) -> None:
+    """One log line for each message that is no JSON object."""
+    for row in rows:
+        log.warning("skipped %s/%d at offset %d, no JSON object: %.200s", row["topic"], row["partition"], row["offset"], row["value"])
+
+
 def export_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Export one micro-batch of result messages (idempotent by batch id).
+    """Export one batch of result messages (idempotent by batch id).
 
     Topics seen for the first time get their header from this batch's first
-    object and a header line; known topics reuse the stored header. Lines go
-    to ``<out_dir>/_lines/batch=<id>/_topic=<topic>``, header first, then by
-    offset, and messages that are not JSON objects to ``_skipped``; the batch's
-    progress is written last, so a restart resumes after the last finished
-    batch.
+    object; known topics reuse the stored one. Lines go to ``_lines``, messages
+    that are not JSON objects to the log of the task that meets them and to
+    ``_skipped``. The batch's progress is written last, so a restart resumes
+    after the last finished batch. :func:`write_topic_files` makes the CSV
+    files of what is exported so far.
     """
     spark = batch.sparkSession
     done = f"{out_dir}/_progress/batch={batch_id}"
     if _exists(spark, f"{done}/_SUCCESS"):
         return
     is_object = is_json_object(F.col("value"))
-    (batch.where(~is_object).select("topic", "partition", "offset", "value")
-     .write.mode("overwrite").parquet(f"{out_dir}/_skipped/batch={batch_id}"))
+    skipped = f"{out_dir}/_skipped/batch={batch_id}"
+    batch.where(~is_object).select("topic", "partition", "offset", "value").write.mode("overwrite").parquet(skipped)
+    spark.read.schema("topic string, partition int, offset long, value string").parquet(skipped).foreachPartition(log_skipped)
     progress = batch.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(is_object).alias("written"),
         (F.max("offset") + 1).alias("next_offset"))
@@ -164,31 +144,53 @@ def export_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         fresh = fresh.join(known.select("topic"), "topic", "left_anti")
     fresh.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
     headers = spark.read.parquet(seen).where(F.col("batch") <= batch_id).select("topic", "header")
-    lines = (objects.join(headers, ["topic"])
-             .select("topic", F.lit(1).alias("_kind"), "partition", "offset",
-                     object_line(F.col("value"), F.col("header")).alias("line")))
-    head = spark.read.parquet(f"{seen}/batch={batch_id}").select(
-        "topic", F.lit(0).alias("_kind"), F.lit(-1).alias("partition"),
-        F.lit(-1).cast("long").alias("offset"), csv_line(F.col("header")).alias("line"))
-    both = lines.unionByName(head)
-    parts = spark.sparkContext.defaultParallelism
-    (both.repartitionByRange(parts, "topic", "_kind", "partition", "offset")
-     .sortWithinPartitions("topic", "_kind", "partition", "offset")
-     .select(F.col("topic").alias("_topic"), "line")
-     .write.mode("overwrite").partitionBy("_topic").text(f"{out_dir}/_lines/batch={batch_id}"))
+    (objects.join(headers, ["topic"])
+     .select("topic", "partition", "offset", object_line(F.col("value"), F.col("header")).alias("line"))
+     .write.mode("overwrite").parquet(f"{out_dir}/_lines/batch={batch_id}"))
     progress.write.mode("overwrite").parquet(done)
-    for row in spark.read.parquet(done).where("written < messages").collect():
-        log.warning("skipped %d messages of topic %s that are not JSON objects, kept under %s/_skipped",
-                    row["messages"] - row["written"], row["topic"], out_dir)
 
 
-def start_export(messages: DataFrame, out_dir: str, checkpoint: str,
-                 available_now: bool = True):
-    """Export a stream of result messages (Kafka or files) to CSV lines per topic.
+def export_stored_messages(messages: DataFrame, out_dir: str) -> None:
+    """Export what a stored topic table holds beyond the progress under ``out_dir``."""
+    spark = messages.sparkSession
+    last = latest_progress(spark, f"{out_dir}/_progress", 1 << 62)
+    if last:
+        reached = export_progress(spark, out_dir).select("topic", "partition", "next_offset")
+        messages = messages.join(reached, ["topic", "partition"], "left") \
+            .where("next_offset IS NULL OR offset >= next_offset").drop("next_offset")
+    export_batch(messages, int(last.rsplit("=", 1)[1]) + 1 if last else 0, out_dir)
+
+
+def write_topic_files(spark: SparkSession, out_dir: str) -> None:
+    """Put all lines exported so far into one file per topic, ``<out_dir>/<topic>.csv``.
 
-    Read a topic's file as ``_lines/batch=*/_topic=<topic>/part-*`` in batch
-    and part order: the header line comes once, then every line by offset.
+    The header comes first, then each line by offset. One task writes a
+    topic's file, sorted with spilling; the finished file takes the place of
+    the one before it at once.
     """
+    body = exported_lines(spark, out_dir).withColumn("_kind", F.lit(1))
+    head = spark.read.parquet(f"{out_dir}/_headers").select("topic", csv_line(F.col("header")).alias("line"), F.lit(0).alias("_kind"))
+    written = f"{out_dir}/_files-{uuid.uuid4().hex[:12]}"
+    (body.unionByName(head, allowMissingColumns=True).repartition("topic")
+     .sortWithinPartitions("topic", "_kind", "partition", "offset")
+     .select(F.col("topic").alias("_topic"), "line").write.partitionBy("_topic").text(written))
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(written)
+    files = folder.getFileSystem(conf)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    replace = spark.sparkContext._gateway.new_array(rename, 1)
+    replace[0] = rename.OVERWRITE
+    for topic in files.listStatus(folder):
+        name = topic.getPath().getName()
+        if name.startswith("_topic="):
+            part, = (f.getPath() for f in files.listStatus(topic.getPath()))
+            target = jvm.org.apache.hadoop.fs.Path(out_dir, unquote(name.removeprefix("_topic=")) + ".csv")
+            jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), conf).rename(files.makeQualified(part), files.makeQualified(target), replace)
+
+
+def start_export(messages: DataFrame, out_dir: str, checkpoint: str,
+                 available_now: bool = True):
+    """Export a stream of result messages (Kafka or files); see :func:`export_batch`."""
     writer = (messages.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: export_batch(df, bid, out_dir)))
     if available_now:
@@ -197,9 +199,8 @@ def start_export(messages: DataFrame, out_dir: str, checkpoint: str,
 
 
 def exported_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every exported line with its topic and batch (header lines included)."""
-    text = spark.read.text(f"{out_dir}/_lines")
-    return text.select(F.col("_topic").alias("topic"), "batch", F.col("value").alias("line"))
+    """``(topic, partition, offset, line)`` of every message exported so far."""
+    return spark.read.parquet(f"{out_dir}/_lines").drop("batch")
 
 
 def export_progress(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -14,9 +14,11 @@ maxima of earlier batches are carried in from ``progress/`` (one cumulative
 row per batch; only the latest one is read). Downstream window queries drop a row exactly when its clock already
 passed its window's end, whatever the micro-batch boundaries were.
 
-A batch writes ``events`` and ``rejects`` for its id with overwrite, then
-its ``progress`` row last; a batch whose progress row exists is skipped, so
-a restart from the checkpoint neither loses nor duplicates messages.
+A batch's ``events`` are written aside and moved into place as a whole, so
+queries that read them meanwhile never see a part of a batch. Its ``progress``
+row comes last; a batch whose progress row exists is skipped, and events
+already in place stay, so a restart from the checkpoint neither loses nor
+duplicates messages.
 """
 
 from __future__ import annotations
@@ -61,7 +63,9 @@ def topic_file_stream(spark: SparkSession, folder: str,
 
 
 def event_stream(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The ingested events as a stream, for the window queries."""
+    """The ingested events as a stream, for the window queries; there may be none yet."""
+    path, fs = _fs(spark, f"{out_dir}/events")
+    fs.mkdirs(path)
     return spark.readStream.schema(EVENT_SCHEMA).parquet(f"{out_dir}/events")
 
 
@@ -96,13 +100,14 @@ def latest_progress(spark: SparkSession, folder: str, batch_id: int) -> str | No
 
 
 def _carried(spark: SparkSession, out_dir: str, batch_id: int) -> dict[str, object]:
-    """Clocks (microseconds) as of the end of the latest batch before ``batch_id``."""
+    """Clocks and first arrival (microseconds) as of the end of the latest batch before ``batch_id``."""
     path = latest_progress(spark, f"{out_dir}/progress", batch_id)
     if path is None:
         return {}
     row = spark.read.parquet(path).first()
     return {} if row is None else {"high_ts": row["max_ts"],
-                                   "high_failure_ts": row["max_failure_ts"]}
+                                   "high_failure_ts": row["max_failure_ts"],
+                                   "first_msg_ts": row["first_msg_ts"]}
 
 
 def failure_clock(failure: str = "failure", ts: str = "ts"):
@@ -126,15 +131,19 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     batch_max: dict = {}
     stamped = with_high_ts(accepted, {"high_ts": None, "high_failure_ts": failure_clock()},
                            carried, batch_max)
-    (stamped.withColumn("day", day_of("ts"))
-     .write.mode("overwrite").partitionBy("day")
-     .parquet(f"{out_dir}/events/batch={batch_id}"))
+    target, fs = _fs(spark, f"{out_dir}/events/batch={batch_id}")
+    if not fs.exists(target):
+        aside = f"{out_dir}/_incoming/batch={batch_id}"
+        stamped.withColumn("day", day_of("ts")).write.mode("overwrite").partitionBy("day").parquet(aside)
+        fs.mkdirs(target.getParent())
+        fs.rename(_fs(spark, aside)[0], target)
     # Cumulative clocks as of the end of this batch, written last.
     ends = [batch_max.get(n) for n in ("high_ts", "high_failure_ts")]
     priors = [carried.get(n) for n in ("high_ts", "high_failure_ts")]
     clocks = [max((x for x in (end, prior) if x is not None), default=None)
               for end, prior in zip(ends, priors)]
-    (spark.createDataFrame([tuple(clocks)], "max_ts long, max_failure_ts long")
+    arrivals = [r for r in (carried.get("first_msg_ts"), decoded.agg(F.unix_micros(F.min("msg_ts"))).first()[0]) if r is not None]
+    (spark.createDataFrame([(*clocks, min(arrivals, default=None))], "max_ts long, max_failure_ts long, first_msg_ts long")
      .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/progress/batch={batch_id}"))
     decoded.unpersist()
 

@@ -21,6 +21,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from vaultlens.functions.windows import HORIZON_SUFFIX, HORIZONS
 from vaultlens.operators.sequence import positions
@@ -81,25 +82,24 @@ def publish_batch(rows: DataFrame, batch_id: int, question: str, days: int, run_
     rows.unpersist()
 
 
-def run_stream_job(spark: SparkSession, question: str, events: DataFrame, run_dir: str,
-                   horizons=HORIZONS, available_now: bool = True) -> None:
-    """Run (or resume) the question's window queries for every horizon."""
+def start_window_job(spark: SparkSession, question: str, days: int, events: DataFrame, run_dir: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Start (or resume) the question's window query for one horizon."""
     # A restarted job keeps its first start, so throughput covers the whole run.
     started = f"{run_dir}/started"
     if not _exists(spark, f"{started}/_SUCCESS"):
         spark.createDataFrame([(time.time(),)], "at double").write.mode("overwrite").parquet(started)
     started_at = spark.read.parquet(started).first()["at"]
-    queries = []
-    for days in horizons:
-        results = SQ.QUESTIONS[question](events, days)
-        writer = (results.writeStream.outputMode("append")
-                  .option("checkpointLocation", f"{run_dir}/checkpoints/{days}d")
-                  .foreachBatch(lambda df, bid, d=days: publish_batch(
-                      df, bid, question, d, run_dir, started_at)))
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        queries.append(writer.start())
-    for query in queries:
+    writer = (SQ.QUESTIONS[question](events, days).writeStream.outputMode("append")
+              .option("checkpointLocation", f"{run_dir}/checkpoints/{days}d")
+              .foreachBatch(lambda df, bid: publish_batch(df, bid, question, days, run_dir, started_at)))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def run_stream_job(spark: SparkSession, question: str, events: DataFrame, run_dir: str,
+                   horizons=HORIZONS) -> None:
+    """Run (or resume) the question's window queries for every horizon over what has arrived."""
+    for query in [start_window_job(spark, question, days, events, run_dir) for days in horizons]:
         query.awaitTermination()
 
 
