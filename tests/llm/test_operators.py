@@ -232,3 +232,27 @@ def test_tables_of_few_short_texts(spark, size):
         repeats = {i for i, t in enumerate(texts) if t and len(t) >= 50 and t in texts[:i]}
         shared = {r["doc_id"]: r["n_removed"] for r in repeated_bytes.remove_shared_bytes(docs).collect()}
         assert shared == {i: len(t) if i in repeats else 0 for i, t in enumerate(texts)}
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark, scratch_dir):
+    """Invented documents: clean ones, each stored twice, some without an id or with another's, and a benchmark passage."""
+    import corpus_pipeline
+
+    draw = random.Random(9)
+    words = {lang: ["".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(200)] for lang, letters in (("en", "abcdefgh"), ("de", "ijklmnop"))}
+    texts = [(lang, " ".join(draw.choices(words[lang], k=80))) for lang in words for _ in range(20)]
+    passage = " ".join(f"item{i}" for i in range(30))
+    rows = [(None if i % 10 == 0 else i // 2, text, lang, "web", len(text)) for i, (lang, text) in enumerate(texts)] * 2
+    rows += [(900, f"{texts[0][1]} {passage}", "en", "web", 1), (None, f"{passage} {texts[1][1]}", "en", "web", 1)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch_dir}/documents.parquet")
+    # Two texts under one id: only the second one leaked.
+    spark.createDataFrame([(1, "some other words that no document holds"), (1, passage)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    kept = []
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        docs = stage(spark, docs, scratch_dir)
+        kept.append(sorted(r["text"] for r in docs.collect()))
+    assert kept[0] == sorted([t for _, t in texts] + [rows[-1][1], rows[-2][1]])
+    assert kept[1] == kept[2] == sorted(t for _, t in texts)
+    # The mix takes each row once, with its number of copies.
+    assert len(set(kept[3])) == len(kept[3]) and set(kept[3]) <= set(kept[2])

@@ -74,10 +74,12 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame, similarity: floa
 
     Columns: the key, `item_id`, `start_word` and `similarity` of the best
     window. Items of fewer than five words have no shingle and match nothing;
-    null texts are empty; a document shorter than an item is one window.
+    null texts are empty; a document shorter than an item is one window. Of
+    items that share an id, each text is searched, and the best window counts.
+    Documents need keys of their own: texts under the same key count as one.
     """
-    items = benchmark.where(F.col(item).isNotNull()).select(F.col(item).alias("item_id"), _words(F.col(text)).alias("words")) \
-        .dropDuplicates(["item_id"])
+    named = F.struct(F.col(item).alias("id"), F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("text")).alias("item_id")
+    items = benchmark.where(F.col(item).isNotNull()).select(named, _words(F.col(text)).alias("words")).dropDuplicates(["item_id"])
     cut = materialize(items.select("item_id", "words", _places(F.col("words")).alias("item_place")).select(
         "item_id", "item_place", F.size("words").alias("item_words"), _shingle_at(F.col("words"), F.col("item_place")).alias("hash"),
         F.when(F.col("item_place") > 0, _shingle_at(F.col("words"), F.col("item_place") - 1)).alias("hash_before")))
@@ -107,7 +109,7 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame, similarity: floa
         .groupBy(*keys).agg(F.sum(F.least("times", "item_times")).alias("shared"))
     score = F.col("shared") / (F.col("shingles") + F.col("item_shingles") - F.col("shared"))
     return met.join(shared, keys).withColumn("similarity", score).where(F.col("similarity") >= similarity) \
-        .groupBy("key", "item_id").agg(F.max(F.struct("similarity", (-F.col("start_word")).alias("back"))).alias("best")) \
+        .groupBy("key", F.col("item_id.id").alias("item_id")).agg(F.max(F.struct("similarity", (-F.col("start_word")).alias("back"))).alias("best")) \
         .select(F.col("key").alias(key), "item_id", (-F.col("best.back")).alias("start_word"), "best.similarity")
 
 

@@ -106,10 +106,10 @@ def text_form(text: Column) -> Column:
     return F.when(length < 1_000, "note").when(length < 10_000, "article").otherwise("long read")
 
 
-def balanced_mix(documents: DataFrame) -> DataFrame:
+def balanced_mix(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """`mix_sources` by text form, language and source with the default weights."""
-    formed = documents.select("doc_id", "text", "lang", "source", text_form(F.col("text")).alias("domain"))
-    return mix_sources(formed, ["domain", "lang", "source"], {"lang": LANGUAGE_WEIGHTS})
+    formed = documents.select(key, "text", "lang", "source", text_form(F.col("text")).alias("domain"))
+    return mix_sources(formed, ["domain", "lang", "source"], {"lang": LANGUAGE_WEIGHTS}, key=key)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
