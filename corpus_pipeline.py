@@ -17,7 +17,12 @@ from vaultlens.llm.language_id import identify_languages, train_language_model
 from vaultlens.llm.mixing import balanced_mix
 from vaultlens.llm.pii import redact
 from vaultlens.llm.simhash import near_duplicates
-from vaultlens.session import shared_dir
+from vaultlens.session import materialize, shared_dir
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with `_row`, a number of each row, so that rows with equal or null ids are told apart."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,15 +32,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    first = near_duplicates(docs, shingle=3, distance=2).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keeps the first row of each group of near copies."""
+    rows = _numbered(docs)
+    first = near_duplicates(rows, shingle=3, distance=2, key="_row").where("_row = component_id").select("_row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    leaked = leaked_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaked.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = _numbered(docs)
+    leaked = leaked_passages(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), key="_row")
+    return rows.join(leaked.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,7 +55,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes documents, some more than once, so that forms, languages and sources get their weights."""
-    return docs.join(balanced_mix(docs).select("doc_id", "copies"), "doc_id")
+    rows = _numbered(docs)
+    return rows.join(balanced_mix(rows, key="_row").select("_row", "copies"), "_row").select(*docs.columns, "copies")
 
 
 STAGES = [

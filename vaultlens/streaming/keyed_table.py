@@ -70,6 +70,6 @@ class KeyedTable:
         self._replaced = [folder for folder in replaced if folder in self._written]
         self._written.difference_update(self._replaced)
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The rows as of the last finished batch, or None before the first one."""
-        return self._read(spark, self._versions(spark, 1 << 62))
+    def read(self, spark: SparkSession, before: int = 1 << 62) -> DataFrame | None:
+        """The rows as of the last finished batch (before ``before``), or None if there is none."""
+        return self._read(spark, self._versions(spark, before))
