@@ -20,9 +20,9 @@ from vaultlens.llm.simhash import near_duplicates
 from vaultlens.session import materialize, shared_dir
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """`docs` with `_row`, a number of each row, so that rows with equal or null ids are told apart."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+def _named(docs: DataFrame) -> DataFrame:
+    """`docs` with `_row`, which tells rows with equal or null ids apart by their text."""
+    return docs.withColumn("_row", F.md5(F.concat_ws(":", "doc_id", F.coalesce("text", F.lit(""))).cast("binary")))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,14 +33,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the first row of each group of near copies."""
-    rows = _numbered(docs)
+    # Rows may repeat as a whole, so here each one gets a number, stored with it.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
     first = near_duplicates(rows, shingle=3, distance=2, key="_row").where("_row = component_id").select("_row")
     return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    rows = _numbered(docs)
+    rows = _named(docs)
     leaked = leaked_passages(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), key="_row")
     return rows.join(leaked.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
 
@@ -55,8 +56,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes documents, some more than once, so that forms, languages and sources get their weights."""
-    rows = _numbered(docs)
-    return rows.join(balanced_mix(rows, key="_row").select("_row", "copies"), "_row").select(*docs.columns, "copies")
+    rows = _named(docs)
+    mix = balanced_mix(rows, key="_row").select("_row", "copies").dropDuplicates(["_row"])
+    return rows.join(mix, "_row").select(*docs.columns, "copies")
 
 
 STAGES = [
