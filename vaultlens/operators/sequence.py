@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 # Rows of the order key per chunk for positions; a chunk is one window task.
 CHUNK_SPAN = 1 << 20
-# Quantile chunks for running maxima.
+# Quantile chunks for running maxima, and the rows from which there are more.
 RUNNING_CHUNKS = 256
+CHUNK_ROWS = 1 << 20
+# Sampled rows per chunk that place the cuts of a larger number of chunks.
+CHUNK_SAMPLE = 100
 
 
 def positions(df: DataFrame, groups: list[str], order: str, name: str = "position",
@@ -49,52 +52,67 @@ def positions(df: DataFrame, groups: list[str], order: str, name: str = "positio
         "_chunk", "_before", "_in_chunk")
 
 
+def _numbers(values: list, kind: str) -> Column:
+    """A constant array, passed to the planner as one text however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
 def _chunk_of(key: Column, bounds: list[int]) -> Column:
-    """Index of the quantile range holding ``key``: a balanced comparison tree."""
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key >= F.lit(bounds[mid - 1]), build(mid, hi)).otherwise(build(lo, mid - 1))
-    return build(0, len(bounds))
+    """How many of the sorted ``bounds`` are at most ``key``, by binary search."""
+    cuts = _numbers(bounds, "bigint")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(cuts, at + step - 1) <= key, at + step).otherwise(at))
 
 
 def with_quantile_chunks(df: DataFrame, key: str, chunks: int = RUNNING_CHUNKS,
                          name: str = "_chunk", also: dict[str, Column] | None = None,
-                         ) -> tuple[DataFrame, int]:
+                         chunk_rows: int = CHUNK_ROWS) -> tuple[DataFrame, int]:
     """Add ``name``: index of the approximate-quantile range of integer ``key``.
 
-    The bounds (at most ``chunks - 1`` numbers) are collected to the driver;
-    the index is a balanced comparison tree, so it stays in generated code.
-    Returns the frame and the number of chunks. Aggregates in ``also`` are
-    computed in the same pass; their values replace the columns in ``also``
-    (as a dict, updated in place) for the caller.
+    There are ``chunks`` ranges, or more where these would hold over
+    ``chunk_rows`` rows each; the cuts of a larger number come from a sample,
+    which affects only how even the ranges are. The cuts, one number a range,
+    are collected to the driver. Returns the frame and the number of chunks.
+    Aggregates in ``also`` are computed in the same pass; their values replace
+    the columns in ``also`` (as a dict, updated in place) for the caller.
     """
-    qs = [i / chunks for i in range(1, chunks)]
     extra = also or {}
-    row = df.select(F.percentile_approx(key, qs, 10_000).alias("_b"),
+    row = df.select(_quantiles(key, chunks).alias("_b"), F.count(F.lit(1)).alias("_rows"),
                     *[agg.alias(n) for n, agg in extra.items()]).first()
     if also is not None:
-        also.update({n: (row[n] if row else None) for n in extra})
-    bounds = sorted(set(int(b) for b in ((row["_b"] if row else None) or [])))
+        also.update({n: row[n] for n in extra})
+    cuts = row["_b"]
+    wanted = -(-row["_rows"] // chunk_rows)
+    if wanted > chunks:
+        share = min(1.0, CHUNK_SAMPLE * wanted / row["_rows"])
+        cuts = df.select(key).sample(share, seed=1).select(_quantiles(key, wanted)).first()[0] or cuts
+    bounds = sorted({int(b) for b in cuts or []})
     chunk = _chunk_of(F.col(key), bounds) if bounds else F.lit(0)
     return df.withColumn(name, chunk), len(bounds) + 1
 
 
+def _quantiles(key: str, parts: int) -> Column:
+    """The values that cut ``key`` into ``parts`` (two or more) about equal parts."""
+    shares = _numbers([i / parts for i in range(1, parts)], "double")
+    return F.percentile_approx(key, shares, max(10_000, 10 * parts))
+
+
 def running_max_before(df: DataFrame, values: dict[str, Column], order: list[str],
                        chunk_key: str, chunks: int = RUNNING_CHUNKS,
-                       also: dict[str, Column] | None = None) -> DataFrame:
+                       also: dict[str, Column] | None = None,
+                       chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add, for each ``name -> value``, the max of ``value`` over rows strictly
     earlier in ``order`` (null when there are none; null values are skipped).
 
     ``order`` is a total order whose first column is the integer
-    ``chunk_key``. Chunk bounds are approximate quantiles of ``chunk_key`` (a
-    few hundred numbers collected to the driver), so chunks are balanced
-    whatever the distribution; rows with equal ``chunk_key`` share a chunk,
+    ``chunk_key``. Chunk bounds are approximate quantiles of ``chunk_key``, so
+    chunks are balanced whatever the distribution, and there are more of them
+    the more rows there are; rows with equal ``chunk_key`` share a chunk,
     which keeps the order consistent across chunks. The per-chunk table has
-    one row per chunk and is broadcast. ``also``: see :func:`with_quantile_chunks`.
+    one row per chunk. ``also``, ``chunk_rows``: see :func:`with_quantile_chunks`.
     """
-    chunked, n_chunks = with_quantile_chunks(df, chunk_key, chunks, also=also)
+    chunked, n_chunks = with_quantile_chunks(df, chunk_key, chunks, also=also, chunk_rows=chunk_rows)
     names = list(values)
     with_values = chunked.select("*", *[values[n].alias(f"_v_{n}") for n in names])
     per_chunk = with_values.groupBy("_chunk").agg(
