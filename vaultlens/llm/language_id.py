@@ -22,8 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultlens.llm.hashing import batch_bytes
+from vaultlens.llm.names import free_name
 
 UNDETERMINED = "und"
+#: A text is rejected if its likeliest language gets less than this share of what chance leaves.
+ABOVE_CHANCE = 1 / 15
 BUCKETS = 1 << 16
 DIMENSIONS = 16
 SUBWORD_LENGTHS = (3, 4)
@@ -156,14 +159,17 @@ def mean_scores(data: np.ndarray, offsets: np.ndarray, scores: np.ndarray) -> np
     return total / np.maximum(counts, 1)[:, None]
 
 
-def predict_language(text: Column, model: LanguageModel, reject_below: float = 0.3) -> Column:
+def predict_language(text: Column, model: LanguageModel, reject_below: float | None = None) -> Column:
     """A struct of `lang`, calibrated `score` and `rejected` for each text.
 
     Null texts and texts without a letter get `und`, score 0 and are
     rejected. Others get the likeliest language, and are rejected where its
-    probability is below `reject_below`; the default keeps texts that mix two
-    or three languages.
+    probability is below `reject_below`. By default that is little above pure
+    chance (1 / languages), which keeps texts that mix some of many languages.
     """
+    if reject_below is None:
+        chance = 1 / max(1, len(model.languages))
+        reject_below = chance + ABOVE_CHANCE * (1 - chance)
     kind = "struct<lang:string,score:double>"
 
     @F.arrow_udf(kind)
@@ -184,10 +190,11 @@ def predict_language(text: Column, model: LanguageModel, reject_below: float = 0
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """`documents` with `lang_pred`, `score` and `rejected` (replacing columns of these names)."""
-    kept = [documents[f"`{c}`"] for c in documents.columns if c not in ("lang_pred", "score", "rejected")]
-    return documents.select(*kept, predict_language(F.col(text), model).alias("_found")) \
-        .withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score"), "rejected": F.col("_found.rejected")}) \
-        .drop("_found")
+    kept = [documents[f"`{c}`"] for c in documents.columns if c.lower() not in ("lang_pred", "score", "rejected")]
+    found = free_name(documents, "_found")
+    return documents.select(*kept, predict_language(F.col(text), model).alias(found)) \
+        .withColumns({"lang_pred": F.col(found)["lang"], "score": F.col(found)["score"], "rejected": F.col(found)["rejected"]}) \
+        .drop(found)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
