@@ -5,8 +5,8 @@ e-mail addresses, IPv4 addresses, payment cards and phone numbers. Wide
 generators propose further spans that may overlap these. Gradient-boosted
 trees learn from the format and the surroundings of the candidates how
 confirmed data of each kind stands out from all other candidates. These are
-unlabelled, not wrong: one that scores like most confirmed spans that training
-left out is added.
+unlabelled, not wrong: one that scores like most confirmed spans of its kind
+in all texts is added.
 
 All work on texts is built-in column expressions; the trees are MLlib's.
 """
@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vaultlens.llm.names import free_name
 from vaultlens.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -34,16 +35,16 @@ BASE = {
 }
 WIDE = {
     "email": r"(?:\G|(?<![\p{L}\p{N}._%+-]))[\p{L}\p{N}._%+-]++(?:@|\x20?[(\[]at[)\]]\x20?)[\p{L}\p{N}.-]++",
+    "ip": r"(?:\G|(?<![0-9.]))[0-9]{1,3}+(?:(?:\.|\x20?[(\[](?:\.|dot)[)\]]\x20?)[0-9]{1,3}+){3}(?![0-9])",
+    "card": r"(?:\G|(?<![0-9]))[0-9](?:[\x20\u00A0._/-]{0,3}+[0-9]){13,18}+(?![0-9])",
     "phone": r"(?:\G|(?<![0-9]))\(?+[0-9](?:[\x20()./-]{0,3}+[0-9]){6,18}+",
 }
 # None of these tells whether a strict pattern fits, as a plus or an at sign would.
-FEATURES = ("email", "surplus", "grouped", "longest", "dots", "opened", "closed", "digit_before", "digit_after")
+FEATURES = ("email", "ip", "card", "surplus", "grouped", "longest", "dots", "opened", "closed", "digit_before", "digit_after")
 #: Candidates the trees are fitted on, at most about this many.
 TRAINING_CANDIDATES = 20_000
 #: Share of left-out confirmed spans that must pass the threshold of their kind.
 RECALL = 0.95
-#: With fewer confirmed candidates of a kind, all are learned from and set its threshold.
-LEAVE_OUT_FROM = 50
 
 
 def _digits(text: Column) -> Column:
@@ -60,8 +61,9 @@ def _passes_luhn(digits: Column) -> Column:
 
 
 def _confirmed(kind: Column, found: Column) -> Column:
-    """Whether a strict match also passes its kind's number check."""
+    """Whether a match also passes its kind's number check, however its numbers are parted."""
     count = F.length(_digits(found))
+    found = F.when(kind == "ip", F.regexp_replace(found, r"\x20?[(\[](?:\.|dot)[)\]]\x20?", ".")).otherwise(found)
     return F.when(kind == "ip", found.rlike(r"\A(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{0,2})(?:\.|\z)){4}\z")) \
         .when(kind == "card", F.when(count.between(14, 19), _passes_luhn(_digits(found))).otherwise(False)) \
         .when(kind == "phone", count.between(10, 15)).otherwise(True)
@@ -76,8 +78,8 @@ def candidates(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     """Every match of every generator: `key`, `kind`, `base`, `found`, `start`, `end`, `before`, `after`.
 
     `key` is a struct of the document's key and its text's hash. Offsets are code points, `end` exclusive. `base` tells a confirmed strict
-    match (true) from a wide candidate (false); strict matches that fail their
-    check are left out. `before` and `after` are up to 12 neighbouring characters.
+    match (true) from a wide candidate (false); addresses of machines, card numbers and
+    strict matches that fail their check are left out. `before` and `after` are up to 12 neighbouring characters.
     """
     texts = documents.select(_identity(F.col(key), F.col(text)).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]|[(\\[]at[)\\]]"))
     entries = []
@@ -97,15 +99,16 @@ def candidates(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = rows.withColumn("last", F.lag("number").over(order)).where("last IS NULL OR last < number")
     end = F.sum(F.col("gap") + F.length("found")).over(order)
     return rows.select("key", "kind", "strict", "found", "before", "after", end.alias("end")) \
-        .where(~F.col("strict") | _confirmed(F.col("kind"), F.col("found"))) \
+        .where(_confirmed(F.col("kind"), F.col("found")) | (~F.col("strict") & F.col("kind").isin("email", "phone"))) \
         .select("key", "kind", F.col("strict").alias("base"), "found", (F.col("end") - F.length("found")).alias("start"), "end", "before", "after")
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
     found, count = F.col("found"), lambda pattern: F.regexp_count("found", F.lit(pattern))
     return rows.withColumns({
-        "email": (F.col("kind") == "email").cast("int"), "surplus": F.greatest(count("[0-9]") - 15, F.lit(0)), "grouped": (count("[0-9]++") > 1).cast("int"),
-        "longest": F.array_max(F.transform(F.split(found, "[^0-9]"), F.length)), "dots": count(r"\.(?=[\p{L}\p{N}])"),
+        **{kind: (F.col("kind") == kind).cast("int") for kind in ("email", "ip", "card")},
+        "surplus": F.greatest(count("[0-9]") - 15, F.lit(0)), "grouped": (count("[0-9]++") > 1).cast("int"),
+        "longest": F.array_max(F.transform(F.split(found, "[^0-9]"), F.length)), "dots": F.when(F.col("kind").isin("email", "ip"), count(r"\.(?=[\p{L}\p{N}])|[(\[](?:\.|dot)[)\]]")).otherwise(0),
         "opened": F.col("before").rlike(r"(\A|[\s(,:;>+])\z").cast("int"), "closed": F.col("after").rlike(r"\A(\z|[\s),:;.<!?])").cast("int"),
         "digit_before": F.col("before").rlike(r"[0-9]\s?\z").cast("int"), "digit_after": F.col("after").rlike(r"\A\s?[0-9]").cast("int")})
 
@@ -122,8 +125,9 @@ def find_spans(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     """The selected spans: `key`, `kind`, `base`, `start`, `end`.
 
     All confirmed strict spans, and the wide candidates that overlap none of
-    them and pass the threshold of their kind. A kind without any confirmed
-    span gives no example to learn from, so none is added.
+    them and pass the threshold of their kind: the score that `RECALL` of its
+    confirmed candidates in the whole table reach. A kind without any confirmed
+    candidate gives no example to learn from, so none is added.
     """
     rows = materialize(candidates(documents, key, text).withColumns({"overlaps": _overlaps_base("key"), "confirmed": _overlaps_base("key", "kind")}))
     base = rows.where("base").select("key", "kind", "base", "start", "end")
@@ -136,20 +140,17 @@ def find_spans(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     # Each sort is drawn for itself, so the rarer one is never lost.
     share = F.when(F.col("confirmed"), TRAINING_CANDIDATES / 2 / confirmed).otherwise(TRAINING_CANDIDATES / 2 / (total - confirmed))
     drawn = materialize(_with_features(wide.where(draw < share * 1_000_000))
-                        .select("kind", *FEATURES, F.col("confirmed").cast("double").alias("label"), (draw % 5 == 0).alias("fifth")).coalesce(4))
-    many = [r["kind"] for r in drawn.where("label = 1").groupBy("kind").count().collect() if r["count"] >= LEAVE_OUT_FROM]
-    left_out = F.col("fifth") & F.col("kind").isin(many)
-    trees = GBTClassifier(maxIter=12, maxDepth=3, seed=5).fit(assembler.transform(drawn.where(~left_out)))
-    score = vector_to_array("probability")[1]
-    tests = trees.transform(assembler.transform(drawn.where((F.col("label") == 1) & (left_out | ~F.col("kind").isin(many)))))
+                        .select("kind", *FEATURES, F.col("confirmed").cast("double").alias("label")).coalesce(4))
+    trees = GBTClassifier(maxIter=12, maxDepth=3, seed=5).fit(assembler.transform(drawn))
+    judged = trees.transform(assembler.transform(_with_features(wide.where("confirmed OR NOT overlaps")))) \
+        .withColumn("score", vector_to_array("probability")[1])
     passes = F.lit(False)
-    for row in tests.groupBy("kind").agg(F.percentile(score, 1 - RECALL).alias("least")).collect():
+    for row in judged.where("confirmed").groupBy("kind").agg(F.percentile_approx("score", 1 - RECALL).alias("least")).collect():
         passes = passes | ((F.col("kind") == row["kind"]) & (F.col("score") >= row["least"] - 1e-9))
-    judged = trees.transform(assembler.transform(_with_features(wide.where("NOT overlaps")))).withColumn("score", score)
     near = Window.partitionBy("key").orderBy("start")
     # Of added candidates that overlap, the one that starts first stays.
     reach = F.max("end").over(near.rowsBetween(Window.unboundedPreceding, -1))
-    added = judged.where(passes).withColumn("reach", reach).where("reach IS NULL OR reach <= start")
+    added = judged.where(~F.col("overlaps") & passes).withColumn("reach", reach).where("reach IS NULL OR reach <= start")
     return base.union(added.select("key", "kind", "base", "start", "end"))
 
 
@@ -183,18 +184,19 @@ def redact(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     Spans that overlap are replaced together, under the kind of the first.
     All other columns and all texts without personal data stay as they are.
     """
+    row, own = free_name(documents, "_key"), free_name(documents, "_cuts")
     near = Window.partitionBy("key").orderBy("start", "end")
     reach = F.max("end").over(near.rowsBetween(Window.unboundedPreceding, -1))
     runs = find_spans(documents, key, text).withColumn("opens", (F.coalesce(reach, F.lit(0)) <= F.col("start")).cast("int")) \
         .withColumn("run", F.sum("opens").over(near.rowsBetween(Window.unboundedPreceding, 0)))
     cuts = runs.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("kind", "start").alias("kind")) \
-        .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("_cuts")).withColumnRenamed("key", "_key")
-    joined = documents.join(cuts, _identity(documents[key], documents[text]) == F.col("_key"), "left")
+        .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias(own)).withColumnRenamed("key", row)
+    joined = documents.join(cuts, _identity(documents[key], documents[text]) == F.col(row), "left")
     whole = documents[text]
-    last = lambda i: F.coalesce(F.get("_cuts", i - 1)["end"], F.lit(0)).cast("int")
-    kept = F.transform("_cuts", lambda s, i: F.concat(F.substring(whole, last(i) + 1, s["start"].cast("int") - last(i)), F.lit("["), s["kind"], F.lit("]")))
-    clean = F.concat(F.array_join(kept, ""), F.substring(whole, last(F.size("_cuts")) + 1, F.length(whole)))
-    return joined.select(*[F.when(F.col("_cuts").isNull(), whole).otherwise(clean).alias(text) if c == text else documents[f"`{c}`"]
+    last = lambda i: F.coalesce(F.get(own, i - 1)["end"], F.lit(0)).cast("int")
+    kept = F.transform(own, lambda s, i: F.concat(F.substring(whole, last(i) + 1, s["start"].cast("int") - last(i)), F.lit("["), s["kind"], F.lit("]")))
+    clean = F.concat(F.array_join(kept, ""), F.substring(whole, last(F.size(own)) + 1, F.length(whole)))
+    return joined.select(*[F.when(F.col(own).isNull(), whole).otherwise(clean).alias(text) if c == text else documents[f"`{c}`"]
                            for c in documents.columns])
 
 
