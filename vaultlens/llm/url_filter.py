@@ -3,7 +3,8 @@
 Names in hosts are often words run together. A unigram model of the pages'
 own words splits each into its likeliest words (Viterbi), and multinomial
 naive Bayes weighs host and path words. It learns what else is found in URLs
-whose host holds one of a few words that mark unwanted sites.
+whose host holds one of a few words that mark unwanted sites, and so also
+blocks hosts that hold none of these but only words that go with them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "exa
 UNWANTED = ("ads", "adult", "bet", "casino", "farm", "spam", "track", "xxx")
 #: Share of all words that each of these has at least when names are split.
 LEAST_SHARE = 1e-5
-LONGEST_WORD = 24
+#: A part of a host between dots is never longer, so no longer word can be in one.
+LONGEST_WORD = 63
 #: The public end of a host, with any port: its last label, or two as in `co.uk`.
 SUFFIX = r"\.(?:(?:ac|co|com|edu|go|gob|gov|gv|ltd|me|mil|ne|net|nom|or|org|plc|sch)\.[a-z]{2}|[^.:]++)\.?(?::[0-9]*+)?\z"
 
@@ -128,18 +130,19 @@ def judge_urls(pages: DataFrame, key: str = "page_id", url: str = "url", text: s
     """`host`, `path`, `rule`, `verdict` and `score` of every URL, beside its key.
 
     `score` is the log odds for blocking; it decides where no rule fits. A
-    missing URL has an empty host and path and no words.
+    missing URL has an empty host and path and no words. Every row is judged by
+    its own URL, also where rows repeat a key or have none.
     """
     host, path = host_of(F.col(url)), path_of(F.col(url))
     split = pages.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"))
     words = materialize(host_words(materialize(split.select("host").distinct()), materialize(word_counts(pages, text))))
     named = materialize(split.join(words, "host", "left").select("key", "host", "path", rule_for(F.col("host"), F.col("path"), rules).alias("fit"), F.concat("named", path_words(F.col("path"))).alias("words"))
-                        .select("key", "host", "path", "fit.rule", "fit.verdict", "words"))
+                        .select("key", "host", "path", "fit.rule", "fit.verdict", "words", F.monotonically_increasing_id().alias("row")))
     marks = F.array(*[F.lit(w) for w in UNWANTED])
     weights, start = word_weights(named.select("words", F.arrays_overlap("words", marks).alias("unwanted")))
-    scores = named.select("key", F.explode("words").alias("word")).join(weights, "word").groupBy("key").agg(F.sum("odds").alias("odds"))
+    scores = named.select("row", F.explode("words").alias("word")).join(weights, "word").groupBy("row").agg(F.sum("odds").alias("odds"))
     score = F.coalesce("odds", F.lit(0.0)) + start
-    return named.join(scores, "key", "left").select(
+    return named.join(scores, "row", "left").select(
         F.col("key").alias(key), "host", "path", "rule", F.coalesce("verdict", F.when(score > 0, "block").otherwise("allow")).alias("verdict"), score.alias("score"))
 
 
