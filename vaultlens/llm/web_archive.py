@@ -42,10 +42,11 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(number: int, uri: str | None, payload: bytes, original: int | None) -> bytes:
-    """One WARC record; a revisit of `original` holds no payload."""
+def _record(number: int | None, uri: str | None, payload: bytes, original: int | None) -> bytes:
+    """One WARC record; a revisit of `original` holds no payload. Pages without a number get a random identity."""
+    identity = uuid.uuid4().urn if number is None else f"{IDENTITY}{number}"
     block = HTTP_HEAD + (payload if original is None else b"")
-    fields = {"WARC-Type": "response" if original is None else "revisit", "WARC-Record-ID": f"<{IDENTITY}{number}>",
+    fields = {"WARC-Type": "response" if original is None else "revisit", "WARC-Record-ID": f"<{identity}>",
               "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Target-URI": uri and "".join(f"%{ord(c):02X}" if c <= " " else c for c in uri),
               "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}", "WARC-Profile": original is not None and REVISIT_PROFILE,
               "WARC-Refers-To": original is not None and f"<{IDENTITY}{original}>",
@@ -131,14 +132,19 @@ def _parse(record: bytes) -> tuple:
     """The fields of `RECORDS` from one WARC record."""
     head, _, block = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    number = lambda name: int(fields[name].strip("<>").removeprefix(IDENTITY)) if name in fields else None
+    number = lambda name: int(fields[name].strip("<>").removeprefix(IDENTITY)) if IDENTITY in fields.get(name, "") else None
     payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
-    return (number("WARC-Record-ID"), fields["WARC-Type"], number("WARC-Refers-To"), fields.get("WARC-Target-URI"),
-            fields["WARC-Payload-Digest"].removeprefix("sha1:"), payload)
+    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if fields["WARC-Type"] == "response" and payload_digest(payload) != digest:
+        raise ValueError(f"damaged record {fields['WARC-Record-ID']}: its payload doesn't have the digest {digest}")
+    return number("WARC-Record-ID"), fields["WARC-Type"], number("WARC-Refers-To"), fields.get("WARC-Target-URI"), digest, payload
 
 
 def read_packages(packages: DataFrame) -> DataFrame:
-    """All records of the packages at `path`, read one by one through their index."""
+    """All records of the packages at `path`, read one by one through their index.
+
+    A payload that doesn't have the digest in its record's head is an error.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch["path"].to_pylist()):
@@ -174,12 +180,13 @@ def archive_pages(pages: DataFrame, folder: str, key: str = "page_id", uri: str
 
     Of pages with equal payloads of `least_bytes` or more, the one with the
     smallest key is a response and the others revisit it. A null text is an
-    empty payload; keys are distinct whole numbers.
+    empty payload. Pages without a key revisit, too, but are never revisited;
+    rows that repeat the smallest key of their payload are all responses.
     """
     rows = pages.select(F.col(key).cast("long").alias("number"), F.col(uri).alias("uri"), F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("payload")) \
         .withColumn("digest", F.sha2("payload", 256))
     first = rows.where(F.length("payload") >= least_bytes).groupBy("digest").agg(F.min("number").alias("first"))
-    return write_packages(rows.join(first, "digest", "left").withColumn("original", F.when(F.col("first") != F.col("number"), F.col("first"))), folder)
+    return write_packages(rows.join(first, "digest", "left").withColumn("original", F.when(~F.col("first").eqNullSafe(F.col("number")), F.col("first"))), folder)
 
 
 def page_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +194,6 @@ def page_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = shared_dir(spark, "web-archive")
     packages = archive_pages(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
     records = materialize(read_packages(packages).select("record_id", "record_type", "refers_to", "payload_digest", F.length("payload").cast("long").alias("size")))
-    sizes = records.where("record_type = 'response'").select(F.col("record_id").alias("original"), F.col("size").alias("payload_bytes"))
-    return records.join(sizes, F.coalesce("refers_to", "record_id") == F.col("original")) \
+    sizes = records.where("record_type = 'response'").groupBy("payload_digest").agg(F.max("size").alias("payload_bytes"))
+    return records.join(sizes, "payload_digest") \
         .select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
