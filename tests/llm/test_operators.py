@@ -26,8 +26,9 @@ def _texts(seed: int, count: int = 60) -> list[str | None]:
 
 
 def _frame(spark, texts):
-    """Rows with an extra column whose name an operator also uses."""
-    return spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, key long").drop("key")
+    """Rows with extra columns whose names operators also use."""
+    extra = ("key", "_key", "_cuts", "_found", "_row", "copies", "tokens", "start", "kind", "fingerprint", "words")
+    return spark.createDataFrame([(i, t, *extra) for i, t in enumerate(texts)], ", ".join(["doc_id long, text string", *[f"{c} string" for c in extra]]))
 
 
 def test_repeated_passages_equal_a_scan_of_all_windows(spark):
@@ -104,6 +105,15 @@ def test_personal_data_spans_and_redaction(spark):
     assert [clean[i] for i in range(4)] == ["é [email]@c.de x", "[ip].5 256.1.1.1 [phone], [card]", None, "nothing 12"]
 
 
+def test_numbers_in_unusual_forms_are_added(spark):
+    """The addresses and card numbers are made up."""
+    texts = ["host 10.20.30.40 is up", "card 4465 7583 8288 9437 ok", "host 10[.]20[.]30[.]40 is up", "card 4465.7583.8288.9437 ok",
+             "host 10[.]20[.]30[.]400 is up", "card 4465.7583.8288.9438 ok"]
+    got = {r["doc_id"]: r["text"] for r in pii.redact(_frame(spark, texts)).collect()}
+    assert [got[i] for i in range(4)] == ["host [ip] is up", "card [card] ok"] * 2
+    assert got[4] == texts[4]
+
+
 @pytest.mark.parametrize("times", [2, 100])
 def test_unconfirmed_personal_data_that_looks_confirmed_is_added(spark, times):
     """The addresses and numbers are made up."""
@@ -143,6 +153,21 @@ def test_archives_round_trip(spark, tmp_path):
     assert got[2]["payload_digest"] == web_archive.payload_digest(pages[0][2].encode())
 
 
+def test_pages_without_or_with_repeated_keys_are_archived(spark, tmp_path):
+    pages = [(None, "u", "a"), (None, "u", "b"), (None, "u", "b"), (7, "u", "a"), (7, "u", "ccc"), (9, "u", "ccc")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = web_archive.page_archive_round_trip(spark, str(tmp_path)).drop("payload_digest").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(None, 1, "revisit", 7), (None, 1, "response", None), (None, 1, "response", None),
+                                                                 (7, 1, "response", None), (7, 3, "response", None), (9, 3, "revisit", 7)]))
+
+
+def test_damaged_records_are_an_error():
+    record = web_archive._record(1, "u", b"some payload", None)
+    assert web_archive._parse(record)[-1] == b"some payload"
+    with pytest.raises(ValueError, match="digest"):
+        web_archive._parse(record.replace(b"some payload", b"same payload"))
+
+
 def test_url_parts_rules_and_segments(spark):
     urls = ["HTTP://Sub.Example.NET/en/1?q#f", "x://a.net/de", "http://b.org?x", None, "no scheme", "http://spamfarm.example.com/en/"]
     pages = spark.createDataFrame([(i, u, "the spam farm in the") for i, u in enumerate(urls)], "page_id long, url string, html string")
@@ -160,6 +185,18 @@ def test_registered_names_are_judged(spark):
     assert [r["verdict"] for r in sorted(url_filter.judge_urls(pages, rules=[("allow", "rule.example", "/")]).collect())] == ["block"] * 4 + ["allow"] * 4
 
 
+def test_hosts_without_a_marking_word_are_blocked_for_the_company_their_words_keep(spark):
+    """The hosts are made up; rows share a key or have none."""
+    urls = [f"http://{a}{b}.com/" for a in ("luckycasino", "luckybet", "jackpotcasino", "jackpotbet") for b in ("win", "spin", "prize")]
+    urls += [f"http://{a}{b}.com/" for a in ("garden", "river", "music") for b in ("news", "school", "club", "house")]
+    asked = ["http://luckyjackpot.com/", "http://jackpotspin.com/", "http://rivermusic.com/"]
+    text = "lucky jackpot casino bet win spin prize garden river music news school club house"
+    pages = spark.createDataFrame([(None if i % 2 else 1, u, text) for i, u in enumerate(urls + asked)], "page_id long, url string, html string")
+    got = {r["host"]: r["verdict"] for r in url_filter.judge_urls(pages, rules=[("allow", "rule.example", "/")]).collect()}
+    assert len(got) == len(urls) + 3
+    assert [got[u[7:-1]] for u in asked] == ["block", "block", "allow"]
+
+
 def test_rare_words_of_a_large_vocabulary_stay_whole(spark):
     """Invented words fill the vocabulary; each occurs more often than `quillwort`."""
     letters = "bcdfghjklm"
@@ -212,6 +249,14 @@ def test_empty_tables_give_empty_results(spark, run):
     assert run(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
 
 
+def test_documents_without_a_key_stay_whole(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(None, passage), (None, passage), (1, passage), (2, passage)], "doc_id long, text string")
+    for run, units in ((repeated_passages.remove_repeated_passages, 40), (repeated_bytes.remove_shared_bytes, len(passage))):
+        got = [(r["doc_id"], r["n_removed"]) for r in run(docs).collect()]
+        assert sorted(got, key=str) == [(1, 0), (2, units), (None, 0), (None, 0)]
+
+
 def test_sliding_minima_of_every_length():
     draw = np.random.default_rng(4)
     for length in range(100):

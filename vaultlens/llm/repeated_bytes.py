@@ -201,9 +201,11 @@ def remove_shared_bytes(documents: DataFrame, key: str = "doc_id", text: str = "
 
     Every byte covered by such a string of 50 bytes is removed. Returns the
     key, `n_bytes`, `n_removed`, `n_spans` (runs of removed bytes) and `kept`,
-    the other bytes. Null texts are empty. Keys are distinct whole numbers.
+    the other bytes. Null texts are empty. Keys are distinct whole numbers;
+    documents without a key stay whole, and no other loses bytes to them.
     """
-    texts = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
+    every = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    texts = every.where("key IS NOT NULL")
     seeds = shared_seeds(texts, _seeds)
     # Dealt out by key once; both joins below read the same exchange.
     texts = texts.repartition(buckets_of(documents), "key")
@@ -232,7 +234,7 @@ def remove_shared_bytes(documents: DataFrame, key: str = "doc_id", text: str = "
                     ["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
     none = F.array().cast("array<int>")
-    return texts.join(spans, "key", "left").select("key", "text", F.coalesce("starts", none).alias("starts"), F.coalesce("stops", none).alias("stops")) \
+    return texts.join(spans, "key", "left").unionByName(every.where("key IS NULL"), allowMissingColumns=True).select("key", "text", F.coalesce("starts", none).alias("starts"), F.coalesce("stops", none).alias("stops")) \
         .mapInArrow(cut, "key long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("key", key)
 
 

@@ -167,9 +167,12 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     A window of 20 words is removed where the same words also start in a
     document with a smaller key, or earlier in the same one. Returns the key,
     `n_words`, `n_removed` and `kept` (the other words, joined by one space).
-    Null texts have no words. Keys are distinct whole numbers.
+    Null texts have no words. Keys are distinct whole numbers; documents without
+    a key have no place in the order, so they stay whole and no other loses
+    words to them.
     """
-    texts = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    every = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    texts = every.where("key IS NOT NULL")
     spans = repeated_spans(texts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +194,7 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
                     ["key", "n_words", "n_removed", "kept"])
 
     none = F.array().cast("array<int>")
-    return texts.join(spans, "key", "left").select("key", "text", F.coalesce("starts", none).alias("starts"), F.coalesce("stops", none).alias("stops")) \
+    return texts.join(spans, "key", "left").unionByName(every.where("key IS NULL"), allowMissingColumns=True).select("key", "text", F.coalesce("starts", none).alias("starts"), F.coalesce("stops", none).alias("stops")) \
         .mapInArrow(cut, "key long, n_words long, n_removed long, kept string").withColumnRenamed("key", key)
 
 
