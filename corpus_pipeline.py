@@ -13,37 +13,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultlens.llm.decontaminate import leaked_passages
-from vaultlens.llm.language_id import identify_languages, train_language_model
+from vaultlens.llm.language_id import predict_language, train_language_model
 from vaultlens.llm.mixing import balanced_mix
+from vaultlens.llm.names import free_name
 from vaultlens.llm.pii import redact
 from vaultlens.llm.simhash import near_duplicates
 from vaultlens.session import materialize, shared_dir
 
 
-def _named(docs: DataFrame) -> DataFrame:
-    """`docs` with `_row`, which tells rows with equal or null ids apart by their text."""
-    return docs.withColumn("_row", F.md5(F.concat_ws(":", "doc_id", F.coalesce("text", F.lit(""))).cast("binary")))
+def _named(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a new column, and its name, which tells rows with equal or null ids apart by their text."""
+    row = free_name(docs, "_row")
+    return docs.withColumn(row, F.md5(F.concat_ws(":", "doc_id", F.coalesce("text", F.lit(""))).cast("binary"))), row
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without a letter and those no known language fits."""
-    found = identify_languages(docs, train_language_model(docs))
-    return found.where("NOT rejected").select(*docs.columns)
+    return docs.where(~predict_language(F.col("text"), train_language_model(docs))["rejected"])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the first row of each group of near copies."""
     # Rows may repeat as a whole, so here each one gets a number, stored with it.
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    first = near_duplicates(rows, shingle=3, distance=2, key="_row").where("_row = component_id").select("_row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    row = free_name(docs, "_row")
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
+    first = near_duplicates(rows, shingle=3, distance=2, key=row).where(F.col(row) == F.col("component_id")).select(row)
+    return rows.join(first, row, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    rows = _named(docs)
-    leaked = leaked_passages(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), key="_row")
-    return rows.join(leaked.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
+    rows, row = _named(docs)
+    leaked = leaked_passages(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), key=row)
+    return rows.join(leaked.select(row).distinct(), row, "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,10 +57,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes documents, some more than once, so that forms, languages and sources get their weights."""
-    rows = _named(docs)
-    mix = balanced_mix(rows, key="_row").select("_row", "copies").dropDuplicates(["_row"])
-    return rows.join(mix, "_row").select(*docs.columns, "copies")
+    """Takes documents, some more than once, so that forms, languages and sources get their weights.
+
+    `copies` replaces a column of that name.
+    """
+    rows, row = _named(docs.drop("copies"))
+    mix = balanced_mix(rows, key=row).select(row, "copies").dropDuplicates([row])
+    return rows.join(mix, row).drop(row)
 
 
 STAGES = [
