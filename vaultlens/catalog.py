@@ -10,6 +10,8 @@ folder under the session's shared checkpoint directory.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from vaultlens.plans import churn as CH
 from vaultlens.plans import corrections as CR
 from vaultlens.plans import disk_history as DH
 from vaultlens.plans import failures as FL
+from vaultlens.plans import forecast as FC
 from vaultlens.plans import health as H
 from vaultlens.plans import metrics as MT
 from vaultlens.plans import reports as RJ
@@ -360,6 +363,12 @@ def failure_hazard_by_age(spark, data_dir):
     return RK.failure_hazard_by_age(_events(spark, data_dir))
 
 
+def disk_failure_forecast(spark, data_dir, cutoff=date(2023, 4, 16)):
+    """How likely each disk running at the end of ``cutoff`` is to fail within a week."""
+    use_utc(spark)
+    return FC.disk_failure_forecast(D.read_drive_rows(spark, data_dir), cutoff)
+
+
 def run_result_audit(spark, data_dir):
     """Finished runs' 3- and 23-day results against their own daily results."""
     use_utc(spark)

@@ -69,25 +69,25 @@ def stream_failure_ranking(events: DataFrame, days: int, k: int = TOP_K) -> Data
 
     Entries are keyed by window, day and vault, so an entry stays open as long
     as its window; the ranking is a second aggregation over the closed
-    entries of each window, keeping the best k in a sorted array.
+    entries of each window, keeping the best k in a sorted array. Disks are
+    sorted and written out for these k only.
     """
     # Only failures may advance event time, so they are picked before the watermark.
     failures = events.where((F.col("failure") == 1) | is_end_of_stream("ts"))
     rows = _windowed(failures, days, "high_failure_ts").withColumn("day", day_of("ts"))
     entries = rows.groupBy(_window(days).alias("window"), "day", "vault_id").agg(
         F.count(F.lit(1)).alias("failures"), F.min("ts").alias("first_ts"),
-        F.sort_array(F.collect_set(F.struct("model", "serial_number"))).alias("disks"))
-    entries = entries.withColumn("detail", detail_text(F.col("failures"), F.col("disks")))
+        F.collect_set(F.struct("model", "serial_number")).alias("disks"))
     ranked = entries.groupBy(F.window("window", f"{days} days").alias("w")).agg(
         F.min("first_ts").alias("first_ts"),
         F.slice(F.sort_array(F.collect_list(F.struct(
-            (-F.col("failures")).alias("neg"), "day", "vault_id", "failures", "detail"))),
+            (-F.col("failures")).alias("neg"), "day", "vault_id", "failures", "disks"))),
             1, k).alias("top"))
     return ranked.select(F.col("w.start").alias("window_start"), "first_ts",
                          F.posexplode("top").alias("pos", "e")).select(
         "window_start", (F.col("pos") + 1).cast("int").alias("rank"), F.col("e.day").alias("day"),
         F.col("e.vault_id").alias("vault_id"), F.col("e.failures").alias("failures"),
-        F.col("e.detail").alias("detail"), "first_ts")
+        detail_text(F.col("e.failures"), F.sort_array("e.disks")).alias("detail"), "first_ts")
 
 
 def stream_vault_power_on_hours(events: DataFrame, days: int,
