@@ -23,7 +23,7 @@ duplicates messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -99,6 +99,11 @@ def latest_progress(spark: SparkSession, folder: str, batch_id: int) -> str | No
     return None
 
 
+def write_row(spark: SparkSession, path: str, **values: Column) -> None:
+    """Write a table of one row to ``path``, as one task and one file."""
+    spark.range(0, 1, 1, 1).select(*[value.alias(name) for name, value in values.items()]).write.mode("overwrite").parquet(path)
+
+
 def _carried(spark: SparkSession, out_dir: str, batch_id: int) -> dict[str, object]:
     """Clocks and first arrival (microseconds) as of the end of the latest batch before ``batch_id``."""
     path = latest_progress(spark, f"{out_dir}/progress", batch_id)
@@ -143,8 +148,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     clocks = [max((x for x in (end, prior) if x is not None), default=None)
               for end, prior in zip(ends, priors)]
     arrivals = [r for r in (carried.get("first_msg_ts"), decoded.agg(F.unix_micros(F.min("msg_ts"))).first()[0]) if r is not None]
-    (spark.createDataFrame([(*clocks, min(arrivals, default=None))], "max_ts long, max_failure_ts long, first_msg_ts long")
-     .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/progress/batch={batch_id}"))
+    ends = zip(("max_ts", "max_failure_ts", "first_msg_ts"), (*clocks, min(arrivals, default=None)))
+    write_row(spark, f"{out_dir}/progress/batch={batch_id}", **{name: F.lit(end).cast("long") for name, end in ends})
     decoded.unpersist()
 
 

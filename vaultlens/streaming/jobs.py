@@ -18,6 +18,8 @@ row per batch; only the latest one is read).
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +29,12 @@ from vaultlens.functions.windows import HORIZON_SUFFIX, HORIZONS
 from vaultlens.operators.sequence import positions
 from vaultlens.sinks import published as PB
 from vaultlens.streaming import queries as SQ
-from vaultlens.streaming.ingest import latest_progress
+from vaultlens.streaming.ingest import latest_progress, write_row
 
 TOPIC_PREFIX = {"temperature": "q1", "failures": "q2", "power_on": "q3"}
+# Partitions of a window query's state. Each one is committed to files in every
+# micro-batch, however little it holds, and the jobs' queries run side by side.
+STATE_PARTITIONS = 8
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -55,45 +60,63 @@ def publish_batch(rows: DataFrame, batch_id: int, question: str, days: int, run_
     done = f"{run_dir}/progress/topic={topic}/batch={batch_id}"
     if _exists(spark, f"{done}/_SUCCESS"):
         return
-    rows = rows.persist()
-    rows.write.mode("overwrite").parquet(f"{run_dir}/results/horizon_days={days}/batch={batch_id}")
+    # The messages are made from the stored rows, so the windows are computed once.
+    results = f"{run_dir}/results/horizon_days={days}/batch={batch_id}"
+    rows.write.mode("overwrite").parquet(results)
+    rows = spark.read.schema(rows.schema).parquet(results)
+    previous = latest_progress(spark, f"{run_dir}/progress/topic={topic}", batch_id)
+    if previous and rows.isEmpty():
+        return  # No window closed; the topic stays as it is.
     layout, fields = published_rows(question, rows)
     value = F.to_json(F.struct(*[F.col(f"`{f}`") for f in fields]))
     messages = layout.select("window_start", value.alias("value"))
-    earlier = 0
-    previous = latest_progress(spark, f"{run_dir}/progress/topic={topic}", batch_id)
-    if previous:
-        earlier = int(spark.read.parquet(previous).first()["messages"])
+    earlier = int(spark.read.parquet(previous).first()["messages"]) if previous else 0
     ordered = messages.withColumn("_order", F.unix_micros("window_start"))
     numbered = positions(ordered, [], "_order", name="_pos", tiebreak=["value"]).withColumn(
-        "_n", F.lit(earlier) + F.col("_pos"))
+        "_n", F.lit(earlier) + F.col("_pos")).persist()
     elapsed = F.greatest(F.unix_micros(F.current_timestamp()) / F.lit(1e6) - F.lit(started_at),
                          F.lit(1.0))
     throughput = (F.col("_n") / elapsed).cast("float")
     metric = F.to_json(F.struct(throughput.alias("throughput"),
                                 (F.lit(1.0) / throughput).cast("float").alias("latency")))
+    # Cumulative count of messages published on the topic up to this batch.
+    count = earlier + numbered.count()
     numbered.select("value").write.mode("overwrite").text(
         f"{run_dir}/topics/topic={topic}/batch={batch_id}")
     numbered.select(metric.alias("value")).write.mode("overwrite").text(
         f"{run_dir}/topics/topic=m_{topic}/batch={batch_id}")
-    # Cumulative count of messages published on the topic up to this batch.
-    count = earlier + messages.count()
-    (spark.createDataFrame([(count,)], "messages long").write.mode("overwrite").parquet(done))
-    rows.unpersist()
+    write_row(spark, done, messages=F.lit(count).cast("long"))
+    numbered.unpersist()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, number: int) -> Iterator[None]:
+    """Queries started inside keep ``number`` shuffle partitions; the session gets its own back."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, number)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def start_window_job(spark: SparkSession, question: str, days: int, events: DataFrame, run_dir: str,
-                     available_now: bool = True) -> StreamingQuery:
-    """Start (or resume) the question's window query for one horizon."""
+                     available_now: bool = True, partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+    """Start (or resume) the question's window query for one horizon.
+
+    A query keeps the number of state ``partitions`` that it was first started with.
+    """
     # A restarted job keeps its first start, so throughput covers the whole run.
     started = f"{run_dir}/started"
     if not _exists(spark, f"{started}/_SUCCESS"):
-        spark.createDataFrame([(time.time(),)], "at double").write.mode("overwrite").parquet(started)
+        write_row(spark, started, at=F.lit(time.time()))
     started_at = spark.read.parquet(started).first()["at"]
     writer = (SQ.QUESTIONS[question](events, days).writeStream.outputMode("append")
               .option("checkpointLocation", f"{run_dir}/checkpoints/{days}d")
               .foreachBatch(lambda df, bid: publish_batch(df, bid, question, days, run_dir, started_at)))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    with _shuffle_partitions(spark, partitions):
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def run_stream_job(spark: SparkSession, question: str, events: DataFrame, run_dir: str,
