@@ -74,14 +74,17 @@ def object_line(value: Column, header: Column) -> Column:
     A repeated member name takes its last value, as JSON readers do
     (``from_json`` keeps every entry, so the lookup runs from the end).
     """
-    members = F.map_entries(F.from_json(value, "map<string,string>"))
-    numbers = raw_number_tokens(value)
+    # Bound as one element, the two are made once a message and not once a field.
+    parsed = F.array(F.struct(F.map_entries(F.from_json(value, "map<string,string>")).alias("members"),
+                              raw_number_tokens(value).alias("numbers")))
 
-    def member(k: Column) -> Column:
+    def member(members: Column, k: Column) -> Column:
         return F.try_element_at(F.filter(members, lambda e: e["key"] == k), F.lit(-1))["value"]
 
-    fields = F.transform(header, lambda k: F.coalesce(raw_number(numbers, k), member(k)))
-    return csv_line(fields)
+    def fields(message: Column) -> Column:
+        return F.transform(header, lambda k: F.coalesce(raw_number(message["numbers"], k), member(message["members"], k)))
+
+    return csv_line(F.get(F.transform(parsed, fields), 0))
 
 
 def export_lines(messages: DataFrame) -> DataFrame:
