@@ -59,6 +59,13 @@ def test_shared_bytes_equal_a_scan_of_all_strings(spark):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == expected
 
 
+def test_texts_are_exchanged_once_for_shared_bytes(spark, scratch_dir):
+    _frame(spark, _texts(2)).write.parquet(scratch_dir + "/texts")
+    found = repeated_bytes.remove_shared_bytes(spark.read.parquet(scratch_dir + "/texts"))
+    found.collect()
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     texts, prints = [*_texts(3), "one more Word", "ONE MORE word"], []
     for text in texts:

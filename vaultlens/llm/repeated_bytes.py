@@ -233,9 +233,14 @@ def remove_shared_bytes(documents: DataFrame, key: str = "doc_id", text: str = "
                     pa.array([kept[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())],
                     ["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    none = F.array().cast("array<int>")
-    return texts.join(spans, "key", "left").unionByName(every.where("key IS NULL"), allowMissingColumns=True).select("key", "text", F.coalesce("starts", none).alias("starts"), F.coalesce("stops", none).alias("stops")) \
-        .mapInArrow(cut, "key long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("key", key)
+    def without(rows: DataFrame) -> DataFrame:
+        none = F.array().cast("array<int>")
+        return rows.select("key", "text", F.coalesce("starts", none).alias("starts"), F.coalesce("stops", none).alias("stops")) \
+            .mapInArrow(cut, "key long, n_bytes long, n_removed long, n_spans long, kept binary")
+
+    # The texts themselves must not meet in the union: it would rename them, and the two joins would then not share their exchange.
+    unkeyed = every.where("key IS NULL").withColumns(dict.fromkeys(("starts", "stops"), F.lit(None).cast("array<int>")))
+    return without(texts.join(spans, "key", "left")).union(without(unkeyed)).withColumnRenamed("key", key)
 
 
 def document_shared_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
