@@ -26,6 +26,11 @@ def test_only_one_whole_json_array_counts(spark, text, valid):
     assert _one(spark, text, lambda v: F.get(single_json_value(v, "array<string>"), 0).isNotNull()) is valid
 
 
+def test_json_text_is_parsed_once(spark):
+    found = spark.range(1).select(single_json_value(F.col("id").cast("string"), "array<string>").alias("x"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 @pytest.mark.parametrize("text, valid", [
     ('{"a":1}', True), ('\t{"a":{"b":2}}', True), ('{"a":1} {"b":2}', False), ("{'a':1}", False), ("[1]", False), ("null", False), ("5", False)])
 def test_only_one_whole_json_object_counts(spark, text, valid):
